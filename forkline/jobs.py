@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forkline.operators import audits
+from forkline.plans import analytics as A
 from forkline.plans import charts as C
+from forkline.plans import curation as U
 from forkline.plans import dashboard as D
 from forkline.plans import findings as I
+from forkline.plans import pricing as P
 from forkline.plans import reports as R
 from forkline.sources.tables import Tables
 
@@ -245,3 +249,123 @@ def finding_top_issue(spark: SparkSession, root: str) -> DataFrame:
 
 def findings_report(spark: SparkSession, root: str) -> DataFrame:
     return I.findings_report(_t(spark, root))
+
+
+# ------------------------------------------------ cleaning and enrichment
+
+def impute_zero(spark: SparkSession, root: str) -> DataFrame:
+    return U.impute_zero(_t(spark, root).food_orders)
+
+
+def impute_mean(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return U.impute_mean(t.deliveries, t.food_orders)
+
+
+def impute_unknown(spark: SparkSession, root: str) -> DataFrame:
+    return U.impute_unknown(_t(spark, root).restaurants)
+
+
+def order_calendar_parts(spark: SparkSession, root: str) -> DataFrame:
+    return U.order_calendar_parts(_t(spark, root).food_orders)
+
+
+def delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return U.delivery_lateness(_t(spark, root).deliveries)
+
+
+def restaurant_rollup(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return U.restaurant_rollup(t.restaurants, t.food_orders)
+
+
+def customer_rollup(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return U.customer_rollup(t.customers, t.food_orders)
+
+
+def customer_recency(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return U.customer_recency(t.customers, t.food_orders)
+
+
+def order_delivery_facts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return U.order_delivery_facts(t.food_orders, t.deliveries, t.restaurants)
+
+
+def order_lines_enriched(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return U.order_lines_enriched(t.order_items, t.menu_items, t.restaurants)
+
+
+def restaurant_menu_lists(spark: SparkSession, root: str) -> DataFrame:
+    return U.restaurant_menu_lists(_t(spark, root).menu_items)
+
+
+def conform_schemas(spark: SparkSession, root: str) -> DataFrame:
+    return U.conform_schemas(_t(spark, root).food_orders)
+
+
+# ----------------------------------------------------------- pricing audits
+
+def basket_subtotal(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return P.basket_subtotal(t.order_items, t.food_orders)
+
+
+def delivery_fee_schedule(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return P.delivery_fee_schedule(t.food_orders, t.customers, t.restaurants)
+
+
+def order_total_check(spark: SparkSession, root: str) -> DataFrame:
+    return P.order_total_check(_t(spark, root).food_orders)
+
+
+def meal_period_labels(spark: SparkSession, root: str) -> DataFrame:
+    return P.meal_period_labels(_t(spark, root).food_orders)
+
+
+def delivery_eta(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return P.delivery_eta(t.deliveries, t.food_orders)
+
+
+# ------------------------------------------------------- integrity audits
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.table_row_counts(_t(spark, root))
+
+
+def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_primary_keys(_t(spark, root))
+
+
+def audit_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_not_null(_t(spark, root))
+
+
+def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_foreign_keys(_t(spark, root))
+
+
+# ------------------------------------------------ approximate and matching
+
+def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_monthly_active_customers(_t(spark, root).food_orders)
+
+
+def delivery_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return A.delivery_time_quantiles(t.deliveries, t.food_orders, t.restaurants)
+
+
+def restaurant_affinity_topk(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return A.restaurant_affinity_topk(t.customers, t.restaurants)
+
+
+def weighted_driver_assignment(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return A.weighted_driver_assignment(t.food_orders, t.drivers, seed=42)

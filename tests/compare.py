@@ -30,7 +30,9 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "item"):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
