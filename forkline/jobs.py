@@ -18,6 +18,11 @@ from forkline.plans import dashboard as D
 from forkline.plans import findings as I
 from forkline.plans import pricing as P
 from forkline.plans import reports as R
+from forkline.plans import pipeline as L
+from forkline.schemas import RAW_TABLES
+from forkline.session import run_dir
+from forkline.sources import csv as csv_io
+from forkline.sources import jdbc
 from forkline.sources.tables import Tables
 
 
@@ -369,3 +374,44 @@ def restaurant_affinity_topk(spark: SparkSession, root: str) -> DataFrame:
 def weighted_driver_assignment(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return A.weighted_driver_assignment(t.food_orders, t.drivers, seed=42)
+
+
+# ------------------------------------------------------------- batch jobs
+
+def curate_delivery_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Curate the raw tables into a fresh folder under the shared folder."""
+    return L.curate_delivery_tables(spark, root, run_dir(spark, "curated"))
+
+
+def publish_curated_tables(spark: SparkSession, root: str) -> DataFrame:
+    return L.publish_curated_tables(spark, _t(spark, root), run_dir(spark, "published"))
+
+
+def export_raw_csv(spark: SparkSession, root: str) -> DataFrame:
+    return csv_io.export_raw_csv(_t(spark, root), run_dir(spark, "csv_export"))
+
+
+def database_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Round trip through an embedded in-memory database private to this
+    process (no server, no port)."""
+    import uuid
+
+    url = f"jdbc:derby:memory:forkline_{uuid.uuid4().hex};create=true"
+    _, report = jdbc.database_roundtrip(
+        spark, _t(spark, root), url, RAW_TABLES, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    )
+    return report
+
+
+def report_suite(spark: SparkSession, root: str) -> DataFrame:
+    return L.report_suite_counts(_t(spark, root))
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return L.dashboard_refresh_summary(_t(spark, root))
+
+
+def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
+    import datetime as dt
+
+    return L.run_sql(spark, _t(spark, root), L.PAYMENT_MIX_SQL, {"start": dt.date(2023, 1, 1).isoformat()})

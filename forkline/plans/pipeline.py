@@ -1,0 +1,246 @@
+"""Batch jobs: curation, publishing, the report suite, the dashboard refresh
+and ad-hoc SQL.
+
+Curation reads the seven raw tables with their declared schemas, removes
+repeats and superseded order versions, imputes missing values, derives time
+and lateness columns, attaches the restaurant and customer rollups and
+publishes the curated tables as snapshots (orders partitioned by order year
+and month).  A table that cannot be read is reported and skipped; the others
+are still published.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forkline.functions.measures import exact_avg
+from forkline.operators import cleaning
+from forkline.operators.enrichment import (
+    DEFAULT_AS_OF,
+    customer_recency,
+    customer_rollup_columns,
+    delivery_lateness,
+    order_calendar_parts,
+    restaurant_rollup,
+)
+from forkline.operators.slicing import Slice
+from forkline.operators.upsert import ORDER_PARTITIONS
+from forkline.operators.versions import latest_versions
+from forkline.plans import dashboard as D
+from forkline.plans import reports as R
+from forkline.schemas import PRIMARY_KEYS, RAW_SCHEMAS
+from forkline.sources.snapshots import publish_tables
+from forkline.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+#: Curated table name of each raw table.
+CURATED_NAMES = {
+    "restaurants": "restaurants",
+    "menu_items": "menu_items",
+    "customers": "customers",
+    "drivers": "drivers",
+    "food_orders": "orders",
+    "order_items": "order_items",
+    "deliveries": "deliveries",
+}
+
+#: How each curated table is partitioned when published.
+CURATED_PARTITIONS = {"orders": ORDER_PARTITIONS}
+
+
+def read_declared(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], list[str]]:
+    """Raw tables conformed to their declared schemas, and the names of the
+    tables that could not be read."""
+    frames, failed = {}, []
+    for name, schema in RAW_SCHEMAS.items():
+        try:
+            df = read_table(spark, root, name)
+            df.schema  # resolves the files now, so a missing table fails here
+            frames[name] = cleaning.conform(df, schema)
+        except Exception as err:  # report and continue with the other tables
+            log.warning("raw table %s could not be read: %s", name, str(err).splitlines()[0] if str(err) else err)
+            failed.append(name)
+    return frames, failed
+
+
+def _clean(df: DataFrame, key: str) -> DataFrame:
+    df = cleaning.impute_zero(df, [c for c in df.columns if c in cleaning.ZERO_FILLED_ORDER_COLUMNS or c == "price"])
+    df = cleaning.impute_mean(df, cleaning.mean_imputed_columns(df, (key,)))
+    return cleaning.impute_unknown(df)
+
+
+def curate(frames: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The curated tables (by curated name) from the raw frames available."""
+    out: dict[str, DataFrame] = {}
+    deduped = {}
+    for name, df in frames.items():
+        key = PRIMARY_KEYS[name]
+        deduped[name] = latest_versions(df) if name == "food_orders" else df.distinct()
+    cleaned = {name: _clean(df, PRIMARY_KEYS[name]) for name, df in deduped.items()}
+
+    orders = cleaned.get("food_orders")
+    if orders is not None:
+        out["orders"] = order_calendar_parts(orders)
+    if "deliveries" in cleaned:
+        out["deliveries"] = delivery_lateness(cleaned["deliveries"])
+    if "restaurants" in cleaned:
+        rest = cleaned["restaurants"]
+        if orders is not None:
+            tip_mean = deduped["food_orders"].select(exact_avg("tip")).scalar()
+            rest = restaurant_rollup(rest, orders.select("restaurant_id", "total", "tip"), tip_mean)
+        out["restaurants"] = rest
+    if "customers" in cleaned:
+        cust = cleaned["customers"]
+        if orders is not None:
+            cust = customer_recency(
+                customer_rollup_columns(cust, orders.select("customer_id", "order_date", "total")), as_of
+            ).drop("spent_dec")
+        out["customers"] = cust
+    for name in ("menu_items", "drivers", "order_items"):
+        if name in cleaned:
+            out[name] = cleaned[name]
+    return out
+
+
+def curate_delivery_tables(spark: SparkSession, raw_root: str, curated_root: str) -> DataFrame:
+    """Run the whole curation job and publish the curated tables under
+    ``curated_root``.  Returns (table_name, row_count) per curated table;
+    a table whose input could not be read has a null row_count."""
+    frames, failed = read_declared(spark, raw_root)
+    curated = curate(frames)
+    report = publish_tables(spark, curated_root, curated, CURATED_PARTITIONS)
+    if failed:
+        missing = spark.createDataFrame(
+            [(CURATED_NAMES[n], None) for n in failed], "table_name string, row_count bigint"
+        )
+        report = report.unionByName(missing)
+    return report
+
+
+def publish_curated_tables(spark: SparkSession, tables, root: str) -> DataFrame:
+    """Store each given raw table under its curated name (food_orders as
+    orders, partitioned by order year and month) replacing what was stored
+    before, and report the rows read back."""
+    named = {}
+    for raw, curated in CURATED_NAMES.items():
+        df = tables[raw]
+        if curated == "orders":
+            df = df.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+        named[curated] = df
+    return publish_tables(spark, root, named, CURATED_PARTITIONS)
+
+
+# ------------------------------------------------------------ report suite
+
+def report_suite_counts(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Run the ten reports over one set of table frames as a single job and
+    return (report, row_count) per report."""
+    suite = R.report_suite(tables, as_of)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+        for name, df in suite.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# -------------------------------------------------------- dashboard refresh
+
+#: Sliced queries behind each dashboard tab.
+DASHBOARD_TABS = {
+    "trends": ("sliced_monthly_trends", "sliced_peak_hours", "sliced_weekly_patterns"),
+    "restaurants": ("sliced_price_ranges", "sliced_popular_restaurants", "sliced_popular_cuisines"),
+    "delivery": ("sliced_area_delivery", "sliced_driver_performance", "sliced_delivery_issues"),
+}
+
+
+def dashboard_refresh(tables, sl: Slice = D.DEFAULT_SLICE, tab: str = "trends") -> dict[str, DataFrame]:
+    """What one refresh shows: the filter domains, the KPI cards and the
+    chosen tab's sliced queries, by name."""
+    t = tables
+    fo, rs, dv, dr = t["food_orders"], t["restaurants"], t["deliveries"], t["drivers"]
+    parts: dict[str, DataFrame] = {
+        "distinct_cuisines": D.distinct_cuisines(rs),
+        "order_date_range": D.order_date_range(fo),
+        "sliced_kpis": D.sliced_kpis(fo, rs, dv, sl),
+    }
+    builders = {
+        "sliced_monthly_trends": lambda: D.sliced_monthly_trends(fo, rs, sl),
+        "sliced_peak_hours": lambda: D.sliced_peak_hours(fo, rs, sl),
+        "sliced_weekly_patterns": lambda: D.sliced_weekly_patterns(fo, rs, sl),
+        "sliced_price_ranges": lambda: D.sliced_price_ranges(fo, rs, sl),
+        "sliced_popular_restaurants": lambda: D.sliced_popular_restaurants(fo, rs, sl),
+        "sliced_popular_cuisines": lambda: D.sliced_popular_cuisines(fo, rs, sl),
+        "sliced_area_delivery": lambda: D.sliced_area_delivery(fo, rs, dv, sl),
+        "sliced_driver_performance": lambda: D.sliced_driver_performance(fo, rs, dv, dr, sl),
+        "sliced_delivery_issues": lambda: D.sliced_delivery_issues(fo, rs, dv, sl),
+    }
+    for name in DASHBOARD_TABS[tab]:
+        parts[name] = builders[name]()
+    return parts
+
+
+def dashboard_refresh_summary(tables, sl: Slice = D.DEFAULT_SLICE, tab: str = "trends") -> DataFrame:
+    """(part, row_count) of one refresh, computed in one job."""
+    parts = dashboard_refresh(tables, sl, tab)
+    frames = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("part"), "row_count")
+        for name, df in parts.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+# ------------------------------------------------------------- ad-hoc SQL
+
+def run_sql(spark: SparkSession, tables, query: str, args: dict | None = None, names=None) -> DataFrame:
+    """Run an analyst's Spark SQL over the tables registered as temporary
+    views under their own names; values are bound as named parameters,
+    never spliced into the text."""
+    for name in names or RAW_SCHEMAS:
+        tables[name].createOrReplaceTempView(name)
+    return spark.sql(query, args=args or {})
+
+
+#: An example analyst query: revenue and orders per payment method and
+#: status over the current version of every order.
+PAYMENT_MIX_SQL = """
+SELECT COALESCE(payment_method, 'Unknown') AS payment_method, status, COUNT(*) AS orders,
+       CAST(SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,6))) AS DOUBLE) AS revenue
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS version_rank
+      FROM food_orders)
+WHERE version_rank = 1 AND order_date >= CAST(:start AS TIMESTAMP_NTZ)
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+
+# ------------------------------------------------------------ SQL twins
+
+def _counts_sql(pairs) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{label}' AS table_name, {expr} AS row_count FROM {src}" for label, expr, src in pairs)
+
+
+#: Curated tables keep one row per key of each raw table.
+CURATE_DELIVERY_TABLES_SQL = _counts_sql(
+    [(CURATED_NAMES[n], f"COUNT(DISTINCT {k})", n) for n, k in PRIMARY_KEYS.items()]
+)
+
+#: Published, exported and round-tripped tables keep every row.
+PUBLISH_CURATED_TABLES_SQL = _counts_sql([(CURATED_NAMES[n], "COUNT(*)", n) for n in RAW_SCHEMAS])
+EXPORT_RAW_CSV_SQL = _counts_sql([(n, "COUNT(*)", n) for n in RAW_SCHEMAS])
+DATABASE_ROUNDTRIP_SQL = EXPORT_RAW_CSV_SQL
+
+REPORT_SUITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, (SELECT COUNT(*) FROM ({getattr(R, name.upper() + '_SQL')})) AS row_count"
+    for name in R.REPORT_NAMES
+)

@@ -75,6 +75,14 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *[p.strip("/") for p in parts]])
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under :func:`shared_dir`."""
+    import time
+    import uuid
+
+    return job_dir(spark, job, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file functions can use a path."""
     if path.startswith("file://"):
