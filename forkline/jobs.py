@@ -24,6 +24,7 @@ from forkline.session import run_dir
 from forkline.sources import csv as csv_io
 from forkline.sources import jdbc
 from forkline.sources.tables import Tables
+from forkline.streaming import feeds as S
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -415,3 +416,40 @@ def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
     import datetime as dt
 
     return L.run_sql(spark, _t(spark, root), L.PAYMENT_MIX_SQL, {"start": dt.date(2023, 1, 1).isoformat()})
+
+
+# -------------------------------------------------------------- streaming
+# The raw folder doubles as the landing folder of each feed: the stream
+# picks up the feed's file(s) and drains them (available-now trigger).
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = run_dir(spark, job)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def order_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "order_feed_ingest")
+    return S.order_feed_ingest(spark, S.Feed(root, "food_orders.parquet"), out, ckpt)
+
+
+def hourly_orders_stream(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "hourly_orders_stream")
+    return S.hourly_orders_stream(spark, S.Feed(root, "food_orders.parquet"), out, ckpt)
+
+
+def live_kpis_stream(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "live_kpis_stream")
+    return S.live_kpis_stream(spark, S.Feed(root, "food_orders.parquet"), f"{out}/orders", f"{out}/kpis", ckpt)
+
+
+def delivery_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "delivery_feed_ingest")
+    return S.delivery_feed_ingest(spark, S.Feed(root, "deliveries.parquet"), out, ckpt)
+
+
+def late_delivery_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    out, ckpt = _stream_dirs(spark, "late_delivery_alerts_stream")
+    return S.late_delivery_alerts_stream(
+        spark, S.Feed(root, "deliveries.parquet"), t.food_orders, t.restaurants, out, ckpt
+    )
