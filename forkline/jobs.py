@@ -453,3 +453,23 @@ def late_delivery_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     return S.late_delivery_alerts_stream(
         spark, S.Feed(root, "deliveries.parquet"), t.food_orders, t.restaurants, out, ckpt
     )
+
+
+# ----------------------------------------------------------------- models
+
+def delivery_time_model(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    predictions, _ = A.delivery_time_model(t.deliveries, t.food_orders, t.restaurants, t.drivers, t.customers)
+    return predictions
+
+
+def delivery_time_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    _, metrics = A.delivery_time_model(t.deliveries, t.food_orders, t.restaurants, t.drivers, t.customers)
+    return metrics
+
+
+def churn_model(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    scores, _ = A.churn_model(t.customers, t.food_orders)
+    return scores

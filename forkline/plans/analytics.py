@@ -57,3 +57,65 @@ s AS (SELECT c.customer_id, r.restaurant_id,
 k AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, restaurant_id) AS rank FROM s)
 SELECT customer_id, CAST(rank AS INTEGER) AS rank, restaurant_id, score FROM k WHERE rank <= 5
 """
+
+
+# ----------------------------------------------------------------- models
+
+def delivery_examples(
+    deliveries: DataFrame, food_orders: DataFrame, restaurants: DataFrame, drivers: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Distinct deliveries with their current order and the attributes
+    known at placement."""
+    dlv = distinct_on_key(deliveries, "delivery_id", ["delivery_id", "order_id", "driver_id", "delivery_duration_minutes"])
+    cur = orders_now(
+        food_orders, ["customer_id", "restaurant_id", "order_date", "day_of_week", "meal_time", "items_count", "subtotal"]
+    )
+    rest = restaurants.select(
+        "restaurant_id", F.col("area").alias("r_area"), "price_range", "avg_prep_time_min"
+    )
+    cust = customers.select("customer_id", F.col("area").alias("c_area")).distinct()
+    drv = drivers.select("driver_id", "vehicle_type")
+    return (
+        dlv.join(cur, "order_id")
+        .join(rest, "restaurant_id", "left")
+        .join(cust, "customer_id", "left")
+        .join(drv, "driver_id", "left")
+    )
+
+
+def delivery_time_model(
+    deliveries: DataFrame, food_orders: DataFrame, restaurants: DataFrame, drivers: DataFrame, customers: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Train on orders placed before November 2023 and score every delivery.
+    Returns (predictions, held-out metrics)."""
+    from forkline.operators import models
+
+    examples = delivery_examples(deliveries, food_orders, restaurants, drivers, customers)
+    model, metrics = models.fit_duration_model(examples)
+    return models.score_durations(model, examples), metrics
+
+
+def churn_model(customers: DataFrame, food_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Churn probability of every customer with orders, as of the end of the
+    history, from a model trained on an earlier observation point whose
+    outcome is known.  Returns (scores, held-out metrics)."""
+    import datetime as dt
+
+    from pyspark.ml.functions import vector_to_array
+
+    from forkline.operators import models
+
+    cur = orders_now(food_orders, ["customer_id", "order_date", "status", "total"])
+    observe = dt.datetime(2023, 10, 1)
+    model, metrics = models.fit_churn_model(customers, cur, observe)
+    now = dt.datetime(2024, 1, 1)
+    feats = models.churn_features(customers, cur, now)
+    scored = model.transform(feats)
+    return (
+        scored.select(
+            "customer_id",
+            vector_to_array(F.col("probability"))[1].alias("churn_probability"),
+            (F.col("prediction") == 1.0).alias("predicted_churn"),
+        ),
+        metrics,
+    )
