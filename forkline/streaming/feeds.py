@@ -181,12 +181,24 @@ def live_kpis_stream(
 
 # --------------------------------------------------------------- deliveries
 
-def _unique_deliveries(spark: SparkSession, feed: Feed, lateness: str) -> DataFrame:
+def _unique_deliveries(spark: SparkSession, feed: Feed, retention: str | None) -> DataFrame:
+    """Delivery rows, each delivery id once.
+
+    Without ``retention`` every id ever seen is remembered, so a repeat is
+    dropped however late it comes, in whatever order files land (the state
+    store on disk holds one small entry per delivery).  With a retention
+    such as ``"30 days"``, ids are forgotten once the watermark on the
+    estimated delivery time passes them, bounding the state; rows older than
+    the watermark are then dropped.
+    """
+    rows = feed.read(spark, DELIVERIES)
+    if retention is None:
+        return rows.dropDuplicates(["delivery_id"])
     return (
-        feed.read(spark, DELIVERIES)
-        .withColumn("event_time", _event_time("estimated_delivery_time"))
-        .withWatermark("event_time", lateness)
+        rows.withColumn("event_time", _event_time("estimated_delivery_time"))
+        .withWatermark("event_time", retention)
         .dropDuplicates(["delivery_id", "event_time"])
+        .drop("event_time")
     )
 
 
@@ -195,7 +207,7 @@ def delivery_feed_ingest(
     feed: Feed,
     output: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
+    retention: str | None = None,
     available_now: bool = True,
 ) -> DataFrame:
     """Land each delivery once, with its delay in minutes and late flag.
@@ -204,7 +216,7 @@ def delivery_feed_ingest(
     delivery id; the Parquet file sink commits each batch exactly once.
     """
     d = delay_micros()
-    rows = _unique_deliveries(spark, feed, lateness).select(
+    rows = _unique_deliveries(spark, feed, retention).select(
         *[f.name for f in DELIVERIES.fields],
         (d / 60_000_000.0).alias("delivery_delay_minutes"),
         late_flag(d).alias("is_late"),
@@ -220,7 +232,7 @@ def late_delivery_alerts_stream(
     restaurants: DataFrame,
     output: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
+    retention: str | None = None,
     available_now: bool = True,
 ) -> DataFrame:
     """One alert per late delivery, with the order's restaurant and area.
@@ -230,7 +242,7 @@ def late_delivery_alerts_stream(
     and the restaurants (static tables re-read each micro-batch).
     """
     d = delay_micros()
-    late = _unique_deliveries(spark, feed, lateness).where(late_flag(d)).select(
+    late = _unique_deliveries(spark, feed, retention).where(late_flag(d)).select(
         "delivery_id", "order_id", "driver_id", (d / 60_000_000.0).alias("delay_minutes")
     )
     orders = latest_versions(food_orders.select("order_id", "restaurant_id", "updated_at")).drop("updated_at")
