@@ -10,9 +10,27 @@ the key yields one row per key.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Frames known to hold one row per key already (current orders, distinct
+# deliveries), for instance because a job de-duplicated and checkpointed
+# them once for several reports; they are not de-duplicated again.
+_ONE_ROW_PER_KEY: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
+
+
+def mark_unique(df: DataFrame) -> DataFrame:
+    """Declare that ``df`` holds one row per key (its latest versions or its
+    distinct rows), so readers skip their own de-duplication."""
+    _ONE_ROW_PER_KEY.add(df)
+    return df
+
+
+def is_unique(df: DataFrame) -> bool:
+    return df in _ONE_ROW_PER_KEY
+
 
 def latest_versions(food_orders: DataFrame, key: str = "order_id", version: str = "updated_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
@@ -22,6 +40,8 @@ def latest_versions(food_orders: DataFrame, key: str = "order_id", version: str
     ships at most one row per order and per partition: a hot key costs no
     more than a cold one.  Unused columns are pruned down to the scan.
     """
+    if is_unique(food_orders):
+        return food_orders
     w = Window.partitionBy(key).orderBy(F.col(version).desc())
     return food_orders.withColumn("_version_rank", F.row_number().over(w)).where(
         F.col("_version_rank") == 1
@@ -36,6 +56,8 @@ def distinct_on_key(df: DataFrame, key: str, columns: list[str] | None = None) -
     cols = list(columns) if columns else df.columns
     if key not in cols:
         cols = [key] + cols
+    if is_unique(df):
+        return df.select(*cols)
     return df.select(*cols).distinct()
 
 

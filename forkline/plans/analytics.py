@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from forkline.functions.labels import month_label, or_unknown
 from forkline.operators import matching, sketches
 from forkline.operators.versions import completed, distinct_on_key
-from forkline.plans.common import orders_now
+from forkline.plans.common import orders_now, present
 
 
 def approx_monthly_active_customers(food_orders: DataFrame) -> DataFrame:
     """Estimated distinct customers with completed orders per month."""
     cur = completed(orders_now(food_orders, ["customer_id", "order_date", "status"]))
-    return (
+    return present((
         cur.where(F.col("customer_id").isNotNull())
         .groupBy(month_label("order_date").alias("month"))
         .agg(sketches.approx_distinct("customer_id").alias("active_customers"))
-        .orderBy("month")
+        , "month")
     )
 
 
@@ -29,11 +29,11 @@ def delivery_time_quantiles(deliveries: DataFrame, food_orders: DataFrame, resta
     cur = orders_now(food_orders, ["restaurant_id"])
     j = dlv.join(cur, "order_id").join(restaurants.select("restaurant_id", "area"), "restaurant_id")
     q = sketches.approx_quantiles("delivery_duration_minutes", [0.5, 0.9])
-    return (
+    return present((
         j.groupBy(or_unknown("area").alias("area"))
         .agg(F.count(F.lit(1)).alias("delivery_count"), q.alias("q"))
         .select("area", "delivery_count", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p90_minutes"))
-        .orderBy("area")
+        , "area")
     )
 
 

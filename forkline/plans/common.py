@@ -50,6 +50,17 @@ def mean_restaurant_rating(restaurants: DataFrame) -> Column:
     return restaurants.select(exact_avg("rating")).scalar()
 
 
+def present(df: DataFrame, *order) -> DataFrame:
+    """Sort a report result for display.
+
+    Report results hold one row per category (hour, area, segment, tier,
+    weekday, ...), a handful of rows whatever the data size, so they are
+    gathered into one partition and sorted there instead of being range
+    partitioned across the cluster.
+    """
+    return df.coalesce(1).orderBy(*order)
+
+
 def filled(c: str, mean: Column) -> Column:
     """Column ``c`` with nulls replaced by ``mean``."""
     return F.coalesce(F.col(c), mean)

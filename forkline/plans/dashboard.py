@@ -18,6 +18,7 @@ from forkline.operators.enrichment import late_flag
 from forkline.operators.slicing import ALL_CUISINES, Slice
 from forkline.operators.versions import completed
 from forkline.plans.common import (
+    present,
     SQL_CURRENT_ORDERS,
     SQL_DISTINCT_DELIVERIES,
     SQL_MEAN_RATING,
@@ -66,7 +67,7 @@ def _sliced(food_orders: DataFrame, restaurants: DataFrame, sl: Slice, only_comp
 def distinct_cuisines(restaurants: DataFrame) -> DataFrame:
     """Distinct cuisine values of all restaurants (null shown as Unknown),
     ascending: the choices of the cuisine filter."""
-    return restaurants.select(or_unknown("cuisine").alias("cuisine")).distinct().orderBy("cuisine")
+    return present(restaurants.select(or_unknown("cuisine").alias("cuisine")).distinct(), "cuisine")
 
 
 DISTINCT_CUISINES_SQL = "SELECT DISTINCT COALESCE(cuisine, 'Unknown') AS cuisine FROM restaurants ORDER BY cuisine"
@@ -171,7 +172,7 @@ def sliced_monthly_trends(food_orders: DataFrame, restaurants: DataFrame, sl: Sl
         F.col("total_dec").cast("double").alias("total_revenue"),
         ratio(F.col("total_dec"), F.col("order_count")).alias("avg_order_value"),
     )
-    return _rounded(out, ["total_revenue", "avg_order_value"]).orderBy("month")
+    return present(_rounded(out, ["total_revenue", "avg_order_value"]), "month")
 
 
 SLICED_MONTHLY_TRENDS_SQL = _slice_sql(DEFAULT_SLICE, f"""
@@ -188,7 +189,7 @@ def sliced_peak_hours(food_orders: DataFrame, restaurants: DataFrame, sl: Slice
     """Completed orders and mean order value per hour of day of a slice."""
     orders, _ = _sliced(food_orders, restaurants, sl)
     out = hourly_orders(orders).select("order_hour", "order_count", "avg_order_value")
-    return _rounded(out, ["avg_order_value"]).orderBy("order_hour")
+    return present(_rounded(out, ["avg_order_value"]), "order_hour")
 
 
 SLICED_PEAK_HOURS_SQL = _slice_sql(DEFAULT_SLICE, f"""
@@ -204,7 +205,7 @@ def sliced_weekly_patterns(food_orders: DataFrame, restaurants: DataFrame, sl: S
     slice, Monday to Sunday, other labels first."""
     orders, _ = _sliced(food_orders, restaurants, sl)
     out = weekday_orders(orders).select("day_of_week", "order_count", "avg_order_value")
-    return _rounded(out, ["avg_order_value"]).orderBy(domain_rank("day_of_week", WEEKDAYS), "day_of_week")
+    return present(_rounded(out, ["avg_order_value"]), domain_rank("day_of_week", WEEKDAYS), "day_of_week")
 
 
 SLICED_WEEKLY_PATTERNS_SQL = _slice_sql(DEFAULT_SLICE, f"""
@@ -241,7 +242,7 @@ def sliced_price_ranges(food_orders: DataFrame, restaurants: DataFrame, sl: Slic
         "restaurant_count",
         ratio(F.col("tip_dec"), F.col("order_count")).alias("avg_tip"),
     )
-    return _rounded(out, ["total_revenue", "avg_order_value", "avg_tip"]).orderBy(
+    return present(_rounded(out, ["total_revenue", "avg_order_value", "avg_tip"]),
         domain_rank("price_range", PRICE_TIERS), "price_range"
     )
 
@@ -306,7 +307,7 @@ def sliced_area_delivery(
     orders, _ = _sliced(food_orders, restaurants, sl)
     dlv, _ = _slice_deliveries(deliveries, orders)
     out = area_delivery(dlv, orders, restaurants)
-    return _rounded(out, ["avg_delivery_time", "avg_delay", "late_percentage"]).orderBy(
+    return present(_rounded(out, ["avg_delivery_time", "avg_delay", "late_percentage"]),
         F.desc("avg_delivery_time"), "area"
     )
 
@@ -335,7 +336,7 @@ def sliced_driver_performance(
     orders, _ = _sliced(food_orders, restaurants, sl, only_completed=False)
     dlv, every = _slice_deliveries(deliveries, orders)
     out = vehicle_performance(dlv, drivers, mean_rating(every))
-    return _rounded(out, ["deliveries_per_driver", "avg_delivery_time", "avg_rating", "late_percentage"]).orderBy(
+    return present(_rounded(out, ["deliveries_per_driver", "avg_delivery_time", "avg_rating", "late_percentage"]),
         "avg_delivery_time", "vehicle_type"
     )
 
@@ -360,7 +361,7 @@ def sliced_delivery_issues(
     orders, _ = _sliced(food_orders, restaurants, sl, only_completed=False)
     dlv, every = _slice_deliveries(deliveries, orders)
     out = issue_summary(dlv, mean_rating(every))
-    return _rounded(out, ["avg_rating", "avg_delay"]).orderBy(F.desc("issue_count"), "issue_reported")
+    return present(_rounded(out, ["avg_rating", "avg_delay"]), F.desc("issue_count"), "issue_reported")
 
 
 SLICED_DELIVERY_ISSUES_SQL = _slice_sql(DEFAULT_SLICE, f"""
@@ -384,7 +385,7 @@ def _share(df: DataFrame, count_col: str = "order_count") -> DataFrame:
 def price_range_share(food_orders: DataFrame, restaurants: DataFrame, sl: Slice = DEFAULT_SLICE) -> DataFrame:
     """Each price tier's share of the completed orders of a slice."""
     tiers = sliced_price_ranges(food_orders, restaurants, sl).select("price_range", "order_count")
-    return _share(tiers).orderBy(domain_rank("price_range", PRICE_TIERS), "price_range")
+    return present(_share(tiers), domain_rank("price_range", PRICE_TIERS), "price_range")
 
 
 PRICE_RANGE_SHARE_SQL = _slice_sql(DEFAULT_SLICE, f"""
@@ -399,7 +400,7 @@ ORDER BY {_sql_price_rank('price_range')}, price_range
 def cuisine_share_top15(food_orders: DataFrame, restaurants: DataFrame, sl: Slice = ALL_CUISINES) -> DataFrame:
     """Each leading cuisine's share of the orders of the top 15 cuisines."""
     top = sliced_popular_cuisines(food_orders, restaurants, sl).select("cuisine", "order_count")
-    return _share(top).orderBy(F.desc("order_count"), "cuisine")
+    return present(_share(top), F.desc("order_count"), "cuisine")
 
 
 CUISINE_SHARE_TOP15_SQL = f"""

@@ -13,11 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.functions.measures import exact_avg, round_half_away
+from forkline.functions.measures import exact_avg, ratio, round_half_away
 from forkline.operators.enrichment import DEFAULT_AS_OF
-from forkline.operators.versions import completed
 from forkline.plans import reports as R
-from forkline.plans.common import orders_now
 
 LUNCH_HOURS = (11, 14)
 DINNER_HOURS = (17, 21)
@@ -37,9 +35,9 @@ def best(value: str, measure: str, label: str, largest: bool = True) -> Column:
 
 # -------------------------------------------------------------- orders
 
-def finding_peak_hours(food_orders: DataFrame) -> DataFrame:
+def finding_peak_hours(food_orders: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Hour with most completed orders and hour with the highest mean value."""
-    rows = R.peak_hours(food_orders)
+    rows = R.peak_hours(food_orders) if rows is None else rows
     return rows.agg(
         best("order_hour", "order_count", "order_hour").alias("busiest_hour"),
         best("order_count", "order_count", "order_hour").alias("busiest_hour_orders"),
@@ -55,28 +53,36 @@ def _share_of_completed(food_orders: DataFrame, columns: list[str], conds: dict[
 
 
 def finding_meal_share(
-    food_orders: DataFrame, lunch: tuple[int, int] = LUNCH_HOURS, dinner: tuple[int, int] = DINNER_HOURS
+    food_orders: DataFrame | None,
+    lunch: tuple[int, int] = LUNCH_HOURS,
+    dinner: tuple[int, int] = DINNER_HOURS,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Share (0 to 1) of completed orders placed in lunch and dinner hours."""
-    h = F.hour("order_date")
-    return _share_of_completed(
-        food_orders,
-        ["order_date"],
-        {"lunch_share": h.between(*lunch), "dinner_share": h.between(*dinner)},
+    """Share (0 to 1) of completed orders placed in lunch and dinner hours,
+    from the hourly counts."""
+    rows = R.peak_hours(food_orders) if rows is None else rows
+    n = F.sum("order_count")
+    h = F.col("order_hour")
+    return rows.agg(
+        ratio(F.sum(F.when(h.between(*lunch), F.col("order_count")).otherwise(0)), n).alias("lunch_share"),
+        ratio(F.sum(F.when(h.between(*dinner), F.col("order_count")).otherwise(0)), n).alias("dinner_share"),
     )
 
 
-def finding_weekend_share(food_orders: DataFrame, labels: tuple[str, ...] = WEEKEND_LABELS) -> DataFrame:
-    """Share of completed orders whose stored weekday label is a weekend day."""
-    return _share_of_completed(
-        food_orders, ["day_of_week"], {"weekend_share": F.col("day_of_week").isin(list(labels))}
-    )
+def finding_weekend_share(
+    food_orders: DataFrame | None, labels: tuple[str, ...] = WEEKEND_LABELS, rows: DataFrame | None = None
+) -> DataFrame:
+    """Share of completed orders whose stored weekday label is a weekend
+    day, from the weekday counts (an Unknown label counts as not weekend)."""
+    rows = R.weekly_trends(food_orders) if rows is None else rows
+    weekend = F.sum(F.when(F.col("day_of_week").isin(list(labels)), F.col("order_count")).otherwise(0))
+    return rows.agg(ratio(weekend, F.sum("order_count")).alias("weekend_share"))
 
 
-def finding_busiest_day(food_orders: DataFrame) -> DataFrame:
+def finding_busiest_day(food_orders: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Weekday label with most completed orders and the one with the highest
     mean order value."""
-    rows = R.weekly_trends(food_orders)
+    rows = R.weekly_trends(food_orders) if rows is None else rows
     return rows.agg(
         best("day_of_week", "order_count", "day_of_week").alias("busiest_day"),
         best("order_count", "order_count", "day_of_week").alias("busiest_day_orders"),
@@ -87,9 +93,14 @@ def finding_busiest_day(food_orders: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- deliveries
 
-def finding_area_extremes(deliveries: DataFrame, food_orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def finding_area_extremes(
+    deliveries: DataFrame,
+    food_orders: DataFrame,
+    restaurants: DataFrame,
+    rows: DataFrame | None = None,
+) -> DataFrame:
     """Areas with the fastest and slowest mean delivery time."""
-    rows = R.delivery_time_by_area(deliveries, food_orders, restaurants)
+    rows = R.delivery_time_by_area(deliveries, food_orders, restaurants) if rows is None else rows
     return rows.agg(
         best("area", "avg_delivery_time", "area", largest=False).alias("fastest_area"),
         best("avg_delivery_time", "avg_delivery_time", "area", largest=False).alias("fastest_minutes"),
@@ -98,15 +109,24 @@ def finding_area_extremes(deliveries: DataFrame, food_orders: DataFrame, restaur
     )
 
 
-def finding_late_rate(deliveries: DataFrame, food_orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def finding_late_rate(
+    deliveries: DataFrame,
+    food_orders: DataFrame,
+    restaurants: DataFrame,
+    rows: DataFrame | None = None,
+) -> DataFrame:
     """Plain mean of the areas' late percentages (each area counts once)."""
-    rows = R.delivery_time_by_area(deliveries, food_orders, restaurants)
+    rows = R.delivery_time_by_area(deliveries, food_orders, restaurants) if rows is None else rows
     return rows.agg(exact_avg("late_percentage").alias("mean_late_percentage"))
 
 
-def finding_best_vehicles(deliveries: DataFrame, drivers: DataFrame) -> DataFrame:
+def finding_best_vehicles(
+    deliveries: DataFrame,
+    drivers: DataFrame,
+    rows: DataFrame | None = None,
+) -> DataFrame:
     """Vehicle type with the fastest mean delivery and the best mean rating."""
-    rows = R.driver_performance(deliveries, drivers)
+    rows = R.driver_performance(deliveries, drivers) if rows is None else rows
     return rows.agg(
         best("vehicle_type", "avg_delivery_time", "vehicle_type", largest=False).alias("fastest_vehicle"),
         best("avg_delivery_time", "avg_delivery_time", "vehicle_type", largest=False).alias("fastest_minutes"),
@@ -115,9 +135,9 @@ def finding_best_vehicles(deliveries: DataFrame, drivers: DataFrame) -> DataFram
     )
 
 
-def finding_top_issue(deliveries: DataFrame) -> DataFrame:
+def finding_top_issue(deliveries: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Most common delivery issue with its count and mean rating."""
-    rows = R.delivery_issues(deliveries)
+    rows = R.delivery_issues(deliveries) if rows is None else rows
     return rows.agg(
         best("issue_reported", "issue_count", "issue_reported").alias("top_issue"),
         best("issue_count", "issue_count", "issue_reported").alias("top_issue_count"),
@@ -127,10 +147,14 @@ def finding_top_issue(deliveries: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------- restaurants
 
-def finding_top_restaurant(food_orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def finding_top_restaurant(
+    food_orders: DataFrame,
+    restaurants: DataFrame,
+    rows: DataFrame | None = None,
+) -> DataFrame:
     """The restaurant with most completed orders (ties by id), with cuisine,
     order count and revenue; one row of nulls when there is none."""
-    rows = R.popular_restaurants(food_orders, restaurants, limit=20)
+    rows = R.popular_restaurants(food_orders, restaurants, limit=20) if rows is None else rows
     return rows.agg(
         *[
             best(c, "order_count", "restaurant_id").alias(c)
@@ -139,16 +163,25 @@ def finding_top_restaurant(food_orders: DataFrame, restaurants: DataFrame) -> Da
     )
 
 
-def finding_restaurant_mean(food_orders: DataFrame, restaurants: DataFrame, top: int = 20) -> DataFrame:
+def finding_restaurant_mean(
+    food_orders: DataFrame,
+    restaurants: DataFrame,
+    top: int = 20,
+    rows: DataFrame | None = None,
+) -> DataFrame:
     """Mean completed-order count of the leading restaurants (top 20)."""
-    rows = R.popular_restaurants(food_orders, restaurants, limit=top)
+    rows = R.popular_restaurants(food_orders, restaurants, limit=top) if rows is None else rows
     return rows.agg(F.try_divide(F.sum("order_count").cast("double"), F.count(F.lit(1))).alias("top20_mean_orders"))
 
 
-def finding_top_cuisines(food_orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def finding_top_cuisines(
+    food_orders: DataFrame,
+    restaurants: DataFrame,
+    rows: DataFrame | None = None,
+) -> DataFrame:
     """Most ordered cuisine with its order and restaurant counts, and the
     cuisine with the highest mean order value."""
-    rows = R.popular_cuisines(food_orders, restaurants)
+    rows = R.popular_cuisines(food_orders, restaurants) if rows is None else rows
     return rows.agg(
         best("cuisine", "order_count", "cuisine").alias("top_cuisine"),
         best("order_count", "order_count", "cuisine").alias("top_cuisine_orders"),
@@ -165,10 +198,11 @@ def _segment_value(value: str, segment: str) -> Column:
 
 
 def finding_segment_contrast(
-    customers: DataFrame, food_orders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
+    customers: DataFrame, food_orders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """Mean orders and spend of VIP customers beside New customers."""
-    rows = R.customer_retention(customers, food_orders, as_of)
+    rows = R.customer_retention(customers, food_orders, as_of) if rows is None else rows
     return rows.agg(
         _segment_value("avg_orders_per_customer", "VIP").alias("vip_avg_orders"),
         _segment_value("avg_total_spent", "VIP").alias("vip_avg_spent"),
@@ -177,9 +211,14 @@ def finding_segment_contrast(
     )
 
 
-def finding_active_rate(customers: DataFrame, food_orders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def finding_active_rate(
+    customers: DataFrame,
+    food_orders: DataFrame,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    rows: DataFrame | None = None,
+) -> DataFrame:
     """Plain mean of the segments' 30-day active percentages."""
-    rows = R.customer_retention(customers, food_orders, as_of)
+    rows = R.customer_retention(customers, food_orders, as_of) if rows is None else rows
     return rows.agg(exact_avg("active_last_30_days_pct").alias("mean_active_pct"))
 
 
@@ -187,10 +226,14 @@ def _membership_value(value: str, member: bool) -> Column:
     return F.max(F.when(F.col("has_dashpass") == F.lit(member), F.col(value)))
 
 
-def finding_subscription_lift(food_orders: DataFrame, customers: DataFrame) -> DataFrame:
+def finding_subscription_lift(
+    food_orders: DataFrame,
+    customers: DataFrame,
+    rows: DataFrame | None = None,
+) -> DataFrame:
     """Subscriber orders per customer over non-subscriber, minus 1, and the
     difference in mean order value; the unknown-membership group is ignored."""
-    rows = R.subscription_impact(food_orders, customers)
+    rows = R.subscription_impact(food_orders, customers) if rows is None else rows
     agg = rows.agg(
         _membership_value("orders_per_customer", True).alias("sub_opc"),
         _membership_value("orders_per_customer", False).alias("non_opc"),
@@ -203,9 +246,13 @@ def finding_subscription_lift(food_orders: DataFrame, customers: DataFrame) -> D
     )
 
 
-def finding_fee_savings(food_orders: DataFrame, customers: DataFrame) -> DataFrame:
+def finding_fee_savings(
+    food_orders: DataFrame,
+    customers: DataFrame,
+    rows: DataFrame | None = None,
+) -> DataFrame:
     """Mean delivery fee of non-subscribers minus that of subscribers."""
-    rows = R.subscription_impact(food_orders, customers)
+    rows = R.subscription_impact(food_orders, customers) if rows is None else rows
     return rows.agg(
         (_membership_value("avg_delivery_fee", False) - _membership_value("avg_delivery_fee", True)).alias(
             "fee_savings"
@@ -213,10 +260,15 @@ def finding_fee_savings(food_orders: DataFrame, customers: DataFrame) -> DataFra
     )
 
 
-def finding_loyal_customers(customers: DataFrame, food_orders: DataFrame, bucket: str = "20+ orders") -> DataFrame:
+def finding_loyal_customers(
+    customers: DataFrame,
+    food_orders: DataFrame,
+    bucket: str = "20+ orders",
+    rows: DataFrame | None = None,
+) -> DataFrame:
     """Size, mean spend and mean order value of the top order-count bucket
     (which also holds customers who never ordered)."""
-    rows = R.customer_frequency(customers, food_orders)
+    rows = R.customer_frequency(customers, food_orders) if rows is None else rows
     pick = F.col("order_count_bucket") == bucket
     return rows.agg(
         F.max(F.when(pick, F.col("customer_count"))).alias("customer_count"),
@@ -275,43 +327,47 @@ def findings_report(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     Counts are printed as integers, money with two decimals and shares as
     percents with one decimal.  A finding without a value still has its row.
     """
-    t = tables
-    fo, rs, cu, dv, dr = t["food_orders"], t["restaurants"], t["customers"], t["deliveries"], t["drivers"]
+    # Each report is computed once (its few rows cached) and every finding
+    # reads the report it needs.
+    from forkline.plans.pipeline import one_row_per_key
+
+    rep = {name: df.cache() for name, df in R.report_suite(one_row_per_key(tables), as_of).items()}
+    fo = rs = cu = dv = dr = None
     sentences: list[tuple[str, DataFrame, Column]] = []
 
-    peak = finding_peak_hours(fo)
+    peak = finding_peak_hours(fo, rows=rep["peak_hours"])
     sentences.append(("peak_hour", peak, _or_none(
         _fmt("The busiest hour is %d:00 with %d completed orders.", "busiest_hour", "busiest_hour_orders"),
         "busiest_hour", fallback="There are no completed orders to find a busiest hour.")))
     sentences.append(("peak_value_hour", peak, _or_none(
         _fmt("Orders placed at %d:00 have the highest mean value, $%.2f.", "top_value_hour", _money("top_value_hour_aov")),
         "top_value_hour", fallback="There are no completed orders to compare order values by hour.")))
-    meal = finding_meal_share(fo)
+    meal = finding_meal_share(fo, rows=rep["peak_hours"])
     sentences.append(("meal_share", meal, _or_none(
         _fmt("Lunch hours hold %.1f%% of completed orders and dinner hours %.1f%%.",
              _pct("lunch_share"), _pct("dinner_share")),
         "lunch_share", fallback="There are no completed orders to split by meal.")))
-    areas = finding_area_extremes(dv, fo, rs)
+    areas = finding_area_extremes(dv, fo, rs, rows=rep["delivery_time_by_area"])
     sentences.append(("fastest_area", areas, _or_none(
         _fmt("%s has the fastest deliveries, %.2f minutes on average.", "fastest_area", _money("fastest_minutes")),
         "fastest_area", fallback="No area has deliveries.")))
     sentences.append(("slowest_area", areas, _or_none(
         _fmt("%s has the slowest deliveries, %.2f minutes on average.", "slowest_area", _money("slowest_minutes")),
         "slowest_area", fallback="No area has deliveries.")))
-    late = finding_late_rate(dv, fo, rs)
+    late = finding_late_rate(dv, fo, rs, rows=rep["delivery_time_by_area"])
     sentences.append(("late_rate", late, _or_none(
         _fmt("Across areas, %.1f%% of deliveries arrive late.", _pct("mean_late_percentage", 1.0)),
         "mean_late_percentage", fallback="No area has deliveries to measure lateness.")))
-    top_r = finding_top_restaurant(fo, rs)
+    top_r = finding_top_restaurant(fo, rs, rows=rep["popular_restaurants"])
     sentences.append(("top_restaurant", top_r, _or_none(
         _fmt("%s (%s) leads with %d completed orders and $%.2f revenue.",
              "name", "cuisine", "order_count", _money("total_revenue")),
         "restaurant_id", fallback="No restaurant has completed orders.")))
-    mean_r = finding_restaurant_mean(fo, rs)
+    mean_r = finding_restaurant_mean(fo, rs, rows=rep["popular_restaurants"])
     sentences.append(("restaurant_mean", mean_r, _or_none(
         _fmt("The 20 leading restaurants average %.2f completed orders each.", _money("top20_mean_orders")),
         "top20_mean_orders", fallback="No restaurant has completed orders.")))
-    seg = finding_segment_contrast(cu, fo, as_of)
+    seg = finding_segment_contrast(cu, fo, as_of, rows=rep["customer_retention"])
     seg_text = F.concat_ws(
         " ",
         F.when(F.col("vip_avg_orders").isNull(), F.lit("There are no VIP customers."))
@@ -322,29 +378,29 @@ def findings_report(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
                         _money("new_avg_orders"), _money("new_avg_spent"))),
     )
     sentences.append(("segment_contrast", seg, seg_text))
-    act = finding_active_rate(cu, fo, as_of)
+    act = finding_active_rate(cu, fo, as_of, rows=rep["customer_retention"])
     sentences.append(("active_rate", act, _or_none(
         _fmt("On average %.1f%% of a segment's customers ordered in the last 30 days.",
              _pct("mean_active_pct", 1.0)),
         "mean_active_pct", fallback="There are no customers to measure activity.")))
-    lift = finding_subscription_lift(fo, cu)
+    lift = finding_subscription_lift(fo, cu, rows=rep["subscription_impact"])
     sentences.append(("subscription_lift", lift, _or_none(
         _fmt("Subscribers order %.1f%% more often per customer and spend $%.2f more per order.",
              _pct("orders_per_customer_lift"), _money("aov_difference")),
         "orders_per_customer_lift", "aov_difference",
         fallback="Subscribers and non-subscribers cannot both be compared.")))
-    fee = finding_fee_savings(fo, cu)
+    fee = finding_fee_savings(fo, cu, rows=rep["subscription_impact"])
     sentences.append(("fee_savings", fee, _or_none(
         _fmt("Subscribers save $%.2f in delivery fees per order.", _money("fee_savings")),
         "fee_savings", fallback="Delivery fees of subscribers and non-subscribers cannot both be compared.")))
-    veh = finding_best_vehicles(dv, dr)
+    veh = finding_best_vehicles(dv, dr, rows=rep["driver_performance"])
     sentences.append(("fastest_vehicle", veh, _or_none(
         _fmt("%s deliveries are the fastest, %.2f minutes on average.", "fastest_vehicle", _money("fastest_minutes")),
         "fastest_vehicle", fallback="There are no deliveries by vehicle.")))
     sentences.append(("best_rated_vehicle", veh, _or_none(
         _fmt("%s deliveries are rated best, %.2f on average.", "best_rated_vehicle", _money("best_rating")),
         "best_rated_vehicle", fallback="There are no deliveries by vehicle.")))
-    cui = finding_top_cuisines(fo, rs)
+    cui = finding_top_cuisines(fo, rs, rows=rep["popular_cuisines"])
     sentences.append(("top_cuisine", cui, _or_none(
         _fmt("%s is the most ordered cuisine with %d completed orders from %d restaurants.",
              "top_cuisine", "top_cuisine_orders", "top_cuisine_restaurants"),
@@ -352,11 +408,11 @@ def findings_report(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     sentences.append(("top_value_cuisine", cui, _or_none(
         _fmt("%s orders have the highest mean value, $%.2f.", "top_value_cuisine", _money("top_value_aov")),
         "top_value_cuisine", fallback="No cuisine has completed orders.")))
-    day = finding_busiest_day(fo)
+    day = finding_busiest_day(fo, rows=rep["weekly_trends"])
     sentences.append(("busiest_day", day, _or_none(
         _fmt("%s is the busiest day with %d completed orders.", "busiest_day", "busiest_day_orders"),
         "busiest_day", fallback="There are no completed orders by day.")))
-    wk = finding_weekend_share(fo)
+    wk = finding_weekend_share(fo, rows=rep["weekly_trends"])
     sentences.append(("weekend_share", wk, _or_none(
         _fmt("Weekends hold %.1f%% of completed orders.", _pct("weekend_share")),
         "weekend_share", fallback="There are no completed orders to split by weekday.")))

@@ -29,7 +29,7 @@ from forkline.operators.enrichment import (
 )
 from forkline.operators.slicing import Slice
 from forkline.operators.upsert import ORDER_PARTITIONS
-from forkline.operators.versions import latest_versions
+from forkline.operators.versions import latest_versions, mark_unique
 from forkline.plans import dashboard as D
 from forkline.plans import reports as R
 from forkline.schemas import PRIMARY_KEYS, RAW_SCHEMAS
@@ -137,10 +137,25 @@ def publish_curated_tables(spark: SparkSession, tables, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ report suite
 
+def one_row_per_key(tables) -> dict[str, DataFrame]:
+    """The tables with the order feed reduced to current orders and the
+    deliveries to distinct rows, each computed once and checkpointed to the
+    shared folder (cutting lineage), so that the reports run on them skip
+    their own de-duplication: one shuffle of each fact table instead of one
+    per report.  Without a checkpoint folder the raw frames are returned."""
+    out = {name: tables[name] for name in RAW_SCHEMAS}
+    spark = out["food_orders"].sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        return out
+    out["food_orders"] = mark_unique(latest_versions(out["food_orders"]).checkpoint())
+    out["deliveries"] = mark_unique(out["deliveries"].distinct().checkpoint())
+    return out
+
+
 def report_suite_counts(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Run the ten reports over one set of table frames as a single job and
     return (report, row_count) per report."""
-    suite = R.report_suite(tables, as_of)
+    suite = R.report_suite(one_row_per_key(tables), as_of)
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         for name, df in suite.items()
@@ -189,7 +204,7 @@ def dashboard_refresh(tables, sl: Slice = D.DEFAULT_SLICE, tab: str = "trends")
 
 def dashboard_refresh_summary(tables, sl: Slice = D.DEFAULT_SLICE, tab: str = "trends") -> DataFrame:
     """(part, row_count) of one refresh, computed in one job."""
-    parts = dashboard_refresh(tables, sl, tab)
+    parts = dashboard_refresh(one_row_per_key(tables), sl, tab)
     frames = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("part"), "row_count")
         for name, df in parts.items()

@@ -37,6 +37,7 @@ from forkline.operators.enrichment import (
 )
 from forkline.operators.versions import completed
 from forkline.plans.common import (
+    present,
     SQL_CURRENT_ORDERS,
     SQL_DISTINCT_DELIVERIES,
     SQL_MEAN_RATING,
@@ -80,7 +81,7 @@ def peak_hours(food_orders: DataFrame) -> DataFrame:
     """Completed orders per hour of day with mean order value and revenue,
     busiest hour first (ties by hour)."""
     cur = orders_now(food_orders, ["order_date", "status", "total"])
-    return hourly_orders(completed(cur)).orderBy(F.desc("order_count"), "order_hour")
+    return present(hourly_orders(completed(cur)), F.desc("order_count"), "order_hour")
 
 
 PEAK_HOURS_SQL = f"""
@@ -148,7 +149,7 @@ def delivery_time_by_area(deliveries: DataFrame, food_orders: DataFrame, restaur
         ["delivery_id", "order_id", "estimated_delivery_time", "actual_delivery_time", "delivery_duration_minutes"],
     )
     cur = orders_now(food_orders, ["restaurant_id"])
-    return area_delivery(dlv, cur, restaurants).orderBy(F.desc("avg_delivery_time"), "area")
+    return present(area_delivery(dlv, cur, restaurants), F.desc("avg_delivery_time"), "area")
 
 
 def _sql_area_measures(label: str) -> str:
@@ -252,7 +253,7 @@ def customer_retention(customers: DataFrame, food_orders: DataFrame, as_of: dt.d
         F.count("customer_lifetime_days").alias("life_n"),
         F.count_if(F.col("days_since_last_order") <= 30).alias("active_n"),
     )
-    return agg.select(
+    return present(agg.select(
         "segment",
         "customer_count",
         ratio(F.col("orders"), F.col("customer_count")).alias("avg_orders_per_customer"),
@@ -261,7 +262,7 @@ def customer_retention(customers: DataFrame, food_orders: DataFrame, as_of: dt.d
         F.try_divide(F.col("active_n").cast("double") * 100.0, F.col("customer_count")).alias(
             "active_last_30_days_pct"
         ),
-    ).orderBy(F.desc("avg_total_spent"), "segment")
+    ), F.desc("avg_total_spent"), "segment")
 
 
 def _sql_customer_profiles(as_of: str = "2024-01-01 00:00:00") -> str:
@@ -312,7 +313,7 @@ def subscription_impact(food_orders: DataFrame, customers: DataFrame) -> DataFra
         F.sum("total_dec").alias("total_dec"),
         F.sum("fee_dec").alias("fee_dec"),
     )
-    return agg.select(
+    return present(agg.select(
         "has_dashpass",
         "customer_count",
         "order_count",
@@ -320,7 +321,7 @@ def subscription_impact(food_orders: DataFrame, customers: DataFrame) -> DataFra
         ratio(F.col("total_dec"), F.col("order_count")).alias("avg_order_value"),
         ratio(F.col("fee_dec"), F.col("order_count")).alias("avg_delivery_fee"),
         F.col("total_dec").cast("double").alias("total_revenue"),
-    ).orderBy(F.desc_nulls_last("has_dashpass"))
+    ), F.desc_nulls_last("has_dashpass"))
 
 
 SUBSCRIPTION_IMPACT_SQL = f"""
@@ -370,7 +371,7 @@ def driver_performance(deliveries: DataFrame, drivers: DataFrame) -> DataFrame:
     """Per vehicle type: drivers, deliveries, deliveries per driver, mean
     duration, mean rating and late percentage; fastest first."""
     dlv = deliveries_once(deliveries)
-    return vehicle_performance(dlv, drivers, mean_rating(dlv)).orderBy("avg_delivery_time", "vehicle_type")
+    return present(vehicle_performance(dlv, drivers, mean_rating(dlv)), "avg_delivery_time", "vehicle_type")
 
 
 def _sql_vehicle_measures() -> str:
@@ -410,8 +411,10 @@ def cuisine_leaders(orders: DataFrame, restaurants: DataFrame, limit: int | None
         F.col("total_dec").cast("double").alias("total_revenue"),
         ratio(F.col("total_dec"), F.col("order_count")).alias("avg_order_value"),
         "restaurant_count",
-    ).orderBy(F.desc("order_count"), "cuisine")
-    return out.limit(limit) if limit else out
+    )
+    if limit:
+        return out.orderBy(F.desc("order_count"), "cuisine").limit(limit)
+    return present(out, F.desc("order_count"), "cuisine")
 
 
 def popular_cuisines(food_orders: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -446,12 +449,12 @@ def weekday_orders(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         dec_sum(_total0()).alias("total_dec"),
     )
-    return agg.select(
+    return present(agg.select(
         "day_of_week",
         "order_count",
         ratio(F.col("total_dec"), F.col("order_count")).alias("avg_order_value"),
         F.col("total_dec").cast("double").alias("total_revenue"),
-    ).orderBy(domain_rank("day_of_week", WEEKDAYS), "day_of_week")
+    ), domain_rank("day_of_week", WEEKDAYS), "day_of_week")
 
 
 def weekly_trends(food_orders: DataFrame) -> DataFrame:
@@ -487,12 +490,12 @@ def issue_summary(deliveries: DataFrame, rating_mean: F.Column) -> DataFrame:
         micros_sum("delay_us").alias("delay_sum"),
         F.count("delay_us").alias("delay_n"),
     )
-    return agg.select(
+    return present(agg.select(
         "issue_reported",
         "issue_count",
         ratio(F.col("rating_dec"), F.col("issue_count")).alias("avg_rating"),
         (ratio(F.col("delay_sum"), F.col("delay_n")) / 60_000_000.0).alias("avg_delay"),
-    ).orderBy(F.desc("issue_count"), "issue_reported")
+    ), F.desc("issue_count"), "issue_reported")
 
 
 def delivery_issues(deliveries: DataFrame) -> DataFrame:
@@ -528,12 +531,12 @@ def customer_frequency(customers: DataFrame, food_orders: DataFrame) -> DataFram
         dec_sum("avg_order_value").alias("aov_dec"),
         F.sum("spent_dec").alias("spent_dec"),
     )
-    return agg.select(
+    return present(agg.select(
         "order_count_bucket",
         "customer_count",
         ratio(F.col("aov_dec"), F.col("customer_count")).alias("avg_order_value"),
         ratio(F.col("spent_dec"), F.col("customer_count")).alias("avg_total_spent"),
-    ).orderBy(domain_rank("order_count_bucket", FREQUENCY_BUCKETS))
+    ), domain_rank("order_count_bucket", FREQUENCY_BUCKETS))
 
 
 CUSTOMER_FREQUENCY_SQL = f"""

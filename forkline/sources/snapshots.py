@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,11 +96,16 @@ def publish_tables(
     """Publish each table under ``<root>/<name>`` and report the rows read
     back from each new snapshot (table_name, row_count)."""
     partitions = partitions or {}
-    rows = []
-    for name, df in tables.items():
+
+    def one(name: str) -> tuple[str, int]:
         store = SnapshotTable(spark, f"{root.rstrip('/')}/{name}")
-        sid = store.publish(df, partitions.get(name, ()))
-        rows.append((name, spark.read.parquet(store.snapshot_path(sid)).count()))
+        sid = store.publish(tables[name], partitions.get(name, ()))
+        return name, spark.read.parquet(store.snapshot_path(sid)).count()
+
+    # Tables are independent: publish them as concurrent Spark jobs so that
+    # small tables do not wait behind the large ones.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        rows = list(pool.map(one, list(tables)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
