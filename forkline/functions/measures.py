@@ -6,7 +6,7 @@ Money and measures are therefore summed as ``decimal(28,6)``: exact addition,
 independent of partitioning, cast back to double at the end.  Means are such a
 sum divided by the count.  Time differences are summed as whole microseconds.
 
-Every formula here has a SQL twin in the reference queries kept beside each
+Every formula here has a SQL twin in the SQL statements kept beside each
 report, so both engines perform the same IEEE operations.
 """
 

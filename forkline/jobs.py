@@ -1,5 +1,11 @@
 """Ready-to-run jobs: each takes a session and the folder holding the raw
-tables (one ``<table>.parquet`` per table) and returns a lazy DataFrame.
+tables (one ``<table>.parquet`` per table) and returns a DataFrame.
+
+Queries return lazy plans.  Jobs that write (curation, publishing, exports,
+database copies, streams) or train a model do that work first and return a
+DataFrame describing or reading back the result.  Output and state of those
+jobs go to fresh folders under the session's shared folder
+(``spark.checkpoint.dir``).
 
 These are the entry points a scheduler or notebook calls.  Parameters take
 their documented defaults; call the underlying plan functions directly to

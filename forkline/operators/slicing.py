@@ -63,7 +63,7 @@ class Slice:
         return out
 
     def sql_where(self, alias: str = "o") -> str:
-        """The same filter as SQL text for the reference queries."""
+        """The same filter as SQL text, for the SQL statements of the results."""
         parts = []
         if self.has_dates:
             parts.append(

@@ -5,6 +5,21 @@ batch may hold new orders, newer versions, stale versions and exact repeats.
 Merging keeps, per order, the version with the greatest ``updated_at``; as
 rows equal in (order_id, updated_at) are copies, equal or older versions
 change nothing, so replaying a batch leaves the table as it was.
+
+Storage: the table is partitioned by the year and month an order was placed,
+and every partition is kept as immutable versions::
+
+    <table>/order_year=2023/order_month=5/version=<id>/part-*.parquet
+    <table>/_log/    one JSON line per (partition, version, batch tag)
+
+A merge touches only the partitions its batch falls in: it reads their
+current versions, merges, writes each as a new version and then appends the
+log lines that make those versions current.  Readers take the newest logged
+version of every partition.  Nothing is ever deleted, a crash before the log
+lines leaves the previous versions in force, and the cost of a merge follows
+the size of the months it touches, not of the whole history.  An order's
+placement time never changes between versions, so an order always stays in
+one partition.
 """
 
 from __future__ import annotations
@@ -13,11 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.operators.versions import latest_versions
-from forkline.sources.snapshots import SnapshotTable
+from forkline.sources.snapshots import new_snapshot_id
 
 #: Curated orders are partitioned by the year and month they were placed.
 ORDER_PARTITIONS = ("order_year", "order_month")
 
+_LOG_SCHEMA = "order_year int, order_month int, version string, tag string"
+
 
 def with_order_partitions(orders: DataFrame) -> DataFrame:
     return orders.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
@@ -32,23 +49,73 @@ def merge_latest(current: DataFrame | None, changes: DataFrame, key: str = "orde
     return latest_versions(both, key, version)
 
 
+def _same_partition(a: DataFrame, b: DataFrame, extra: tuple[str, ...] = ()):
+    return [a[c].eqNullSafe(b[c]) for c in (*ORDER_PARTITIONS, *extra)]
+
+
 class CurrentOrders:
-    """The current-orders table, stored as snapshots partitioned by order
-    year and month."""
+    """The current-orders table, versioned per order-month partition."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = SnapshotTable(spark, path)
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.log_path = f"{self.path}/_log"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+        except Exception:  # no log yet: nothing has been merged
+            return None
+
+    def exists(self) -> bool:
+        log = self._log()
+        return log is not None and log.limit(1).count() > 0
+
+    def has_tag(self, tag: str) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("tag") == tag).limit(1).count() > 0
+
+    def _current_versions(self, log: DataFrame) -> DataFrame:
+        return log.groupBy(*ORDER_PARTITIONS).agg(F.max("version").alias("version"))
+
+    def _read_partitions(self, touched: DataFrame | None = None) -> DataFrame | None:
+        log = self._log()
+        if log is None:
+            return None
+        versions = self._current_versions(log)
+        if touched is not None:
+            versions = versions.join(touched, _same_partition(versions, touched), "left_semi")
+        data = self.spark.read.option("basePath", self.path).parquet(self.path)
+        # One row per order month: a calendar-bounded list, so broadcasting
+        # it is safe; the join prunes the files of every other version.
+        return data.join(F.broadcast(versions), _same_partition(data, versions, ("version",)), "left_semi")
 
     def read(self) -> DataFrame | None:
-        if not self.store.exists():
+        data = self._read_partitions()
+        if data is None:
             return None
-        return self.store.read().drop(*ORDER_PARTITIONS)
+        return data.drop(*ORDER_PARTITIONS, "version")
 
     def upsert(self, changes: DataFrame, tag: str | None = None) -> bool:
         """Merge ``changes``; a batch whose ``tag`` was already merged is
-        skipped.  Returns whether a new snapshot was written."""
-        if tag is not None and self.store.has_tag(tag):
+        skipped.  Returns whether anything was written."""
+        if tag is not None and self.has_tag(tag):
             return False
-        merged = merge_latest(self.read(), changes)
-        self.store.publish(with_order_partitions(merged), ORDER_PARTITIONS, tag)
+        changes = with_order_partitions(changes)
+        touched = changes.select(*ORDER_PARTITIONS).distinct()
+        stored = self._read_partitions(touched)
+        if stored is not None:
+            stored = stored.drop("version")
+        merged = with_order_partitions(merge_latest(stored, changes))
+        version = new_snapshot_id()
+        (
+            merged.withColumn("version", F.lit(version))
+            .write.mode("append")
+            .partitionBy(*ORDER_PARTITIONS, "version")
+            .parquet(self.path)
+        )
+        touched.select(
+            F.col("order_year").cast("int"), F.col("order_month").cast("int"), F.lit(version).alias("version"),
+            F.lit(tag).cast("string").alias("tag"),
+        ).coalesce(1).write.mode("append").json(self.log_path)
         return True

@@ -48,16 +48,23 @@ def latest_versions(food_orders: DataFrame, key: str = "order_id", version: str
     ).drop("_version_rank")
 
 
-def distinct_on_key(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
+def distinct_on_key(
+    df: DataFrame, key: str, columns: list[str] | None = None, cluster_by: str | None = None
+) -> DataFrame:
     """Distinct rows of ``df`` projected to ``columns`` (which must hold ``key``).
 
     Rows sharing the key are copies, so the result has one row per key.
+    With ``cluster_by`` (a projected column the next join uses), rows are
+    hash-partitioned on it first; the distinct runs within those partitions
+    and the join reuses them instead of shuffling the rows a second time.
     """
     cols = list(columns) if columns else df.columns
     if key not in cols:
         cols = [key] + cols
     if is_unique(df):
         return df.select(*cols)
+    if cluster_by and cluster_by in cols:
+        df = df.repartition(cluster_by)
     return df.select(*cols).distinct()
 
 

@@ -14,27 +14,29 @@ from forkline.plans.common import orders_now, present
 def approx_monthly_active_customers(food_orders: DataFrame) -> DataFrame:
     """Estimated distinct customers with completed orders per month."""
     cur = completed(orders_now(food_orders, ["customer_id", "order_date", "status"]))
-    return present((
+    monthly = (
         cur.where(F.col("customer_id").isNotNull())
         .groupBy(month_label("order_date").alias("month"))
         .agg(sketches.approx_distinct("customer_id").alias("active_customers"))
-        , "month")
     )
+    return present(monthly, "month")
 
 
 def delivery_time_quantiles(deliveries: DataFrame, food_orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Per restaurant area: exact delivery count and approximate median and
     90th percentile of delivery duration."""
-    dlv = distinct_on_key(deliveries, "delivery_id", ["delivery_id", "order_id", "delivery_duration_minutes"])
+    dlv = distinct_on_key(
+        deliveries, "delivery_id", ["delivery_id", "order_id", "delivery_duration_minutes"], cluster_by="order_id"
+    )
     cur = orders_now(food_orders, ["restaurant_id"])
     j = dlv.join(cur, "order_id").join(restaurants.select("restaurant_id", "area"), "restaurant_id")
     q = sketches.approx_quantiles("delivery_duration_minutes", [0.5, 0.9])
-    return present((
+    per_area = (
         j.groupBy(or_unknown("area").alias("area"))
         .agg(F.count(F.lit(1)).alias("delivery_count"), q.alias("q"))
         .select("area", "delivery_count", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p90_minutes"))
-        , "area")
     )
+    return present(per_area, "area")
 
 
 def restaurant_affinity_topk(customers: DataFrame, restaurants: DataFrame, k: int = 5) -> DataFrame:
@@ -66,7 +68,12 @@ def delivery_examples(
 ) -> DataFrame:
     """Distinct deliveries with their current order and the attributes
     known at placement."""
-    dlv = distinct_on_key(deliveries, "delivery_id", ["delivery_id", "order_id", "driver_id", "delivery_duration_minutes"])
+    dlv = distinct_on_key(
+        deliveries,
+        "delivery_id",
+        ["delivery_id", "order_id", "driver_id", "delivery_duration_minutes"],
+        cluster_by="order_id",
+    )
     cur = orders_now(
         food_orders, ["customer_id", "restaurant_id", "order_date", "day_of_week", "meal_time", "items_count", "subtotal"]
     )

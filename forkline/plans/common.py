@@ -28,8 +28,14 @@ def orders_now(food_orders: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def deliveries_once(deliveries: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Distinct delivery rows with their delay in microseconds (``delay_us``)."""
-    d = distinct_on_key(deliveries, "delivery_id", columns or DELIVERY_COLUMNS)
+    """Distinct delivery rows with their delay in microseconds (``delay_us``).
+
+    The rows are hash-partitioned by order_id before de-duplication: the
+    distinct is then computed within those partitions, and the join with
+    the current orders (also partitioned by order_id) needs no second
+    shuffle of the deliveries.
+    """
+    d = distinct_on_key(deliveries, "delivery_id", columns or DELIVERY_COLUMNS, cluster_by="order_id")
     if "estimated_delivery_time" in d.columns and "actual_delivery_time" in d.columns:
         d = d.withColumn("delay_us", delay_micros())
     return d

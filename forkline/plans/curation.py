@@ -189,6 +189,7 @@ def order_delivery_facts(food_orders: DataFrame, deliveries: DataFrame, restaura
             deliveries,
             "delivery_id",
             ["delivery_id", "order_id", "estimated_delivery_time", "actual_delivery_time", "delivery_duration_minutes"],
+            cluster_by="order_id",
         )
     )
     facts = cur.join(dlv, "order_id", "left").join(

@@ -142,7 +142,7 @@ SELECT order_id, meal_period, meal_time AS recorded, meal_time = meal_period AS
 def delivery_eta(deliveries: DataFrame, food_orders: DataFrame, weather: float = 1.0) -> DataFrame:
     """Per distinct delivery of a known order: the estimate the rule gives
     and the gap, in minutes, from it to the recorded estimate."""
-    dlv = distinct_on_key(deliveries, "delivery_id", ["delivery_id", "order_id", "estimated_delivery_time"])
+    dlv = distinct_on_key(deliveries, "delivery_id", ["delivery_id", "order_id", "estimated_delivery_time"], cluster_by="order_id")
     cur = orders_now(food_orders, ["order_date"])
     j = dlv.join(cur, "order_id")
     eta = rules.expected_eta(F.col("order_date"), weather)

@@ -10,10 +10,13 @@ a sort-merge join whose hot partitions AQE splits.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 #: Settings applied by :func:`build_session` and recommended for clusters.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,10 +71,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that keep state"
-        )
+        # Fall back to the catalog's warehouse, the other location a cluster
+        # names for data every executor can reach.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        log.warning("spark.checkpoint.dir is not set; keeping job state under %s", warehouse)
+        found = f"{warehouse.rstrip('/')}/_forkline_state"
+        spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
 
 

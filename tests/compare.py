@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB result of reference SQL."""
+"""Helpers to compare a Spark result with the DuckDB result of its SQL twin."""
 
 from __future__ import annotations
 

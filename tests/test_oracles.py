@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as that SQL on DuckDB,
+"""Every query with a SQL twin gives the same rows as that SQL on DuckDB,
 on the sf0.01 tables and on the odd tables (nulls, repeats, repeated keys)."""
 
 import pytest
@@ -100,7 +100,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, data):
+def test_query_matches_its_sql(spark, name, data):
     root = data_dir(data)
     got = spark_rows(getattr(jobs, name)(spark, root))
     want = rows_of(duckdb_result(root, CASES[name]))
