@@ -112,12 +112,12 @@ def test_upsert_is_idempotent(spark, odd):
     feed = odd["food_orders"]
     store.upsert(feed.where(F.col("updated_at") < F.lit("2023-06-01").cast("timestamp_ntz")), tag="a")
     store.upsert(feed, tag="b")
-    first = store.read()
+    first = sorted(map(tuple, store.read().collect()))
     assert store.upsert(feed, tag="b") is False
     store.upsert(feed)
-    same_multiset(store.read(), first)
+    assert sorted(map(tuple, store.read().collect())) == first
     want = feed.withColumn("rn", F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("updated_at"))))
-    same_multiset(first, want.where("rn = 1").drop("rn"))
+    assert sorted(map(tuple, want.where("rn = 1").drop("rn").collect())) == first
 
 
 # ------------------------------------------------------------------ streams
