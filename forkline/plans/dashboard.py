@@ -429,3 +429,18 @@ def restaurant_detail_table(food_orders: DataFrame, restaurants: DataFrame, sl:
         money_text("avg_order_value").alias("avg_order_value"),
         money_text("avg_tip").alias("avg_tip"),
     )
+
+
+def _sql_round(x: str, places: int) -> str:
+    scale = f"{10 ** places}.0"
+    return f"(sign({x}) * floor(abs({x}) * {scale} + 0.5) / {scale} + 0.0)"
+
+
+RESTAURANT_DETAIL_TABLE_SQL = f"""
+WITH top AS ({SLICED_POPULAR_RESTAURANTS_SQL})
+SELECT name, cuisine, price_range, format('{{:.1f}}', {_sql_round('rating', 1)}) || '★' AS rating, order_count,
+  '$' || format('{{:,.2f}}', {_sql_round('total_revenue', 2)}) AS total_revenue,
+  '$' || format('{{:,.2f}}', {_sql_round('avg_order_value', 2)}) AS avg_order_value,
+  '$' || format('{{:,.2f}}', {_sql_round('avg_tip', 2)}) AS avg_tip
+FROM top
+"""
