@@ -68,7 +68,7 @@ def duration_pipeline(seed: int = 7) -> Pipeline:
     )
     asm = VectorAssembler(inputCols=[f"{c}_v" for c in DURATION_CATEGORIES] + DURATION_NUMBERS, outputCol="features")
     gbt = GBTRegressor(
-        featuresCol="features", labelCol="label", lossType="absolute", maxDepth=4, maxIter=40, stepSize=0.2,
+        featuresCol="features", labelCol="label", lossType="absolute", maxDepth=4, maxIter=20, stepSize=0.3,
         seed=seed,
     )
     return Pipeline(stages=[*idx, enc, asm, gbt])
