@@ -56,10 +56,14 @@ def impute_mean(df: DataFrame, columns, over: DataFrame | None = None) -> DataFr
 
 
 def impute_unknown(df: DataFrame, columns=None, keep_null=FREE_TEXT_COLUMNS) -> DataFrame:
-    """Replace null text with ``Unknown`` in string columns (all of them by
-    default, except free text).  Non-null text is left exactly as it is."""
+    """Replace null text with ``Unknown`` in string columns (by default all
+    of them except free text and ids: a missing reference such as a guest
+    checkout's customer_id stays null).  Non-null text is left exactly as
+    it is."""
     if columns is None:
-        columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        columns = [
+            f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and not f.name.endswith("_id")
+        ]
     cols = [c for c in columns if c in df.columns and c not in keep_null]
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in cols})
 

@@ -57,6 +57,14 @@ class Slice:
             out = out.where(
                 (F.col("order_date") >= ts_literal(self.start)) & (F.col("order_date") < ts_literal(self.end))
             )
+            if {"order_year", "order_month"} <= set(orders.columns):
+                # Curated orders are stored by year and month of order_date;
+                # the same bounds on those columns let Spark skip whole
+                # partitions (it cannot derive them from order_date itself).
+                ym = F.col("order_year") * 100 + F.col("order_month")
+                out = out.where(
+                    ym.between(self.start.year * 100 + self.start.month, self.end.year * 100 + self.end.month)
+                )
         if self.cuisines:
             serving = restaurants.where(F.col("cuisine").isin(list(self.cuisines))).select("restaurant_id")
             out = out.join(serving, "restaurant_id", "left_semi")

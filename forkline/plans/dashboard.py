@@ -50,6 +50,7 @@ from forkline.plans.reports import (
 DEFAULT_SLICE = Slice()
 
 ORDER_COLUMNS = ["customer_id", "restaurant_id", "order_date", "day_of_week", "status", "total", "tip"]
+PARTITION_COLUMNS = ["order_year", "order_month"]
 
 
 def _rounded(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -57,7 +58,8 @@ def _rounded(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _sliced(food_orders: DataFrame, restaurants: DataFrame, sl: Slice, only_completed: bool = True):
-    cur = orders_now(food_orders, ORDER_COLUMNS)
+    cols = ORDER_COLUMNS + [c for c in PARTITION_COLUMNS if c in food_orders.columns]
+    cur = orders_now(food_orders, cols)
     picked = sl.apply(cur, restaurants)
     return (completed(picked) if only_completed else picked), cur
 
@@ -83,7 +85,8 @@ ORDER_DATE_RANGE_SQL = "SELECT MIN(order_date) AS min_date, MAX(order_date) AS m
 
 def slice_orders(food_orders: DataFrame, restaurants: DataFrame, sl: Slice = DEFAULT_SLICE) -> DataFrame:
     """The current orders (any status) of a slice."""
-    cur = orders_now(food_orders, ["restaurant_id", "order_date", "status"])
+    cols = ["restaurant_id", "order_date", "status"] + [c for c in PARTITION_COLUMNS if c in food_orders.columns]
+    cur = orders_now(food_orders, cols)
     return sl.apply(cur, restaurants).select("order_id", "restaurant_id", "order_date", "status")
 
 

@@ -33,7 +33,7 @@ from forkline.operators.versions import latest_versions, mark_unique
 from forkline.plans import dashboard as D
 from forkline.plans import reports as R
 from forkline.schemas import PRIMARY_KEYS, RAW_SCHEMAS
-from forkline.sources.snapshots import publish_tables
+from forkline.sources.snapshots import publish_tables, read_published
 from forkline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -135,6 +135,17 @@ def publish_curated_tables(spark: SparkSession, tables, root: str) -> DataFrame:
     return publish_tables(spark, root, named, CURATED_PARTITIONS)
 
 
+def curated_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The published curated tables under their raw names, for running the
+    reports and dashboard on them: orders are current versions stored by
+    year and month (so slices prune partitions) and deliveries are distinct,
+    so neither is de-duplicated again."""
+    tables = {raw: read_published(spark, root, curated) for raw, curated in CURATED_NAMES.items()}
+    mark_unique(tables["food_orders"])
+    mark_unique(tables["deliveries"])
+    return tables
+
+
 # ------------------------------------------------------------ report suite
 
 def one_row_per_key(tables) -> dict[str, DataFrame]:

@@ -125,3 +125,28 @@ def test_churn_model_ranks_held_out_customers(t):
     assert metrics.first().held_out_auc > 0.65
     probs = scores.agg(F.min("churn_probability"), F.max("churn_probability")).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
+
+
+def test_reports_on_curated_tables_match_raw(spark, t):
+    import tempfile
+
+    from forkline.plans import pipeline
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/curated"
+    pipeline.curate_delivery_tables(spark, data_dir("sf0.01"), out)
+    cur = pipeline.curated_tables(spark, out)
+    sl = Slice(dt.date(2023, 3, 1), dt.date(2023, 9, 1), ("Italian", "Chinese", "Indian", "Thai"))
+    pairs = [
+        (dashboard.sliced_kpis(cur["food_orders"], cur["restaurants"], cur["deliveries"], sl),
+         dashboard.sliced_kpis(t.food_orders, t.restaurants, t.deliveries, sl)),
+        (dashboard.sliced_price_ranges(cur["food_orders"], cur["restaurants"], sl),
+         dashboard.sliced_price_ranges(t.food_orders, t.restaurants, sl)),
+        (reports.delivery_time_by_area(cur["deliveries"], cur["food_orders"], cur["restaurants"]),
+         reports.delivery_time_by_area(t.deliveries, t.food_orders, t.restaurants)),
+        (reports.popular_restaurants(cur["food_orders"], cur["restaurants"]),
+         reports.popular_restaurants(t.food_orders, t.restaurants)),
+    ]
+    for curated, raw in pairs:
+        assert curated.collect() == raw.collect()
+    plan = dashboard.sliced_peak_hours(cur["food_orders"], cur["restaurants"], sl)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "order_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
