@@ -327,11 +327,18 @@ def findings_report(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     Counts are printed as integers, money with two decimals and shares as
     percents with one decimal.  A finding without a value still has its row.
     """
-    # Each report is computed once (its few rows cached) and every finding
-    # reads the report it needs.
+    # Each report is computed once, as concurrent Spark jobs, and its few
+    # rows are checkpointed to the shared folder; every finding then reads
+    # the small stored report it needs, so the final plan stays small.
+    from concurrent.futures import ThreadPoolExecutor
+
     from forkline.plans.pipeline import one_row_per_key
+    from forkline.session import shared_dir
 
-    rep = {name: df.cache() for name, df in R.report_suite(one_row_per_key(tables), as_of).items()}
+    suite = R.report_suite(one_row_per_key(tables), as_of)
+    shared_dir(next(iter(suite.values())).sparkSession)
+    with ThreadPoolExecutor(max_workers=len(suite)) as pool:
+        rep = dict(zip(suite, pool.map(lambda df: df.checkpoint(), suite.values())))
     fo = rs = cu = dv = dr = None
     sentences: list[tuple[str, DataFrame, Column]] = []
 

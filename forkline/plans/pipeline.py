@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,16 +151,14 @@ def curated_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def one_row_per_key(tables) -> dict[str, DataFrame]:
     """The tables with the order feed reduced to current orders and the
-    deliveries to distinct rows, each computed once and checkpointed to the
-    shared folder (cutting lineage), so that the reports run on them skip
-    their own de-duplication: one shuffle of each fact table instead of one
-    per report.  Without a checkpoint folder the raw frames are returned."""
+    deliveries to distinct rows, each computed once and kept (memory, then
+    local disk) for the reports that follow, which then skip their own
+    de-duplication: one shuffle of each fact table instead of one per report.
+    A lost executor's share is recomputed from the lineage."""
     out = {name: tables[name] for name in RAW_SCHEMAS}
-    spark = out["food_orders"].sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        return out
-    out["food_orders"] = mark_unique(latest_versions(out["food_orders"]).checkpoint())
-    out["deliveries"] = mark_unique(out["deliveries"].distinct().checkpoint())
+    level = StorageLevel.MEMORY_AND_DISK
+    out["food_orders"] = mark_unique(latest_versions(out["food_orders"]).persist(level))
+    out["deliveries"] = mark_unique(out["deliveries"].distinct().persist(level))
     return out
 
 
