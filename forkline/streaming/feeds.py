@@ -239,7 +239,10 @@ def late_delivery_alerts_stream(
 
     Deliveries are de-duplicated by id in the stream, so a repeated message
     never raises a second alert, and looked up against the current orders
-    and the restaurants (static tables re-read each micro-batch).
+    and the restaurants (static tables re-read each micro-batch).  Pass the
+    current-orders table kept by :func:`order_feed_ingest` (or the curated
+    orders, marked with ``mark_unique``) as ``food_orders`` so that a
+    micro-batch does not re-derive current versions from the whole feed.
     """
     d = delay_micros()
     late = _unique_deliveries(spark, feed, retention).where(late_flag(d)).select(
