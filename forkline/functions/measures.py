@@ -92,7 +92,3 @@ def micros_sum(c: str | Column) -> Column:
     """Overflow-safe exact sum of a microsecond count."""
     return F.sum(col_(c).cast("decimal(20,0)"))
 
-
-def avg_minutes_from_micros(micros_total: Column, n: Column) -> Column:
-    """Mean minutes from a microsecond total and a count; null when n is 0."""
-    return F.try_divide(micros_total.cast("double"), n) / MICROS_PER_MINUTE

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.functions.measures import (
-    dec,
     dec_sum,
     floor_days_between,
     micros_between,
@@ -177,5 +176,4 @@ __all__ = [
     "restaurant_order_stats",
     "restaurant_rollup",
     "ts_literal",
-    "dec",
 ]
