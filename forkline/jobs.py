@@ -24,7 +24,7 @@ from forkline.plans import dashboard as D
 from forkline.plans import findings as I
 from forkline.plans import pricing as P
 from forkline.plans import reports as R
-from forkline.plans import pipeline as L
+from forkline.plans import batch as L
 from forkline.schemas import RAW_TABLES
 from forkline.session import run_dir
 from forkline.sources import csv as csv_io

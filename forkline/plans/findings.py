@@ -332,7 +332,7 @@ def findings_report(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     # the small stored report it needs, so the final plan stays small.
     from concurrent.futures import ThreadPoolExecutor
 
-    from forkline.plans.pipeline import one_row_per_key
+    from forkline.plans.batch import one_row_per_key
     from forkline.session import shared_dir
 
     suite = R.report_suite(one_row_per_key(tables), as_of)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_dir, duckdb_result, rows_of, spark_rows
 from forkline.operators.upsert import CurrentOrders
-from forkline.plans import pipeline
+from forkline.plans import batch
 from forkline.schemas import RAW_TABLES
 from forkline.sources import csv as csv_io
 from forkline.sources import jdbc
@@ -81,8 +81,8 @@ def test_database_round_trip_is_lossless(spark, odd):
 
 def test_publishing_twice_replaces(spark, odd):
     root = fresh_dir() + "/published"
-    first = pipeline.publish_curated_tables(spark, odd, root).collect()
-    second = pipeline.publish_curated_tables(spark, odd, root).collect()
+    first = batch.publish_curated_tables(spark, odd, root).collect()
+    second = batch.publish_curated_tables(spark, odd, root).collect()
     assert first == second
     orders = read_published(spark, root, "orders")
     assert orders.count() == odd["food_orders"].count()
@@ -96,9 +96,9 @@ def test_curation_skips_an_unreadable_table(spark):
         if name != "drivers":
             shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), os.path.join(raw, f"{name}.parquet"))
     out = fresh_dir() + "/curated"
-    got = {r.table_name: r.row_count for r in pipeline.curate_delivery_tables(spark, raw, out).collect()}
+    got = {r.table_name: r.row_count for r in batch.curate_delivery_tables(spark, raw, out).collect()}
     assert got["drivers"] is None
-    want = duckdb_result(data_dir("sf0.001"), pipeline.CURATE_DELIVERY_TABLES_SQL)
+    want = duckdb_result(data_dir("sf0.001"), batch.CURATE_DELIVERY_TABLES_SQL)
     for r in want.itertuples():
         if r.table_name != "drivers":
             assert got[r.table_name] == r.row_count

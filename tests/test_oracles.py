@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same_rows, data_dir, duckdb_result, rows_of, spark_rows
 from forkline import jobs
 from forkline.operators import audits
-from forkline.plans import analytics, charts, curation, dashboard, findings, pipeline, pricing, reports
+from forkline.plans import analytics, batch, charts, curation, dashboard, findings, pricing, reports
 from forkline.streaming import feeds
 
 CASES = {
@@ -77,11 +77,11 @@ CASES = {
     "audit_not_null": audits.AUDIT_NOT_NULL_SQL,
     "audit_foreign_keys": audits.AUDIT_FOREIGN_KEYS_SQL,
     "restaurant_affinity_topk": analytics.RESTAURANT_AFFINITY_TOPK_SQL,
-    "curate_delivery_tables": pipeline.CURATE_DELIVERY_TABLES_SQL,
-    "publish_curated_tables": pipeline.PUBLISH_CURATED_TABLES_SQL,
-    "export_raw_csv": pipeline.EXPORT_RAW_CSV_SQL,
-    "database_roundtrip": pipeline.DATABASE_ROUNDTRIP_SQL,
-    "report_suite": pipeline.REPORT_SUITE_SQL,
+    "curate_delivery_tables": batch.CURATE_DELIVERY_TABLES_SQL,
+    "publish_curated_tables": batch.PUBLISH_CURATED_TABLES_SQL,
+    "export_raw_csv": batch.EXPORT_RAW_CSV_SQL,
+    "database_roundtrip": batch.DATABASE_ROUNDTRIP_SQL,
+    "report_suite": batch.REPORT_SUITE_SQL,
     "order_feed_ingest": feeds.ORDER_FEED_INGEST_SQL,
     "hourly_orders_stream": feeds.HOURLY_ORDERS_STREAM_SQL,
     "live_kpis_stream": feeds.LIVE_KPIS_STREAM_SQL,

@@ -130,11 +130,11 @@ def test_churn_model_ranks_held_out_customers(t):
 def test_reports_on_curated_tables_match_raw(spark, t):
     import tempfile
 
-    from forkline.plans import pipeline
+    from forkline.plans import batch
 
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/curated"
-    pipeline.curate_delivery_tables(spark, data_dir("sf0.01"), out)
-    cur = pipeline.curated_tables(spark, out)
+    batch.curate_delivery_tables(spark, data_dir("sf0.01"), out)
+    cur = batch.curated_tables(spark, out)
     sl = Slice(dt.date(2023, 3, 1), dt.date(2023, 9, 1), ("Italian", "Chinese", "Indian", "Thai"))
     pairs = [
         (dashboard.sliced_kpis(cur["food_orders"], cur["restaurants"], cur["deliveries"], sl),
