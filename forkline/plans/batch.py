@@ -149,31 +149,57 @@ def curated_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 # ------------------------------------------------------------ report suite
 
-def one_row_per_key(tables) -> dict[str, DataFrame]:
+class one_row_per_key:
     """The tables with the order feed reduced to current orders and the
     deliveries to distinct rows, each computed once and kept (memory, then
-    local disk) for the reports that follow, which then skip their own
-    de-duplication: one shuffle of each fact table instead of one per report.
-    A lost executor's share is recomputed from the lineage."""
-    out = {name: tables[name] for name in RAW_SCHEMAS}
-    level = StorageLevel.MEMORY_AND_DISK
-    out["food_orders"] = mark_unique(latest_versions(out["food_orders"]).persist(level))
-    out["deliveries"] = mark_unique(out["deliveries"].distinct().persist(level))
-    return out
+    local disk) while a job runs several reports over them; the reports then
+    skip their own de-duplication: one shuffle of each fact table instead of
+    one per report.  A lost executor's share is recomputed from the lineage.
+
+    Use as a context manager: the kept data is released on exit, so a later
+    job never reads a stale copy.
+    """
+
+    def __init__(self, tables):
+        self.tables = {name: tables[name] for name in RAW_SCHEMAS}
+        self._kept: list[DataFrame] = []
+
+    def __enter__(self) -> dict[str, DataFrame]:
+        level = StorageLevel.MEMORY_AND_DISK
+        orders = latest_versions(self.tables["food_orders"]).persist(level)
+        deliveries = self.tables["deliveries"].distinct().persist(level)
+        self._kept = [orders, deliveries]
+        out = dict(self.tables)
+        out["food_orders"] = mark_unique(orders)
+        out["deliveries"] = mark_unique(deliveries)
+        return out
+
+    def __exit__(self, *exc) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept = []
+
+
+def _counts(parts: dict[str, DataFrame], label: str) -> list[tuple[str, int]]:
+    """Row counts of several results, computed in one Spark job."""
+    frames = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
+        for name, df in parts.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    found = {r[label]: r.row_count for r in out.collect()}
+    return [(name, found[name]) for name in parts]
 
 
 def report_suite_counts(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Run the ten reports over one set of table frames as a single job and
     return (report, row_count) per report."""
-    suite = R.report_suite(one_row_per_key(tables), as_of)
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
-        for name, df in suite.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    spark = tables["food_orders"].sparkSession
+    with one_row_per_key(tables) as once:
+        rows = _counts(R.report_suite(once, as_of), "report")
+    return spark.createDataFrame(rows, "report string, row_count bigint")
 
 
 # -------------------------------------------------------- dashboard refresh
@@ -214,15 +240,10 @@ def dashboard_refresh(tables, sl: Slice = D.DEFAULT_SLICE, tab: str = "trends")
 
 def dashboard_refresh_summary(tables, sl: Slice = D.DEFAULT_SLICE, tab: str = "trends") -> DataFrame:
     """(part, row_count) of one refresh, computed in one job."""
-    parts = dashboard_refresh(one_row_per_key(tables), sl, tab)
-    frames = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("part"), "row_count")
-        for name, df in parts.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    spark = tables["food_orders"].sparkSession
+    with one_row_per_key(tables) as once:
+        rows = _counts(dashboard_refresh(once, sl, tab), "part")
+    return spark.createDataFrame(rows, "part string, row_count bigint")
 
 
 # ------------------------------------------------------------- ad-hoc SQL

@@ -335,10 +335,11 @@ def findings_report(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     from forkline.plans.batch import one_row_per_key
     from forkline.session import shared_dir
 
-    suite = R.report_suite(one_row_per_key(tables), as_of)
-    shared_dir(next(iter(suite.values())).sparkSession)
-    with ThreadPoolExecutor(max_workers=len(suite)) as pool:
-        rep = dict(zip(suite, pool.map(lambda df: df.checkpoint(), suite.values())))
+    shared_dir(tables["food_orders"].sparkSession)
+    with one_row_per_key(tables) as once:
+        suite = R.report_suite(once, as_of)
+        with ThreadPoolExecutor(max_workers=len(suite)) as pool:
+            rep = dict(zip(suite, pool.map(lambda df: df.checkpoint(), suite.values())))
     fo = rs = cu = dv = dr = None
     sentences: list[tuple[str, DataFrame, Column]] = []
 

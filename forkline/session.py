@@ -23,6 +23,10 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of a shuffle partition after AQE coalescing; with
+    # spark.sql.shuffle.partitions set high on a cluster (tens of thousands
+    # for 100 TB), AQE merges small partitions up to this size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     # Broadcast only sides measured under 32 MB; beyond that a sort-merge
     # join with AQE skew splitting takes over.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
