@@ -90,8 +90,10 @@ class CurrentOrders:
         # it is safe; the join prunes the files of every other version.
         return data.join(F.broadcast(versions), _same_partition(data, versions, ("version",)), "left_semi")
 
-    def read(self) -> DataFrame | None:
-        data = self._read_partitions()
+    def read(self, partitions: DataFrame | None = None) -> DataFrame | None:
+        """The current orders; with ``partitions`` (order_year, order_month
+        rows) only those months are read."""
+        data = self._read_partitions(partitions)
         if data is None:
             return None
         return data.drop(*ORDER_PARTITIONS, "version")

@@ -393,7 +393,8 @@ def findings_report(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
         "mean_active_pct", fallback="There are no customers to measure activity.")))
     lift = finding_subscription_lift(fo, cu, rows=rep["subscription_impact"])
     sentences.append(("subscription_lift", lift, _or_none(
-        _fmt("Subscribers order %.1f%% more often per customer and spend $%.2f more per order.",
+        _fmt("Against non-subscribers, subscribers place %+.1f%% orders per customer and their mean order "
+             "value differs by $%+.2f.",
              _pct("orders_per_customer_lift"), _money("aov_difference")),
         "orders_per_customer_lift", "aov_difference",
         fallback="Subscribers and non-subscribers cannot both be compared.")))

@@ -166,7 +166,8 @@ def live_kpis_stream(
         if kpis.has_tag(tag):
             return
         days = batch.select(F.to_date("order_date").alias("order_day")).distinct()
-        current = orders.read()
+        months = batch.select(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
+        current = orders.read(months.distinct())
         fresh = daily_kpis(current.join(days, F.to_date(current.order_date) == days.order_day, "left_semi"))
         if kpis.exists():
             kept = kpis.read().join(days, "order_day", "left_anti")
