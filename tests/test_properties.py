@@ -150,3 +150,47 @@ def test_reports_on_curated_tables_match_raw(spark, t):
         assert curated.collect() == raw.collect()
     plan = dashboard.sliced_peak_hours(cur["food_orders"], cur["restaurants"], sl)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "order_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_dashboard_refresh_parts_match_their_queries(spark, t):
+    from forkline.plans import batch
+
+    summary = {r.part: r.row_count for r in batch.dashboard_refresh_summary(t, tab="delivery").collect()}
+    parts = batch.dashboard_refresh(t, tab="delivery")
+    assert set(summary) == set(parts) == {
+        "distinct_cuisines", "order_date_range", "sliced_kpis",
+        "sliced_area_delivery", "sliced_driver_performance", "sliced_delivery_issues",
+    }
+    for name, df in parts.items():
+        assert summary[name] == df.count()
+
+
+def test_adhoc_sql_binds_values_and_sees_all_tables(spark, t):
+    from forkline.plans import batch
+
+    got = batch.run_sql(spark, t, "SELECT COUNT(*) AS n FROM order_items").first().n
+    assert got == t.order_items.count()
+    # a value with a quote is bound as data, never spliced into the text
+    tricky = batch.run_sql(spark, t, "SELECT COUNT(*) AS n FROM restaurants WHERE cuisine = :c", {"c": "Po' Boys"})
+    assert tricky.first().n == t.restaurants.where(F.col("cuisine") == "Po' Boys").count()
+    mix = batch.run_sql(spark, t, batch.PAYMENT_MIX_SQL, {"start": "2023-01-01"})
+    assert mix.agg(F.sum("orders")).first()[0] == t.food_orders.select("order_id").distinct().count()
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0.001"])
+def test_sketches_on_other_data(spark, data):
+    tt = Tables(spark, data_dir(data))
+    est = {r.month: r.active_customers for r in analytics.approx_monthly_active_customers(tt.food_orders).collect()}
+    cur = tt.food_orders.withColumn(
+        "rn", F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("updated_at")))
+    ).where("rn = 1 AND status = 'Completed' AND customer_id IS NOT NULL")
+    exact = {r.month: r.n for r in cur.groupBy(F.date_format("order_date", "yyyy-MM").alias("month")).agg(
+        F.count_distinct("customer_id").alias("n")).collect()}
+    assert est.keys() == exact.keys()
+    for m, n in exact.items():
+        assert abs(est[m] - n) <= 0.05 * n
+    completed = tt.food_orders.withColumn(
+        "rn", F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("updated_at")))
+    ).where("rn = 1 AND status = 'Completed'")
+    assignment = analytics.weighted_driver_assignment(tt.food_orders, tt.drivers, seed=3)
+    assert assignment.count() == completed.count() == assignment.select("order_id").distinct().count()
