@@ -149,6 +149,13 @@ def curated_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 # ------------------------------------------------------------ report suite
 
+#: Order columns the reports and dashboard read; only these are kept.
+REPORTED_ORDER_COLUMNS = (
+    "order_id", "customer_id", "restaurant_id", "order_date", "day_of_week", "status",
+    "total", "tip", "delivery_fee", "updated_at",
+)
+
+
 class one_row_per_key:
     """The tables with the order feed reduced to current orders and the
     deliveries to distinct rows, each computed once and kept (memory, then
@@ -166,8 +173,10 @@ class one_row_per_key:
 
     def __enter__(self) -> dict[str, DataFrame]:
         level = StorageLevel.MEMORY_AND_DISK
-        orders = latest_versions(self.tables["food_orders"]).persist(level)
-        deliveries = self.tables["deliveries"].distinct().persist(level)
+        feed = self.tables["food_orders"]
+        columns = [c for c in REPORTED_ORDER_COLUMNS if c in feed.columns]
+        orders = latest_versions(feed).select(*columns).persist(level)
+        deliveries = self.tables["deliveries"].repartition("order_id").distinct().persist(level)
         self._kept = [orders, deliveries]
         out = dict(self.tables)
         out["food_orders"] = mark_unique(orders)

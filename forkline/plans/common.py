@@ -41,6 +41,13 @@ def deliveries_once(deliveries: DataFrame, columns: list[str] | None = None) ->
     return d
 
 
+def customers_once(customers: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct customers projected to ``columns``, hash-partitioned by
+    customer_id so that the join with per-customer order figures that
+    follows reuses that partitioning."""
+    return distinct_on_key(customers, "customer_id", columns, cluster_by="customer_id")
+
+
 def mean_tip(orders: DataFrame) -> Column:
     """Mean non-null tip over current orders of every status (scalar)."""
     return orders.select(exact_avg("tip")).scalar()

@@ -24,6 +24,7 @@ from forkline.operators.enrichment import (
 )
 from forkline.operators.versions import distinct_on_key
 from forkline.plans.common import (
+    customers_once,
     SQL_CURRENT_ORDERS,
     SQL_DISTINCT_DELIVERIES,
     SQL_MEAN_TIP,
@@ -133,7 +134,7 @@ FROM restaurants r LEFT JOIN s ON r.restaurant_id = s.restaurant_id
 
 
 def _customer_rollup(customers: DataFrame, food_orders: DataFrame) -> DataFrame:
-    cust = customers.select("customer_id").distinct()
+    cust = customers_once(customers, ["customer_id"])
     cur = orders_now(food_orders, ["customer_id", "order_date", "total"])
     return customer_rollup_columns(cust, cur)
 

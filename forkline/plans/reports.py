@@ -37,6 +37,7 @@ from forkline.operators.enrichment import (
 )
 from forkline.operators.versions import completed
 from forkline.plans.common import (
+    customers_once,
     present,
     SQL_CURRENT_ORDERS,
     SQL_DISTINCT_DELIVERIES,
@@ -235,7 +236,7 @@ POPULAR_RESTAURANTS_SQL = _popular_restaurants_sql("", 20)
 def customer_profiles(customers: DataFrame, food_orders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One row per distinct customer: segment, has_dashpass, rollup and
     recency columns over current orders of every status."""
-    cust = customers.select("customer_id", "segment", "has_dashpass").distinct()
+    cust = customers_once(customers, ["customer_id", "segment", "has_dashpass"])
     cur = orders_now(food_orders, ["customer_id", "order_date", "total"])
     return customer_recency(customer_rollup_columns(cust, cur), as_of)
 
@@ -306,7 +307,7 @@ def subscription_impact(food_orders: DataFrame, customers: DataFrame) -> DataFra
             dec_sum(F.coalesce(F.col("delivery_fee"), _zero())).alias("fee_dec"),
         )
     )
-    cust = customers.select("customer_id", "has_dashpass").distinct()
+    cust = customers_once(customers, ["customer_id", "has_dashpass"])
     agg = per_customer.join(cust, "customer_id").groupBy("has_dashpass").agg(
         F.count(F.lit(1)).alias("customer_count"),
         F.sum("n").alias("order_count"),
@@ -523,7 +524,7 @@ GROUP BY 1 ORDER BY issue_count DESC, issue_reported
 def customer_frequency(customers: DataFrame, food_orders: DataFrame) -> DataFrame:
     """Customers grouped by order-count bucket with mean order value and
     mean spend; customers without orders fall in ``20+ orders``."""
-    cust = customers.select("customer_id").distinct()
+    cust = customers_once(customers, ["customer_id"])
     cur = orders_now(food_orders, ["customer_id", "order_date", "total"])
     prof = customer_rollup_columns(cust, cur)
     agg = prof.groupBy(frequency_bucket("order_count").alias("order_count_bucket")).agg(
