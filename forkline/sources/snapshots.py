@@ -62,6 +62,11 @@ class SnapshotTable:
         log = self._log()
         return log is not None and log.where(F.col("tag") == tag).limit(1).count() > 0
 
+    def logged_rows(self, snapshot_id: str) -> int:
+        """Rows of a published snapshot, as recorded in the log."""
+        log = self._log()
+        return log.where(F.col("snapshot_id") == snapshot_id).select("row_count").first()[0]
+
     def exists(self) -> bool:
         return self.current_id() is not None
 
@@ -73,7 +78,8 @@ class SnapshotTable:
         return self.spark.read.parquet(self.snapshot_path(sid))
 
     def publish(self, df: DataFrame, partition_by: tuple[str, ...] = (), tag: str | None = None) -> str:
-        """Write ``df`` as a new snapshot and make it the current one."""
+        """Write ``df`` as a new snapshot and make it the current one; the
+        log line records the rows read back from the written files."""
         sid = new_snapshot_id()
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -100,7 +106,7 @@ def publish_tables(
     def one(name: str) -> tuple[str, int]:
         store = SnapshotTable(spark, f"{root.rstrip('/')}/{name}")
         sid = store.publish(tables[name], partitions.get(name, ()))
-        return name, spark.read.parquet(store.snapshot_path(sid)).count()
+        return name, store.logged_rows(sid)
 
     # Tables are independent: publish them as concurrent Spark jobs so that
     # small tables do not wait behind the large ones.
