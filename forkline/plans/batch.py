@@ -75,51 +75,67 @@ def _clean(df: DataFrame, key: str) -> DataFrame:
     return cleaning.impute_unknown(df)
 
 
-def curate(frames: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The curated tables (by curated name) from the raw frames available."""
-    out: dict[str, DataFrame] = {}
-    deduped = {}
+def curate_base(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Curated tables (by curated name) without the entity rollups: repeats
+    and superseded order versions removed, values imputed, orders with
+    calendar columns and deliveries with lateness columns."""
+    cleaned = {}
     for name, df in frames.items():
-        key = PRIMARY_KEYS[name]
-        deduped[name] = latest_versions(df) if name == "food_orders" else df.distinct()
-    cleaned = {name: _clean(df, PRIMARY_KEYS[name]) for name, df in deduped.items()}
-
-    orders = cleaned.get("food_orders")
-    if orders is not None:
-        out["orders"] = order_calendar_parts(orders)
+        deduped = latest_versions(df) if name == "food_orders" else df.distinct()
+        cleaned[CURATED_NAMES[name]] = _clean(deduped, PRIMARY_KEYS[name])
+    if "orders" in cleaned:
+        cleaned["orders"] = order_calendar_parts(cleaned["orders"])
     if "deliveries" in cleaned:
-        out["deliveries"] = delivery_lateness(cleaned["deliveries"])
-    if "restaurants" in cleaned:
-        rest = cleaned["restaurants"]
-        if orders is not None:
-            tip_mean = deduped["food_orders"].select(exact_avg("tip")).scalar()
-            rest = restaurant_rollup(rest, orders.select("restaurant_id", "total", "tip"), tip_mean)
-        out["restaurants"] = rest
-    if "customers" in cleaned:
-        cust = cleaned["customers"]
-        if orders is not None:
-            cust = customer_recency(
-                customer_rollup_columns(cust, orders.select("customer_id", "order_date", "total")), as_of
-            ).drop("spent_dec")
-        out["customers"] = cust
-    for name in ("menu_items", "drivers", "order_items"):
-        if name in cleaned:
-            out[name] = cleaned[name]
+        cleaned["deliveries"] = delivery_lateness(cleaned["deliveries"])
+    return cleaned
+
+
+def attach_rollups(
+    base: dict[str, DataFrame], orders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
+) -> dict[str, DataFrame]:
+    """Restaurants and customers with their order rollups, from curated
+    (current, imputed) ``orders``."""
+    out = {}
+    if "restaurants" in base:
+        tip_mean = orders.select(exact_avg("tip")).scalar()
+        out["restaurants"] = restaurant_rollup(
+            base["restaurants"], orders.select("restaurant_id", "total", "tip"), tip_mean
+        )
+    if "customers" in base:
+        out["customers"] = customer_recency(
+            customer_rollup_columns(base["customers"], orders.select("customer_id", "order_date", "total")), as_of
+        ).drop("spent_dec")
     return out
 
 
-def curate_delivery_tables(spark: SparkSession, raw_root: str, curated_root: str) -> DataFrame:
+def curate_delivery_tables(
+    spark: SparkSession, raw_root: str, curated_root: str, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Run the whole curation job and publish the curated tables under
     ``curated_root``.  Returns (table_name, row_count) per curated table;
-    a table whose input could not be read has a null row_count."""
+    a table whose input could not be read has a null row_count.
+
+    Two phases: the fact and catalogue tables are published first (in
+    parallel); the restaurant and customer rollups are then computed from
+    the published orders, so the order feed is de-duplicated once and the
+    rollups read a stored table instead of re-running its lineage.
+    """
     frames, failed = read_declared(spark, raw_root)
-    curated = curate(frames)
-    report = publish_tables(spark, curated_root, curated, CURATED_PARTITIONS)
+    base = curate_base(frames)
+    first = {name: df for name, df in base.items() if name not in ("restaurants", "customers") or "orders" not in base}
+    reports = [publish_tables(spark, curated_root, first, CURATED_PARTITIONS)]
+    if "orders" in base:
+        orders = read_published(spark, curated_root, "orders")
+        rolled = attach_rollups(base, orders, as_of)
+        if rolled:
+            reports.append(publish_tables(spark, curated_root, rolled, CURATED_PARTITIONS))
     if failed:
-        missing = spark.createDataFrame(
-            [(CURATED_NAMES[n], None) for n in failed], "table_name string, row_count bigint"
+        reports.append(
+            spark.createDataFrame([(CURATED_NAMES[n], None) for n in failed], "table_name string, row_count bigint")
         )
-        report = report.unionByName(missing)
+    report = reports[0]
+    for r in reports[1:]:
+        report = report.unionByName(r)
     return report
 
 
