@@ -573,18 +573,25 @@ def report_suite(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFr
 
     ``tables`` maps raw table names to DataFrames (for instance
     :class:`forkline.sources.tables.Tables`); every report reads the same
-    frames, so they all see one snapshot.
+    frames, so they all see one snapshot.  The ten plans are built in
+    parallel threads: building a plan is mostly analysis on the JVM side,
+    which the session serves concurrently.
     """
-    t = tables
-    return {
-        "peak_hours": peak_hours(t["food_orders"]),
-        "delivery_time_by_area": delivery_time_by_area(t["deliveries"], t["food_orders"], t["restaurants"]),
-        "popular_restaurants": popular_restaurants(t["food_orders"], t["restaurants"]),
-        "customer_retention": customer_retention(t["customers"], t["food_orders"], as_of),
-        "subscription_impact": subscription_impact(t["food_orders"], t["customers"]),
-        "driver_performance": driver_performance(t["deliveries"], t["drivers"]),
-        "popular_cuisines": popular_cuisines(t["food_orders"], t["restaurants"]),
-        "weekly_trends": weekly_trends(t["food_orders"]),
-        "delivery_issues": delivery_issues(t["deliveries"]),
-        "customer_frequency": customer_frequency(t["customers"], t["food_orders"]),
+    from concurrent.futures import ThreadPoolExecutor
+
+    t = {name: tables[name] for name in ("food_orders", "deliveries", "restaurants", "customers", "drivers")}
+    builders = {
+        "peak_hours": lambda: peak_hours(t["food_orders"]),
+        "delivery_time_by_area": lambda: delivery_time_by_area(t["deliveries"], t["food_orders"], t["restaurants"]),
+        "popular_restaurants": lambda: popular_restaurants(t["food_orders"], t["restaurants"]),
+        "customer_retention": lambda: customer_retention(t["customers"], t["food_orders"], as_of),
+        "subscription_impact": lambda: subscription_impact(t["food_orders"], t["customers"]),
+        "driver_performance": lambda: driver_performance(t["deliveries"], t["drivers"]),
+        "popular_cuisines": lambda: popular_cuisines(t["food_orders"], t["restaurants"]),
+        "weekly_trends": lambda: weekly_trends(t["food_orders"]),
+        "delivery_issues": lambda: delivery_issues(t["deliveries"]),
+        "customer_frequency": lambda: customer_frequency(t["customers"], t["food_orders"]),
     }
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(build) for name, build in builders.items()}
+        return {name: futures[name].result() for name in REPORT_NAMES}
