@@ -17,7 +17,7 @@ from forkline.plans import batch
 from forkline.schemas import RAW_TABLES
 from forkline.sources import csv as csv_io
 from forkline.sources import jdbc
-from forkline.sources.snapshots import SnapshotTable, read_published
+from forkline.sources.snapshots import read_published
 from forkline.sources.tables import Tables
 from forkline.streaming import feeds
 
