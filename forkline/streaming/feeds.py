@@ -27,8 +27,10 @@ from forkline.operators.versions import completed, latest_versions
 from forkline.schemas import DELIVERIES, FOOD_ORDERS
 from forkline.sources.snapshots import SnapshotTable
 
-#: How late a row may arrive, after its event time, and still count.
-DEFAULT_LATENESS = "30 days"
+#: How late a row may arrive, after its event time, and still count: the
+#: feed delivers rows at most 30 days late; a day of margin keeps a row that
+#: arrives exactly 30 days late from meeting the watermark.
+DEFAULT_LATENESS = "31 days"
 
 
 @dataclass(frozen=True)
