@@ -65,3 +65,33 @@ def test_hot_keys_give_the_same_answer(spark, skewed_root, name):
     got = spark_rows(getattr(jobs, name)(spark, skewed_root))
     want = rows_of(duckdb_result(skewed_root, CASES[name]))
     assert_same_rows(got, want)
+
+
+SMALL_CLUSTER_SETTINGS = {
+    # No broadcast, and skew thresholds scaled down to these small tables,
+    # so that the plan takes the path it takes on large data.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.mark.parametrize("name", ["order_lines_enriched", "order_delivery_facts"])
+def test_hot_join_keys_are_split(spark, skewed_root, name):
+    saved = {k: spark.conf.get(k, None) for k in SMALL_CLUSTER_SETTINGS}
+    try:
+        for k, v in SMALL_CLUSTER_SETTINGS.items():
+            spark.conf.set(k, v)
+        df = getattr(jobs, name)(spark, skewed_root)
+        rows = spark_rows(df)
+        assert "SortMergeJoin(skew=true)" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert_same_rows(rows, rows_of(duckdb_result(skewed_root, CASES[name])))
