@@ -198,3 +198,35 @@ def test_late_alerts_restart(spark, odd):
         ),
     )
     check_against_sql(out, feeds.LATE_DELIVERY_ALERTS_STREAM_SQL)
+
+
+def test_order_feed_survives_a_crash_after_writing(spark, monkeypatch):
+    """A batch whose output was written but whose progress was not yet
+    committed is replayed on restart and recognised, not applied twice."""
+    from forkline.operators import upsert as upsert_module
+
+    files = landing_files("food_orders", 4)
+    landing, state = fresh_dir(), fresh_dir()
+    for i, f in enumerate(files):
+        target = shutil.copy(f, landing)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    feed = feeds.Feed(landing, "*.parquet", max_files_per_trigger=1)
+    real = upsert_module.CurrentOrders.upsert
+    calls = {"n": 0}
+
+    def crash_after_second_write(self, changes, tag=None):
+        wrote = real(self, changes, tag)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated crash after the write")  # made up for the test
+        return wrote
+
+    monkeypatch.setattr(upsert_module.CurrentOrders, "upsert", crash_after_second_write)
+    with pytest.raises(Exception):
+        feeds.order_feed_ingest(spark, feed, f"{state}/table", f"{state}/ckpt")
+    monkeypatch.setattr(upsert_module.CurrentOrders, "upsert", real)
+    out = feeds.order_feed_ingest(spark, feed, f"{state}/table", f"{state}/ckpt")
+    check_against_sql(out.select(*[f.name for f in feeds.FOOD_ORDERS.fields]), feeds.ORDER_FEED_INGEST_SQL)
+    log = spark.read.json(f"{state}/table/_log")
+    versions_per_batch = log.groupBy("tag").agg(F.count_distinct("version").alias("n")).collect()
+    assert len(versions_per_batch) == 4 and all(r.n == 1 for r in versions_per_batch)
