@@ -103,6 +103,12 @@ def customer_frequency(spark: SparkSession, root: str) -> DataFrame:
     return R.customer_frequency(t.customers, t.food_orders)
 
 
+def area_hour_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders and revenue per restaurant area and hour of day."""
+    t = _t(spark, root)
+    return R.area_hour_heatmap(t.food_orders, t.restaurants)
+
+
 # ----------------------------------------------------------- dashboard
 
 def distinct_cuisines(spark: SparkSession, root: str) -> DataFrame:

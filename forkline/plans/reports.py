@@ -595,3 +595,41 @@ def report_suite(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFr
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
         futures = {name: pool.submit(build) for name, build in builders.items()}
         return {name: futures[name].result() for name in REPORT_NAMES}
+
+
+# ------------------------------------------------------- area-hour heatmap
+
+def area_hour_heatmap(food_orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Completed orders and revenue per restaurant area and hour of day: the
+    peak-hours picture split by area, to staff drivers where and when demand
+    peaks.  Orders are counted per restaurant and hour first, so the busiest
+    restaurant adds one row per hour to the join, not its orders."""
+    cur = orders_now(food_orders, ["restaurant_id", "order_date", "status", "total"])
+    per_restaurant = completed(cur).groupBy("restaurant_id", F.hour("order_date").alias("order_hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        dec_sum(_total0()).alias("total_dec"),
+    )
+    joined = per_restaurant.join(restaurants.select("restaurant_id", "area"), "restaurant_id")
+    agg = joined.groupBy(or_unknown("area").alias("area"), "order_hour").agg(
+        F.sum("n").alias("order_count"),
+        F.sum("total_dec").alias("total_dec"),
+    )
+    return present(
+        agg.select(
+            "area",
+            "order_hour",
+            "order_count",
+            F.col("total_dec").cast("double").alias("total_revenue"),
+        ),
+        "area",
+        "order_hour",
+    )
+
+
+AREA_HOUR_HEATMAP_SQL = f"""
+WITH {SQL_CURRENT_ORDERS}
+SELECT COALESCE(r.area, 'Unknown') AS area, CAST(hour(o.order_date) AS INTEGER) AS order_hour, COUNT(*) AS order_count,
+  {sql_sum('COALESCE(o.total, 0.0)')} AS total_revenue
+FROM cur o JOIN restaurants r ON o.restaurant_id = r.restaurant_id
+WHERE o.status = 'Completed' GROUP BY 1, 2 ORDER BY area, order_hour
+"""
