@@ -109,6 +109,12 @@ def area_hour_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return R.area_hour_heatmap(t.food_orders, t.restaurants)
 
 
+def segment_dashpass_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, ordering customers, completed orders and revenue per segment and subscription flag."""
+    t = _t(spark, root)
+    return R.segment_dashpass_mix(t.customers, t.food_orders)
+
+
 # ----------------------------------------------------------- dashboard
 
 def distinct_cuisines(spark: SparkSession, root: str) -> DataFrame:

@@ -633,3 +633,41 @@ SELECT COALESCE(r.area, 'Unknown') AS area, CAST(hour(o.order_date) AS INTEGER)
 FROM cur o JOIN restaurants r ON o.restaurant_id = r.restaurant_id
 WHERE o.status = 'Completed' GROUP BY 1, 2 ORDER BY area, order_hour
 """
+
+
+# ------------------------------------------------------ segment membership mix
+
+def segment_dashpass_mix(customers: DataFrame, food_orders: DataFrame) -> DataFrame:
+    """Per customer segment and subscription flag: customers, customers with
+    completed orders, completed orders and revenue; the retention and
+    subscription views in one table, to see which segments the programme
+    reaches.  Orders are reduced to one row per customer before the join."""
+    cur = orders_now(food_orders, ["customer_id", "status", "total"])
+    per_customer = (
+        completed(cur)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("n"), dec_sum(_total0()).alias("total_dec"))
+    )
+    cust = customers_once(customers, ["customer_id", "segment", "has_dashpass"])
+    joined = cust.join(per_customer, "customer_id", "left")
+    agg = joined.groupBy(or_unknown("segment").alias("segment"), "has_dashpass").agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        F.count("n").alias("ordering_customers"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("completed_orders"),
+        F.coalesce(F.sum("total_dec"), F.lit(0).cast("decimal(38,6)")).cast("double").alias("revenue"),
+    )
+    return present(agg, "segment", F.desc_nulls_last("has_dashpass"))
+
+
+SEGMENT_DASHPASS_MIX_SQL = f"""
+WITH {SQL_CURRENT_ORDERS},
+cust AS (SELECT DISTINCT customer_id, segment, has_dashpass FROM customers),
+pc AS (SELECT customer_id, COUNT(*) AS n, SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,6))) AS t
+  FROM cur WHERE status = 'Completed' AND customer_id IS NOT NULL GROUP BY customer_id)
+SELECT COALESCE(c.segment, 'Unknown') AS segment, c.has_dashpass, COUNT(*) AS customer_count,
+  COUNT(pc.n) AS ordering_customers, CAST(COALESCE(SUM(pc.n), 0) AS BIGINT) AS completed_orders,
+  CAST(COALESCE(SUM(pc.t), 0) AS DOUBLE) AS revenue
+FROM cust c LEFT JOIN pc ON c.customer_id = pc.customer_id
+GROUP BY 1, 2 ORDER BY segment, has_dashpass DESC NULLS LAST
+"""

@@ -21,6 +21,7 @@ CASES = {
     "delivery_issues": reports.DELIVERY_ISSUES_SQL,
     "customer_frequency": reports.CUSTOMER_FREQUENCY_SQL,
     "area_hour_heatmap": reports.AREA_HOUR_HEATMAP_SQL,
+    "segment_dashpass_mix": reports.SEGMENT_DASHPASS_MIX_SQL,
     "distinct_cuisines": dashboard.DISTINCT_CUISINES_SQL,
     "order_date_range": dashboard.ORDER_DATE_RANGE_SQL,
     "slice_orders": dashboard.SLICE_ORDERS_SQL,
@@ -96,7 +97,7 @@ ORDERED = {
     "popular_cuisines", "weekly_trends", "delivery_issues", "distinct_cuisines", "sliced_monthly_trends",
     "sliced_peak_hours", "sliced_weekly_patterns", "sliced_price_ranges", "sliced_popular_restaurants",
     "sliced_popular_cuisines", "sliced_area_delivery", "sliced_driver_performance", "sliced_delivery_issues",
-    "top_three_hours", "area_hour_heatmap",
+    "top_three_hours", "area_hour_heatmap", "segment_dashpass_mix",
 }
 
 
