@@ -535,7 +535,12 @@ def database_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ten whole-history reports as one job and report the rows of each."""
+    """Run the ten whole-history reports as one job and report the rows of each.
+
+    The reports apply the curation rules themselves (latest versions,
+    imputation), so raw and curated tables give the same results; pass
+    ``batch.curated_tables(...)`` to ``batch.report_suite_counts`` to run
+    them over published curated tables instead."""
     return L.report_suite_counts(_t(spark, root))
 
 

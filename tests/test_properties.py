@@ -148,6 +148,7 @@ def test_reports_on_curated_tables_match_raw(spark, t):
     ]
     for curated, raw in pairs:
         assert curated.collect() == raw.collect()
+    assert batch.report_suite_counts(cur).collect() == batch.report_suite_counts(t).collect()
     plan = dashboard.sliced_peak_hours(cur["food_orders"], cur["restaurants"], sl)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "order_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
