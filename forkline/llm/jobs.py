@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm import license_scan, nearest, packing, simhash, toxicity, url_filter
+from forkline.llm import license_scan, nearest, packing, repeats, simhash, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest.nearest_neighbours(_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once repeated 100-byte strings are removed."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
