@@ -14,8 +14,8 @@ only what is not yet unique:
 2. whole blocks: an equal block earlier settles all its windows at once;
 3. single windows, only of blocks that share an anchor with a different block.
 
-What a task finds repeated in its own rows is settled there.  So each task sends
-a string at most once per batch, however many documents hold it.
+What a task finds repeated in its own rows is settled there, so it sends a string
+to the others at most once per batch, however many documents hold it.
 """
 
 from __future__ import annotations
@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forkline.session import shared_dir
-
 MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 BYTE_RANKS = np.random.default_rng(3).integers(0, 2**64, 256, dtype=np.uint64)
 #: Bytes ranked at once: bounds memory and leaves 24 bits for a position.
 BUFFER, LONGEST = 1 << 18, 1 << 22
 PLACE = np.uint64((1 << 24) - 1)
+#: Blocks that may share an anchor before they are compared window by window.
+CROWD = 1000
 
 
 def pair_rank(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -133,88 +133,157 @@ def blocks_of(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
             for i, (n, k) in enumerate(zip(names, kinds))}
 
 
-def _split_repeats(frame: pd.DataFrame) -> pd.DataFrame:
-    """Mark rows whose (anchor, block) has an earlier row in this frame."""
-    key = pair_rank(frame["anchor"].to_numpy(), frame["block"].to_numpy())
-    order = np.lexsort((frame["start"].to_numpy(), frame["doc_id"].to_numpy(), key))
-    again = np.zeros(len(frame), dtype=bool)
-    again[order[1:]] = key[order[1:]] == key[order[:-1]]
-    # A settled row needs no comparison: a key of its own deals it anywhere.
-    anchor = np.where(again, key ^ (frame["start"].to_numpy().astype(np.uint64) * MIX[0]), frame["anchor"])
-    return frame.assign(anchor=anchor.view(np.int64), block=frame["block"].to_numpy().view(np.int64), repeated=again)
+def window_ranks(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, start, rank) of every window of the texts, in order."""
+    found = [(np.array([], np.int64), np.array([], np.int64), np.array([], np.uint64))]
+    for parts in _buffers(texts, length):
+        data, numbers, places, starts, _ = parts
+        at, part = _windows(parts, length)
+        found.append((numbers[part], at - places[part] + starts[part], Ranks(data, length).windows[at]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-COLUMNS = ["doc_id", "start", "more", "anchor", "block", "repeated"]
-SCHEMA = "doc_id long, start long, more long, anchor long, block long, repeated boolean"
+def _seen_before(ranks: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which strings have an equal one earlier in these arrays."""
+    order = np.lexsort((starts, doc_ids, ranks))
+    again = np.zeros(len(ranks), dtype=bool)
+    again[order[1:]] = ranks[order[1:]] == ranks[order[:-1]]
+    return again
 
 
-def _encoded(texts: pd.Series) -> list[bytes]:
-    return [(text or "").encode() for text in texts]
+def _anywhere(ranks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Keys that deal settled rows evenly: they need no more comparison."""
+    return pair_rank(ranks, starts.astype(np.uint64))
 
 
-def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, stop) of all repeated windows, joined where a block is."""
+def _rank_blocks(length: int):
+    """Blocks of all texts, those that repeat within the batch already marked."""
 
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = blocks_of(_encoded(batch["text"]), length)
-            ids = batch["doc_id"].to_numpy()[found.pop("text")].astype(np.int64)
-            yield _split_repeats(pd.DataFrame({"doc_id": ids} | found))[COLUMNS]
+            found = blocks_of([(text or "").encode() for text in batch["text"]], length)
+            ids = batch["doc_id"].to_numpy()[found["text"]].astype(np.int64)
+            both = pair_rank(found["anchor"], found["block"])
+            again = _seen_before(both, ids, found["start"])
+            anchor = np.where(again, _anywhere(both, found["start"]), found["anchor"])
+            yield pd.DataFrame({
+                "doc_id": ids, "start": found["start"], "more": found["more"],
+                "anchor": anchor.view(np.int64), "block": found["block"].view(np.int64), "repeated": again,
+            })
+
+    return rank
+
+
+def _cut_blocks(length: int):
+    """Rows that bring the windows of unclear blocks together.
+
+    A block travels whole, to the others with its anchor.  Blocks of a crowded
+    anchor travel as single windows instead, each to its equals.
+    """
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        size = anchor_size(length)
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, crowd = [], []
+            for doc_id, text, marks in zip(batch["_id"], batch["_unclear_text"], batch["_marks"]):
+                if text is not None:
+                    data = text.encode()
+                    for mark in marks:
+                        if not mark["repeated"]:
+                            start = mark["start"]
+                            row = (mark["anchor"], doc_id, start, data[start : start + mark["more"] + length], False)
+                            (crowd if mark["crowded"] else rows).append(row)
+            frame = pd.DataFrame(rows, columns=["key", "doc_id", "start", "data", "repeated"])
+            if crowd:
+                _, ids, starts, data, _ = zip(*crowd)
+                block, place, ranks = window_ranks(list(data), length)
+                ids, starts = np.array(ids, dtype=np.int64)[block], np.array(starts)[block] + place
+                again = _seen_before(ranks, ids, starts)
+                keys = np.where(again, _anywhere(ranks, starts), ranks).view(np.int64)
+                single = pd.DataFrame({"key": keys, "doc_id": ids, "start": starts, "data": None, "repeated": again})
+                frame = pd.concat([frame, single]) if rows else single
+            yield frame
+
+    return cut
+
+
+def _compare_windows(length: int):
+    """Spans of repeated windows, from rows in order of key, document and start."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_key, last_seen = None, np.array([], dtype=np.uint64)  # a key may go on in the next batch
         for batch in batches:
-            found = []
-            for doc_id, text, unclear in zip(batch["doc_id"], _encoded(batch["text"]), batch["unclear"]):
-                for block in unclear:
-                    ranks = Ranks(np.frombuffer(text[block["start"] : block["start"] + block["more"] + length], np.uint8), length)
-                    anchor = ranks.levels[size][ranks.anchors(length, size)]
-                    at = np.arange(block["more"] + 1)
-                    found.append((np.full(len(at), doc_id), block["start"] + at, anchor, ranks.windows))
-            if found:
-                columns = dict(zip(("doc_id", "start", "anchor", "block"), map(np.concatenate, zip(*found))))
-                yield _split_repeats(pd.DataFrame(columns | {"more": 0}))[COLUMNS]
-
-    ranked = rows.mapInPandas(blocks, SCHEMA)
+            if not len(batch):
+                continue
+            keys = batch["key"].to_numpy()
+            whole = batch["data"].notna().to_numpy()
+            row, place, ranks = window_ranks([x or b"" for x in batch["data"]], length)
+            alone = np.flatnonzero(~whole)
+            row, place = np.append(row, alone), np.append(place, np.zeros(len(alone), np.int64))
+            ranks = np.append(ranks, np.zeros(len(alone), np.uint64))
+            order = np.lexsort((place, row))
+            row, place = row[order], place[order]
+            ranks = pair_rank(keys[row].view(np.uint64), ranks[order])
+            repeated = np.ones(len(row), dtype=bool)
+            repeated[np.unique(ranks, return_index=True)[1]] = False
+            if last_key is not None:
+                repeated |= (keys[row] == last_key) & np.isin(ranks, last_seen)
+            own = np.unique(ranks[keys[row] == keys[-1]])
+            last_seen = np.union1d(own, last_seen) if keys[-1] == last_key else own
+            last_key = keys[-1]
+            repeated |= batch["repeated"].to_numpy()[row]
+            row, place = row[repeated], place[repeated]
+            first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
+            last = np.append(first[1:], len(row))[: len(first)] - 1
+            begin = batch["start"].to_numpy()[row[first]]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"].to_numpy()[row[first]],
+                "start": begin + place[first], "stop": begin + place[last] + length,
+            })
+
+    return compare
+
+
+def _marked_blocks(rows: DataFrame, length: int) -> DataFrame:
+    """(_id, _marks): by document, its repeated blocks and the unclear ones."""
+    ranked = rows.mapInPandas(
+        _rank_blocks(length), "doc_id long, start long, more long, anchor long, block long, repeated boolean"
+    )
     same_anchor = Window.partitionBy("anchor")
     same_block = Window.partitionBy("anchor", "block").orderBy("doc_id", "start")
     settled = (
-        ranked.withColumn("earlier", F.rank().over(same_block) > 1)
-        .withColumns({"least": F.min("block").over(same_anchor), "most": F.max("block").over(same_anchor)})
-        .withColumn("repeated", F.col("repeated") | F.col("earlier"))
-        .where("repeated or least <> most").select("doc_id", "start", "more", "repeated").checkpoint()
-    )
-    unclear = settled.where("not repeated").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "more")).alias("unclear")
+        ranked.withColumn("place", F.rank().over(same_block))
+        .withColumns({
+            "least": F.min("block").over(same_anchor), "most": F.max("block").over(same_anchor),
+            "crowded": F.count("*").over(same_anchor) > CROWD,
+        })
+        .withColumn("repeated", F.col("repeated") | (F.col("place") > 1))
+        .where("repeated or least <> most")
+        .withColumn("anchor", F.when(~F.col("repeated"), F.col("anchor")).otherwise(0))
     )
-    single = rows.join(unclear, "doc_id").mapInPandas(windows, SCHEMA)
-    single = single.withColumn("earlier", F.rank().over(same_block) > 1).where("repeated or earlier")
-    return settled.where("repeated").select("doc_id", "start", "more").unionByName(
-        single.select("doc_id", "start", "more")
-    ).select("doc_id", "start", (F.col("start") + F.col("more") + length).alias("stop"))
+    mark = F.struct("start", "more", "repeated", "crowded", "anchor")
+    return settled.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(mark).alias("_marks"))
 
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
 
 
 @F.pandas_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("spans", SPANS)]))
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+def _remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     out = []
     for text, found in zip(texts, spans):
         if text is None:
             out.append((None, None))
             continue
-        data, kept, merged = text.encode(), [], []
+        data, kept, merged, at = text.encode(), [], [], 0
         for start, stop in sorted((span["start"], span["stop"]) for span in found):
-            if merged and start <= merged[-1][1]:
-                merged[-1][1] = max(stop, merged[-1][1])
+            if merged and start <= merged[-1]["stop"]:
+                merged[-1]["stop"] = max(stop, merged[-1]["stop"])
             else:
-                merged.append([start, stop])
-        at = 0
-        for start, stop in merged:
-            kept.append(data[at:start])
-            at = stop
-        out.append((b"".join([*kept, data[at:]]), [{"start": a, "stop": b} for a, b in merged]))
+                merged.append({"start": start, "stop": stop})
+        for span in merged:
+            kept.append(data[at : span["start"]])
+            at = span["stop"]
+        out.append((b"".join([*kept, data[at:]]), merged))
     return pd.DataFrame(out, columns=["kept", "spans"])
 
 
@@ -227,14 +296,31 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     whole text and makes no other text repeated.  Rows that repeat an id are taken
     as copies of one document: they are cut alike, not against each other.
     """
-    shared_dir(docs.sparkSession)
-    rows = docs.selectExpr(f"cast(`{id_col}` as long) as doc_id", f"`{text_col}` as text").where("doc_id is not null")
-    spans = repeated_spans(rows, length).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "stop")).alias("_spans")
-    ).withColumnRenamed("doc_id", "_id")
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    joined = docs.join(spans, F.col(f"`{id_col}`") == F.col("_id"), "left")
-    cut = _cut(F.when(F.col("_spans").isNotNull(), text), F.col("_spans"))
-    return joined.withColumn("_cut", cut).withColumns({
-        "kept": F.coalesce("_cut.kept", F.encode(text, "utf-8")), "spans": F.coalesce("_cut.spans", F.array().cast(SPANS)),
-    }).drop("_cut", "_spans", "_id")
+    doc_id, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    rows = docs.select(doc_id.cast("long").alias("doc_id"), text.alias("text")).where("doc_id is not null")
+    marks = _marked_blocks(rows, length)
+    # Both joins read all columns of docs, so Spark shuffles the texts once for both.
+    marked = docs.join(marks, doc_id == F.col("_id"), "left")
+    unclear = F.exists("_marks", lambda mark: ~mark["repeated"])
+    pieces = marked.withColumn("_unclear_text", F.when(unclear, text)).mapInPandas(
+        _cut_blocks(length), "key long, doc_id long, start long, data binary, repeated boolean"
+    )
+    single = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInPandas(
+        _compare_windows(length), "doc_id long, start long, stop long"
+    )
+    single = single.groupBy(F.col("doc_id").alias("_single_id")).agg(
+        F.collect_list(F.struct("start", "stop")).alias("_single")
+    )
+    whole = F.transform(
+        F.filter("_marks", lambda mark: mark["repeated"]),
+        lambda mark: F.struct(mark["start"].alias("start"), (mark["start"] + mark["more"] + length).alias("stop")),
+    )
+    none = F.array().cast(SPANS)
+    spans = F.concat(F.coalesce(whole, none), F.coalesce("_single", none))
+    joined = marked.join(single, doc_id == F.col("_single_id"), "left").withColumn("_spans", spans)
+    removed = _remove(F.when(F.size("_spans") > 0, text), F.col("_spans"))
+    left = joined.withColumn("_left", removed).withColumns({
+        "kept": F.coalesce("_left.kept", F.encode(F.coalesce(text, F.lit("")), "utf-8")),
+        "spans": F.coalesce("_left.spans", none),
+    })
+    return left.drop("_id", "_marks", "_single_id", "_single", "_spans", "_left")
