@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm import license_scan, nearest, packing, repeats, simhash, toxicity, url_filter
+from forkline.llm import imatch, language_model, license_scan, nearest, packing, repeats, sentence_pieces, simhash, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, beside those of an edited text and of the next."""
+    return imatch.edited_fingerprints(_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document, learned from nine tenths of them."""
+    return language_model.score_documents(_table(spark, folder, "documents"), _bucket(10) == 0)
+
+
+def encoded_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every distinct word in the documents, and what they decode to."""
+    return sentence_pieces.encode_corpus(_table(spark, folder, "documents"), vocabulary_file("piece_bpe_32k.model"))
