@@ -35,16 +35,16 @@ def lexicon(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def signatures(terms: Column, text_hash: Column) -> Column:
     """16-bit hash of the sorted terms in every subset; 0 where there are none.
 
-    The last entry tells texts without any lexicon term apart.
+    Subset n takes the terms whose hash ends in n % 16, of a lexicon thinned to a
+    quarter n // 16 times.  The last entry tells texts without any lexicon term apart.
     """
-    found = []
-    for size in range(SIZES):
-        kept = F.filter(terms, lambda t: F.shiftright(t, 8).bitwiseAND(F.lit(4**size - 1)) == 0)
-        for subset in range(SUBSETS):
-            own = F.filter(kept, lambda t: t.bitwiseAND(F.lit(SUBSETS - 1)) == subset)
-            found.append(F.when(F.size(own) > 0, F.pmod(F.xxhash64(own), F.lit(65535)) + 1).otherwise(0))
-    found.append(F.when(F.size(terms) == 0, F.pmod(text_hash, F.lit(65535)) + 1).otherwise(0))
-    return F.array(*[x.cast("int") for x in found])
+    def signature(n: Column) -> Column:
+        own = F.filter(terms, lambda t: t.bitwiseAND(F.element_at(masks, n + 1)) == n % SUBSETS)
+        return F.when(F.size(own) > 0, F.pmod(F.xxhash64(own), F.lit(65535)) + 1).otherwise(0).cast("int")
+
+    masks = F.lit([SUBSETS - 1 + ((4**size - 1) << 8) for size in range(SIZES) for _ in range(SUBSETS)])
+    alone = F.when(F.size(terms) == 0, F.pmod(text_hash, F.lit(65535)) + 1).otherwise(0).cast("int")
+    return F.concat(F.transform(F.sequence(F.lit(0), F.lit(SIZES * SUBSETS - 1)), signature), F.array(alone))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -73,11 +73,11 @@ def fingerprint(rows: DataFrame, terms: DataFrame, keys: list[str], texts: list[
     )
     known = terms.unionByName(terms.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term")))
     found = words.withColumn("term", F.xxhash64("word")).join(F.broadcast(known), "term")
-    own = [F.collect_set(F.when((F.col("part") == n) & (F.col("word") != ""), F.col("term"))).alias(f"_terms_{text}")
+    own = [F.sort_array(F.collect_set(F.when((F.col("part") == n) & (F.col("word") != ""), F.col("term")))).alias(f"_terms_{text}")
            for n, text in enumerate(texts)]
     grouped = found.groupBy(*keys, *[f"_hash_{text}" for text in texts]).agg(*own)
     return grouped.select(*keys, *[
-        signatures(F.sort_array(f"_terms_{text}"), F.col(f"_hash_{text}")).alias(f"{text}_signature") for text in texts
+        signatures(F.col(f"_terms_{text}"), F.col(f"_hash_{text}")).alias(f"{text}_signature") for text in texts
     ])
 
 
@@ -87,7 +87,7 @@ class Ranges:
     def __init__(self, rows: DataFrame, key: str):
         spark = rows.sparkSession
         count = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        shares = F.array(*[F.lit(n / count) for n in range(1, count)])
+        shares = F.lit([n / count for n in range(1, count)])
         found = rows.agg(F.percentile_approx(key, shares, F.lit(10 * count))).first()[0]
         self.key, self.bounds = key, sorted(set(found or []))
         # The first id of every range closes the range before; the first of all, the last.
@@ -97,11 +97,14 @@ class Ranges:
 
     def number(self) -> Column:
         """Range of an id, by binary search in the bounds."""
-        bounds = F.array(*[F.lit(x).cast("long") for x in self.bounds])
-        steps = F.array(*[F.lit(1 << n) for n in reversed(range(len(self.bounds).bit_length()))])
-        inside = lambda at: (at <= len(self.bounds)) & (F.get(bounds, at - 1) <= F.col(self.key))
         if not self.bounds:
             return F.lit(0)
+        bounds = F.lit(self.bounds).cast("array<long>")
+        steps = F.lit([1 << n for n in reversed(range(len(self.bounds).bit_length()))])
+
+        def inside(at: Column) -> Column:
+            return (at <= len(self.bounds)) & (F.get(bounds, at - 1) <= F.col(self.key))
+
         return F.aggregate(steps, F.lit(0), lambda at, step: F.when(inside(at + step), at + step).otherwise(at))
 
     def with_next(self, rows: DataFrame, column: str, tie: Column) -> DataFrame:
