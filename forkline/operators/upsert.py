@@ -24,6 +24,7 @@ one partition.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,8 +65,10 @@ class CurrentOrders:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-        except Exception:  # no log yet: nothing has been merged
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # a log that cannot be read must never pass for an empty table
+            return None  # no log yet: nothing has been merged
 
     def exists(self) -> bool:
         log = self._log()
@@ -85,9 +88,11 @@ class CurrentOrders:
         versions = self._current_versions(log)
         if touched is not None:
             versions = versions.join(touched, _same_partition(versions, touched), "left_semi")
-        data = self.spark.read.option("basePath", self.path).parquet(self.path)
+        # Naming the versions lets Spark skip the files of all others at planning.
+        named = [row.version for row in versions.select("version").distinct().collect()]
+        data = self.spark.read.option("basePath", self.path).parquet(self.path).where(F.col("version").isin(named))
         # One row per order month: a calendar-bounded list, so broadcasting
-        # it is safe; the join prunes the files of every other version.
+        # it is safe; the join keeps each month's own version.
         return data.join(F.broadcast(versions), _same_partition(data, versions, ("version",)), "left_semi")
 
     def read(self, partitions: DataFrame | None = None) -> DataFrame | None:
