@@ -91,7 +91,7 @@ class Ranges:
         found = rows.agg(F.percentile_approx(key, shares, F.lit(10 * count))).first()[0]
         self.key, self.bounds = key, sorted(set(found or []))
         # The first id of every range closes the range before; the first of all, the last.
-        first = sorted(rows.groupBy(self.number()).agg(F.min(key)).collect())
+        first = sorted(rows.select(self.number().alias("range"), key).groupBy("range").agg(F.min(key)).collect())
         closes = [(head, first[n - 1][0]) for n, (_, head) in enumerate(first)]
         self.heads = spark.createDataFrame(closes, "_head long, _closes int")
 
