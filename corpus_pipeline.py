@@ -35,7 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     Characters cut in half at the edge of a passage go as well.
     """
     cut = repeats.remove_repeats(docs)
-    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.translate(F.decode("kept", "utf-8"), "�", ""))
+    text = F.coalesce(repeats.readable(F.when(F.size("spans") > 0, F.col("kept"))), "text")
     changed = cut.withColumns({"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)})
     return changed.where((F.size("spans") == 0) | (F.length(F.trim("text")) > 0)).select(docs.columns)
 

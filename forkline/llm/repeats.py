@@ -287,6 +287,12 @@ def _remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["kept", "spans"])
 
 
+@F.pandas_udf(T.StringType())
+def readable(kept: pd.Series) -> pd.Series:
+    """Kept bytes as text, without characters that a cut left in part."""
+    return kept.map(lambda data: None if data is None else data.decode(errors="ignore"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the bytes left of every text and the spans removed.
 
