@@ -7,8 +7,8 @@ from test_corpus_operators import prose
 
 
 def test_stages_drop_copies_and_toxic_texts_and_pack_the_rest(spark, tmp_path):
-    shared = "ü" * 60 + prose(7, 40)
-    texts = [prose(1, 90), prose(1, 90), "You are an idiot and a moron, you scum.", "é" + shared, prose(4, 70) + " " + shared, None]
+    shared = prose(7, 40)
+    texts = [prose(1, 90), prose(1, 90), "You are an idiot and a moron, you scum.", "é" + shared, prose(4, 70) + " ©" + shared, None]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, 1, 0), (2, 0, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
