@@ -66,10 +66,10 @@ def fingerprint(rows: DataFrame, terms: DataFrame, keys: list[str], texts: list[
     """
     bodies = F.array(*[F.struct(F.lit(n).alias("part"), F.col(text).alias("body")) for n, text in enumerate(texts)])
     hashes = [F.xxhash64(F.col(text)).alias(f"_hash_{text}") for text in texts]
-    words = rows.select(*keys, *hashes, F.explode(bodies).alias("one")).select(
-        *keys, *[f"_hash_{text}" for text in texts], "one.part",
+    words = rows.select(*keys, *hashes, F.inline(bodies)).select(
+        *keys, *[f"_hash_{text}" for text in texts], "part",
         # The empty word keeps documents that have no lexicon term.
-        F.explode(F.concat(F.array(F.lit("")), F.array_remove(distinct_terms(F.col("one.body")), ""))).alias("word"),
+        F.explode(F.concat(F.array(F.lit("")), F.array_remove(distinct_terms(F.col("body")), ""))).alias("word"),
     )
     known = terms.unionByName(terms.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term")))
     found = words.withColumn("term", F.xxhash64("word")).join(F.broadcast(known), "term")
