@@ -32,53 +32,65 @@ def lexicon(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return seen.where(F.col("count").between(max(2, LEAST_SHARE * total), max(2, MOST_SHARE * total))).select("term")
 
 
-def signatures(terms: Column, text_hash: Column) -> Column:
-    """16-bit hash of the sorted terms in every subset; 0 where there are none.
+def likeness(one: Column, other: Column) -> Column:
+    """Share of equal hashes among the subsets that either document has terms of."""
+    subsets = [F.transform(hashes, lambda x: F.shiftright(x, 16)) for hashes in (one, other)]
+    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(*subsets))
 
-    Subset n takes the terms whose hash ends in n % 16, of a lexicon thinned to a
-    quarter n // 16 times.  The last entry tells texts without any lexicon term apart.
-    """
-    def signature(n: Column) -> Column:
-        own = F.filter(terms, lambda t: t.bitwiseAND(F.element_at(masks, n + 1)) == n % SUBSETS)
-        return F.when(F.size(own) > 0, F.pmod(F.xxhash64(own), F.lit(65535)) + 1).otherwise(0).cast("int")
 
-    masks = F.lit([SUBSETS - 1 + ((4**size - 1) << 8) for size in range(SIZES) for _ in range(SUBSETS)])
-    alone = F.when(F.size(terms) == 0, F.pmod(text_hash, F.lit(65535)) + 1).otherwise(0).cast("int")
-    return F.concat(F.transform(F.sequence(F.lit(0), F.lit(SIZES * SUBSETS - 1)), signature), F.array(alone))
+def as_text(signature: Column) -> Column:
+    return F.array_join(F.transform(signature, lambda x: F.lpad(F.lower(F.hex(x)), 6, "0")), "")
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Share of equal hashes among the subsets that either document has terms of."""
-    pairs = F.zip_with(one, other, lambda a, b: F.when((a != 0) | (b != 0), (a == b).cast("int")))
-    used = F.filter(pairs, lambda x: x.isNotNull())
-    return F.size(F.filter(used, lambda x: x == 1)) / F.size(used)
+def subset_hashes(terms: Column, part: Column) -> Column:
+    """Hashes of sorted terms that end in ``part``, once for every subset size.
 
+    Subset n takes the terms whose hash ends in n % 16, of a lexicon thinned to a
+    quarter n // 16 times.  A hash is n * 65536 plus 16 bits; empty subsets have none.
+    """
+    def hashed(size: int) -> Column:
+        own = F.filter(terms, lambda t: t.bitwiseAND((4**size - 1) << 8) == 0) if size else terms
+        number = (part + size * SUBSETS) * 65536
+        return F.when(F.size(own) > 0, (number + F.pmod(F.xxhash64(own), F.lit(65536))).cast("int"))
 
-def as_text(signature: Column) -> Column:
-    return F.array_join(F.transform(signature, lambda x: F.lpad(F.lower(F.hex(x)), 4, "0")), "")
+    return F.array_compact(F.array(*[hashed(size) for size in range(SIZES)]))
 
 
 def fingerprint(rows: DataFrame, terms: DataFrame, keys: list[str], texts: list[str]) -> DataFrame:
-    """Signatures of the text columns, by ``keys``, which tell rows apart.
+    """Signatures of the text columns: the sorted hashes of all subsets with terms.
 
-    ``rows`` should be partitioned by some of the keys: then only the small
-    lexicon travels.
+    ``keys`` tell rows apart; all other columns are kept.  A text without any
+    lexicon term has a hash of its own.  ``rows`` should be partitioned by some of
+    the keys: then only the small lexicon travels.
     """
-    bodies = F.array(*[F.struct(F.lit(n).alias("part"), F.col(text).alias("body")) for n, text in enumerate(texts)])
-    hashes = [F.xxhash64(F.col(text)).alias(f"_hash_{text}") for text in texts]
-    words = rows.select(*keys, *hashes, F.inline(bodies)).select(
-        *keys, *[f"_hash_{text}" for text in texts], "part",
-        # The empty word keeps documents that have no lexicon term.
-        F.explode(F.concat(F.array(F.lit("")), F.array_remove(distinct_terms(F.col("body")), ""))).alias("word"),
-    )
+    others = [c for c in rows.columns if c not in keys + texts]
+    rest = F.struct(*others, *[F.xxhash64(text).alias(f"_hash_{text}") for text in texts])
+    # The other columns travel once, with the empty word, and not with every word.
+    bodies = [F.struct(F.lit(n).alias("_text"), F.col(text).alias("_body"), F.when(F.lit(False), rest).alias("_rest"))
+              for n, text in enumerate(texts)]
+    bodies.append(F.struct(F.lit(-1).alias("_text"), F.lit("").alias("_body"), rest.alias("_rest")))
+    words = rows.select(*keys, F.inline(F.array(*bodies))).select(
+        *keys, "_text", "_rest", F.explode(distinct_terms(F.col("_body"))).alias("word")
+    ).where("word <> '' or _text < 0")
     known = terms.unionByName(terms.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term")))
     found = words.withColumn("term", F.xxhash64("word")).join(F.broadcast(known), "term")
-    own = [F.sort_array(F.collect_set(F.when((F.col("part") == n) & (F.col("word") != ""), F.col("term")))).alias(f"_terms_{text}")
-           for n, text in enumerate(texts)]
-    grouped = found.groupBy(*keys, *[f"_hash_{text}" for text in texts]).agg(*own)
-    return grouped.select(*keys, *[
-        signatures(F.col(f"_terms_{text}"), F.col(f"_hash_{text}")).alias(f"{text}_signature") for text in texts
-    ])
+    parts = found.groupBy(*keys, "_text", F.col("term").bitwiseAND(SUBSETS - 1).alias("_part")).agg(
+        F.sort_array(F.collect_list("term")).alias("_terms"), F.first("_rest", ignorenulls=True).alias("_rest")
+    )
+    hashed = parts.select(*keys, "_text", "_rest", subset_hashes(F.col("_terms"), F.col("_part")).alias("_hashes"))
+    grouped = hashed.groupBy(*keys).agg(
+        F.first("_rest", ignorenulls=True).alias("_rest"),
+        *[F.sort_array(F.flatten(F.collect_list(F.when(F.col("_text") == n, F.col("_hashes"))))).alias(f"_own_{text}")
+          for n, text in enumerate(texts)],
+    )
+
+    def signature(text: str) -> Column:
+        alone = SIZES * SUBSETS * 65536 + F.pmod(F.col(f"_rest._hash_{text}"), F.lit(65536))
+        return F.when(F.size(f"_own_{text}") > 0, F.col(f"_own_{text}")).otherwise(F.array(alone.cast("int")))
+
+    return grouped.select(
+        *keys, *[F.col(f"_rest.{c}") for c in others], *[signature(text).alias(f"{text}_signature") for text in texts]
+    )
 
 
 class Ranges:
@@ -108,16 +120,20 @@ class Ranges:
         return F.aggregate(steps, F.lit(0), lambda at, step: F.when(inside(at + step), at + step).otherwise(at))
 
     def with_next(self, rows: DataFrame, column: str, tie: Column) -> DataFrame:
-        """Add ``_next``: ``column`` of the row with the next id, after the last the first."""
+        """Add ``_next``: ``column`` of the row with the next id, after the last the first.
+
+        ``_range`` and ``_place`` tell the rows apart.
+        """
         places = F.array_compact(F.array(
             F.struct(self.number().alias("_range"), F.lit(False).alias("_copy")),
             F.when(F.col("_closes").isNotNull(), F.struct(F.col("_closes").alias("_range"), F.lit(True).alias("_copy"))),
         ))
-        placed = rows.drop("_range").join(F.broadcast(self.heads), F.col(self.key) == F.col("_head"), "left")
-        placed = placed.select(*[c for c in rows.columns if c != "_range"], F.explode(places).alias("_at"))
+        placed = rows.join(F.broadcast(self.heads), F.col(self.key) == F.col("_head"), "left")
+        placed = placed.select(*rows.columns, F.explode(places).alias("_at"))
         placed = placed.select("*", "_at.*").drop("_at")
         order = Window.partitionBy("_range").orderBy("_copy", self.key, tie)
-        return placed.withColumn("_next", F.lead(column).over(order)).where("not _copy").drop("_copy")
+        following = placed.withColumns({"_next": F.lead(column).over(order), "_place": F.row_number().over(order)})
+        return following.where("not _copy").drop("_copy")
 
 
 def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -138,11 +154,10 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     cut = F.floor(n_chars / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - cut), F.substring("_next", F.lit(1), cut))
     both = ranges.with_next(rows, "text", F.xxhash64("text")).select(
-        "_range", "_key", "doc_id", n_chars.cast("long").alias("n_chars"), "text", edited.alias("edited"),
+        "_range", "_place", "_key", "doc_id", n_chars.cast("long").alias("n_chars"), "text", edited.alias("edited"),
         F.xxhash64("text").alias("_tie"),
     ).withColumn("edited_sha256", F.sha2("edited", 256))
-    keys = ["_range", "_key", "_tie", "doc_id", "n_chars", "edited_sha256"]
-    found = fingerprint(both, terms, keys, ["text", "edited"])
+    found = fingerprint(both, terms, ["_range", "_place"], ["text", "edited"]).drop("_range", "_place")
     compared = found.withColumn("near_edited", likeness(F.col("text_signature"), F.col("edited_signature")))
     compared = compared.withColumn("edited_fingerprint", as_text(F.col("edited_signature"))).drop("edited_signature")
     following = ranges.with_next(compared, "text_signature", F.col("_tie"))
