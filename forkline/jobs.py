@@ -535,26 +535,58 @@ def database_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ten whole-history reports as one job and report the rows of each.
+    """Run the ten whole-history reports as one job, store each under its name, and report the rows
+    stored.
 
     The reports apply the curation rules themselves (latest versions,
     imputation), so raw and curated tables give the same results; pass
-    ``batch.curated_tables(...)`` to ``batch.report_suite_counts`` to run
+    ``batch.curated_tables(...)`` to ``batch.stored_reports`` to run
     them over published curated tables instead."""
-    return L.report_suite_counts(_t(spark, root))
+    return L.report_counts(L.stored_reports(_t(spark, root), run_dir(spark, "report_suite")))
+
+
+def report_results(spark: SparkSession, root: str) -> DataFrame:
+    """The ten whole-history reports as one table of values: a row per report, report row and
+    column."""
+    return L.figures(L.stored_reports(_t(spark, root), run_dir(spark, "report_results")), "report")
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """One dashboard refresh (filter domains, KPI cards, one tab) and the rows of each part."""
-    return L.dashboard_refresh_summary(_t(spark, root))
+    """The figures of one dashboard refresh: filter domains, KPI cards and one tab."""
+    return L.dashboard_refresh_figures(_t(spark, root), run_dir(spark, "dashboard_refresh"))
+
+
+def dashboard_figures(spark: SparkSession, root: str) -> DataFrame:
+    """All figures the dashboard opens with: KPI cards and every tab, over the whole history."""
+    return L.dashboard_figures(_t(spark, root), run_dir(spark, "dashboard_figures"))
+
+
+def _curated(spark: SparkSession, root: str) -> str:
+    folder = run_dir(spark, "curated")
+    L.curate_delivery_tables(spark, root, folder)
+    return folder
 
 
 def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
-    """An analyst query in Spark SQL over the raw tables: orders and revenue per payment method and
-    status."""
-    import datetime as dt
+    """An analyst query in Spark SQL over the curated tables: orders and revenue per payment method
+    and status."""
+    return L.run_curated_sql(spark, _curated(spark, root), L.PAYMENT_MIX_SQL, {"start": "2023-01-01"})
 
-    return L.run_sql(spark, _t(spark, root), L.PAYMENT_MIX_SQL, {"start": dt.date(2023, 1, 1).isoformat()})
+
+def curated_sql_query(spark: SparkSession, root: str, query: str = L.CATEGORY_SALES_QUERY) -> DataFrame:
+    """Any SQL text over the curated tables; by default orders, units and sales per menu category."""
+    return L.run_curated_sql(spark, _curated(spark, root), query)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the customers who first ordered in a month that order again in each later month."""
+    return A.cohort_retention(_t(spark, root).food_orders)
+
+
+def sliced_segment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, their share, orders and revenue per customer segment within a slice."""
+    t = _t(spark, root)
+    return D.sliced_segment_mix(t.food_orders, t.restaurants, t.customers)
 
 
 # -------------------------------------------------------------- streaming

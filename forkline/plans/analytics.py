@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkline.functions.labels import month_label, or_unknown
 from forkline.operators import matching, sketches
 from forkline.operators.versions import completed, distinct_on_key
-from forkline.plans.common import orders_now, present
+from forkline.plans.common import SQL_CURRENT_ORDERS, orders_now, present
 
 
 def approx_monthly_active_customers(food_orders: DataFrame) -> DataFrame:
@@ -126,3 +126,38 @@ def churn_model(customers: DataFrame, food_orders: DataFrame) -> tuple[DataFrame
         ),
         metrics,
     )
+
+
+# --------------------------------------------------------------- cohorts
+
+def cohort_retention(food_orders: DataFrame) -> DataFrame:
+    """Per month of customers' first order and month since: how many order again.
+
+    Orders shrink to one row per customer and month before anything else, so a
+    customer with very many orders costs no more than one with few."""
+    months = F.year("order_date") * 12 + F.month("order_date") - 1
+    active = orders_now(food_orders, ["customer_id", "order_date"]).where("customer_id is not null").groupBy(
+        "customer_id", months.alias("month")
+    ).agg(F.lit(1).alias("one"))
+    first = active.withColumn("first", F.min("month").over(Window.partitionBy("customer_id")))
+    counts = first.groupBy("first", (F.col("month") - F.col("first")).alias("months_since")).agg(
+        F.count("*").alias("active_customers")
+    )
+    # One row per pair of months: small whatever the number of orders.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("first"))
+    label = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1)
+    return counts.withColumn("cohort_size", size).select(
+        label.alias("cohort_month"), F.col("months_since").cast("int").alias("months_since"), "cohort_size",
+        "active_customers", (F.col("active_customers") * 100.0 / F.col("cohort_size")).alias("retention_pct"),
+    )
+
+
+COHORT_RETENTION_SQL = f"""
+WITH {SQL_CURRENT_ORDERS},
+m AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM cur WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, MIN(month) AS first FROM m GROUP BY 1),
+n AS (SELECT first, COUNT(*) AS cohort_size FROM f GROUP BY 1)
+SELECT strftime(first, '%Y-%m') AS cohort_month, CAST(date_diff('month', first, month) AS INT) AS months_since,
+  cohort_size, COUNT(*) AS active_customers, COUNT(*) * 100.0 / cohort_size AS retention_pct
+FROM m JOIN f USING (customer_id) JOIN n USING (first) GROUP BY first, month, cohort_size
+"""

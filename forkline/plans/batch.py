@@ -13,10 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from forkline.functions.measures import exact_avg
 from forkline.operators import cleaning
@@ -33,6 +36,7 @@ from forkline.operators.upsert import ORDER_PARTITIONS
 from forkline.operators.versions import latest_versions, mark_unique
 from forkline.plans import dashboard as D
 from forkline.plans import reports as R
+from forkline.plans.common import SQL_CURRENT_ORDERS
 from forkline.schemas import PRIMARY_KEYS, RAW_SCHEMAS
 from forkline.sources.snapshots import publish_tables, read_published
 from forkline.sources.tables import read_table
@@ -205,26 +209,44 @@ class one_row_per_key:
         self._kept = []
 
 
-def _counts(parts: dict[str, DataFrame], label: str) -> list[tuple[str, int]]:
-    """Row counts of several results, computed in one Spark job."""
-    frames = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
-        for name, df in parts.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    found = {r[label]: r.row_count for r in out.collect()}
-    return [(name, found[name]) for name in parts]
+def store_results(spark: SparkSession, parts: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Store every result in full as ``<folder>/<name>`` and return the stored tables."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda name: parts[name].write.parquet(f"{folder}/{name}"), parts))
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in parts}
 
 
-def report_suite_counts(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Run the ten reports over one set of table frames as a single job and
-    return (report, row_count) per report."""
-    spark = tables["food_orders"].sparkSession
+def figures(parts: dict[str, DataFrame], kind: str, keyless: tuple[str, ...] = ()) -> DataFrame:
+    """Results of any shape as one table: a row per result, result row and column.
+
+    Columns: ``kind`` (the result's name), row_key (its first column as text; 'all'
+    for ``keyless`` results), field, value (numbers) and label (anything else, as text).
+    """
+    def long(name: str, df: DataFrame) -> DataFrame:
+        key = F.lit("all") if name in keyless else F.col(df.columns[0]).cast("string")
+        cells = []
+        for f in df.schema.fields[0 if name in keyless or len(df.columns) == 1 else 1:]:
+            number = isinstance(f.dataType, NumericType)
+            value, text = (F.col(f.name), F.lit(None)) if number else (F.lit(None), F.col(f.name))
+            cells.append(F.struct(
+                F.lit(f.name).alias("field"), value.cast("double").alias("value"), text.cast("string").alias("label")
+            ))
+        return df.select(F.lit(name).alias(kind), key.alias("row_key"), F.inline(F.array(*cells)))
+
+    return reduce(DataFrame.unionByName, [long(name, df) for name, df in parts.items()])
+
+
+def stored_reports(tables, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Run the ten reports over one set of table frames and store each under its name."""
     with one_row_per_key(tables) as once:
-        rows = _counts(R.report_suite(once, as_of), "report")
-    return spark.createDataFrame(rows, "report string, row_count bigint")
+        return store_results(tables["food_orders"].sparkSession, R.report_suite(once, as_of), folder)
+
+
+def report_counts(reports: dict[str, DataFrame]) -> DataFrame:
+    """(report, row_count) of stored reports."""
+    counts = [df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+              for name, df in reports.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # -------------------------------------------------------- dashboard refresh
@@ -263,12 +285,33 @@ def dashboard_refresh(tables, sl: Slice = D.DEFAULT_SLICE, tab: str = "trends")
     return parts
 
 
-def dashboard_refresh_summary(tables, sl: Slice = D.DEFAULT_SLICE, tab: str = "trends") -> DataFrame:
-    """(part, row_count) of one refresh, computed in one job."""
-    spark = tables["food_orders"].sparkSession
+#: Results of a refresh that have one row and no key column.
+SINGLE_ROW_PARTS = ("sliced_kpis", "order_date_range")
+
+
+def dashboard_refresh_figures(tables, folder: str, sl: Slice = D.DEFAULT_SLICE, tab: str = "trends") -> DataFrame:
+    """Everything one refresh shows, as :func:`figures`; the parts are stored in ``folder``."""
     with one_row_per_key(tables) as once:
-        rows = _counts(dashboard_refresh(once, sl, tab), "part")
-    return spark.createDataFrame(rows, "part string, row_count bigint")
+        parts = store_results(tables["food_orders"].sparkSession, dashboard_refresh(once, sl, tab), folder)
+    return figures(parts, "part", SINGLE_ROW_PARTS)
+
+
+def dashboard_figures(tables, folder: str, sl: Slice | None = None) -> DataFrame:
+    """The KPI cards and the tables of all tabs for one slice, as :func:`figures`.
+
+    By default the slice is what the dashboard opens with: from the day of the first
+    order to the day of the last, that day excluded, and all cuisines.
+    """
+    if sl is None:
+        first, last = D.order_date_range(tables["food_orders"]).first()
+        sl = Slice(first and first.date(), last and last.date(), ())
+    parts: dict[str, DataFrame] = {}
+    with one_row_per_key(tables) as once:
+        for tab, names in DASHBOARD_TABS.items():
+            shown = dashboard_refresh(once, sl, tab)
+            parts |= {name: shown[name] for name in ("sliced_kpis", *names)}
+        stored = store_results(tables["food_orders"].sparkSession, parts, folder)
+    return figures(stored, "part", SINGLE_ROW_PARTS)
 
 
 # ------------------------------------------------------------- ad-hoc SQL
@@ -282,16 +325,33 @@ def run_sql(spark: SparkSession, tables, query: str, args: dict | None = None, n
     return spark.sql(query, args=args or {})
 
 
-#: An example analyst query: revenue and orders per payment method and
-#: status over the current version of every order.
+def run_curated_sql(spark: SparkSession, curated_root: str, query: str, args: dict | None = None) -> DataFrame:
+    """Run an analyst's Spark SQL over the published curated tables, under their curated names."""
+    tables = {name: read_published(spark, curated_root, name) for name in CURATED_NAMES.values()}
+    return run_sql(spark, tables, query, args, list(tables))
+
+
+#: An example analyst query: revenue and orders per payment method and status.
 PAYMENT_MIX_SQL = """
-SELECT COALESCE(payment_method, 'Unknown') AS payment_method, status, COUNT(*) AS orders,
-       CAST(SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,6))) AS DOUBLE) AS revenue
-FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS version_rank
-      FROM food_orders)
-WHERE version_rank = 1 AND order_date >= CAST(:start AS TIMESTAMP_NTZ)
-GROUP BY 1, 2
-ORDER BY 1, 2
+SELECT payment_method, status, COUNT(*) AS orders, CAST(SUM(CAST(total AS DECIMAL(28,6))) AS DOUBLE) AS revenue
+FROM orders WHERE order_date >= CAST(:start AS TIMESTAMP_NTZ)
+GROUP BY payment_method, status ORDER BY payment_method, status
+"""
+
+#: What sells in each menu category, over completed orders.
+CATEGORY_SALES_QUERY = """
+SELECT COALESCE(i.category, 'Unknown') AS category, COUNT(DISTINCT l.order_id) AS order_count,
+       CAST(SUM(l.quantity) AS BIGINT) AS units,
+       CAST(SUM(CAST(l.quantity * COALESCE(l.price, 0.0) AS DECIMAL(28,6))) AS DOUBLE) AS sales
+FROM order_items l JOIN orders o ON l.order_id = o.order_id JOIN menu_items i ON l.item_id = i.item_id
+WHERE o.status = 'Completed'
+GROUP BY COALESCE(i.category, 'Unknown')
+"""
+
+#: The same over the raw tables.
+CATEGORY_SALES_SQL = f"""
+WITH {SQL_CURRENT_ORDERS}, lines AS (SELECT DISTINCT * FROM order_items)
+{CATEGORY_SALES_QUERY.replace("order_items l JOIN orders o", "lines l JOIN cur o")}
 """
 
 

@@ -23,6 +23,7 @@ from forkline.plans.common import (
     SQL_DISTINCT_DELIVERIES,
     SQL_MEAN_RATING,
     SQL_MEAN_TIP,
+    customers_once,
     deliveries_once,
     filled,
     mean_rating,
@@ -447,3 +448,37 @@ SELECT name, cuisine, price_range, format('{{:.1f}}', {_sql_round('rating', 1)})
   '$' || format('{{:,.2f}}', {_sql_round('avg_tip', 2)}) AS avg_tip
 FROM top
 """
+
+
+# ----------------------------------------------------------- customer tab
+
+def sliced_segment_mix(
+    food_orders: DataFrame, restaurants: DataFrame, customers: DataFrame, sl: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    """Customers, their share, completed orders and revenue per customer segment of a slice.
+
+    Orders are summed by customer before the join, which then counts each customer once."""
+    orders, _ = _sliced(food_orders, restaurants, sl)
+    per_customer = orders.groupBy("customer_id").agg(
+        F.count("*").alias("n"), dec_sum(F.coalesce(F.col("total"), F.lit(0.0))).alias("total_dec")
+    )
+    joined = per_customer.join(customers_once(customers, ["segment"]), "customer_id")
+    agg = joined.groupBy(or_unknown("segment").alias("segment")).agg(
+        F.count("*").alias("customer_count"), F.sum("n").alias("order_count"), F.sum("total_dec").alias("total_dec")
+    )
+    whole = F.sum("customer_count").over(Window.partitionBy(F.lit(1)))  # one row per segment
+    out = agg.select(
+        "segment", "customer_count", (F.col("customer_count") / whole).alias("customer_share"), "order_count",
+        F.col("total_dec").cast("double").alias("total_revenue"),
+    )
+    return present(_rounded(out, ["total_revenue"]), "segment")
+
+
+SLICED_SEGMENT_MIX_SQL = _slice_sql(DEFAULT_SLICE, f"""
+WITH {SQL_CURRENT_ORDERS},
+a AS (SELECT COALESCE(c.segment, 'Unknown') AS segment, COUNT(DISTINCT o.customer_id) AS customer_count,
+  COUNT(*) AS order_count, {sql_sum('COALESCE(o.total, 0.0)')} AS total_revenue
+  FROM cur o JOIN (SELECT DISTINCT * FROM customers) c ON o.customer_id = c.customer_id WHERE {{SLICE}} GROUP BY 1)
+SELECT segment, customer_count, customer_count / SUM(customer_count) OVER () AS customer_share, order_count,
+  {sql_round2('total_revenue')} AS total_revenue FROM a
+""")

@@ -85,6 +85,13 @@ def order_feed_ingest(
 
 # ------------------------------------------------------------ hourly orders
 
+def _hour(column: str) -> F.Column:
+    """The clock hour of a time without a zone, whatever the session's time zone."""
+    return F.make_timestamp_ntz(
+        F.year(column), F.month(column), F.day(column), F.hour(column), F.lit(0), F.lit(0)
+    )
+
+
 def hourly_orders_stream(
     spark: SparkSession,
     feed: Feed,
@@ -112,7 +119,7 @@ def hourly_orders_stream(
         tag = f"{checkpoint}#{batch_id}"
         if store.has_tag(tag):
             return
-        counts = batch.groupBy(F.date_trunc("hour", F.col("order_date")).alias("window_start")).agg(
+        counts = batch.groupBy(_hour("order_date").alias("window_start")).agg(
             F.count(F.lit(1)).alias("order_count")
         )
         if store.exists():

@@ -168,10 +168,16 @@ def test_order_feed_restart(spark):
     check_against_sql(out.select(*[f.name for f in feeds.FOOD_ORDERS.fields]), feeds.ORDER_FEED_INGEST_SQL)
 
 
-def test_hourly_orders_restart(spark):
-    out = stream_in_two_runs(
-        "food_orders", lambda feed, st: feeds.hourly_orders_stream(spark, feed, f"{st}/table", f"{st}/ckpt")
-    )
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_hourly_orders_restart(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        out = stream_in_two_runs(
+            "food_orders", lambda feed, st: feeds.hourly_orders_stream(spark, feed, f"{st}/table", f"{st}/ckpt")
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [kind for _, kind in out.dtypes] == ["timestamp_ntz", "timestamp_ntz", "bigint"]
     check_against_sql(out, feeds.HOURLY_ORDERS_STREAM_SQL)
 
 

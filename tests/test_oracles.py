@@ -84,6 +84,9 @@ CASES = {
     "export_raw_csv": batch.EXPORT_RAW_CSV_SQL,
     "database_roundtrip": batch.DATABASE_ROUNDTRIP_SQL,
     "report_suite": batch.REPORT_SUITE_SQL,
+    "curated_sql_query": batch.CATEGORY_SALES_SQL,
+    "cohort_retention": analytics.COHORT_RETENTION_SQL,
+    "sliced_segment_mix": dashboard.SLICED_SEGMENT_MIX_SQL,
     "order_feed_ingest": feeds.ORDER_FEED_INGEST_SQL,
     "hourly_orders_stream": feeds.HOURLY_ORDERS_STREAM_SQL,
     "live_kpis_stream": feeds.LIVE_KPIS_STREAM_SQL,

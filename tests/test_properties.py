@@ -10,8 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from forkline import jobs
 from forkline.operators.slicing import Slice
-from forkline.plans import analytics, dashboard, reports
+from forkline.plans import analytics, batch, dashboard, reports
+from forkline.session import run_dir
 from forkline.sources.tables import Tables
 
 
@@ -130,8 +132,6 @@ def test_churn_model_ranks_held_out_customers(t):
 def test_reports_on_curated_tables_match_raw(spark, t):
     import tempfile
 
-    from forkline.plans import batch
-
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/curated"
     batch.curate_delivery_tables(spark, data_dir("sf0.01"), out)
     cur = batch.curated_tables(spark, out)
@@ -148,34 +148,58 @@ def test_reports_on_curated_tables_match_raw(spark, t):
     ]
     for curated, raw in pairs:
         assert curated.collect() == raw.collect()
-    assert batch.report_suite_counts(cur).collect() == batch.report_suite_counts(t).collect()
+    stored = [batch.figures(batch.stored_reports(x, run_dir(spark, "reports")), "report") for x in (cur, t)]
+    assert sorted(map(str, stored[0].collect())) == sorted(map(str, stored[1].collect()))
     plan = dashboard.sliced_peak_hours(cur["food_orders"], cur["restaurants"], sl)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "order_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
-def test_dashboard_refresh_parts_match_their_queries(spark, t):
-    from forkline.plans import batch
+def cells(df, key):
+    """(key, column, value) of every figure of a result."""
+    def text(x):
+        return x if x is None else str(x).lower() if isinstance(x, bool) else str(x)
+
+    def plain(x):
+        return x if x is None or isinstance(x, str) else float(x)
+
+    return {(text(r[key]), c, plain(r[c])) for r in df.collect() for c in df.columns if c != key}
+
+
+def test_report_results_hold_the_values_of_every_report(spark, t):
+    found = {}
+    for r in jobs.report_results(spark, data_dir("sf0.001")).collect():
+        found.setdefault(r.report, set()).add((r.row_key, r.field, r.value if r.label is None else r.label))
+    assert set(found) == set(reports.REPORT_NAMES)
+    for name in found:
+        df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+        assert found[name] == cells(df, df.columns[0])
 
-    summary = {r.part: r.row_count for r in batch.dashboard_refresh_summary(t, tab="delivery").collect()}
-    parts = batch.dashboard_refresh(t, tab="delivery")
-    assert set(summary) == set(parts) == {
-        "distinct_cuisines", "order_date_range", "sliced_kpis",
-        "sliced_area_delivery", "sliced_driver_performance", "sliced_delivery_issues",
-    }
-    for name, df in parts.items():
-        assert summary[name] == df.count()
 
+def test_dashboard_figures_match_the_queries_of_the_same_slice(spark):
+    root = data_dir("sf0.001")
+    small = Tables(spark, root)
+    found = {}
+    for r in jobs.dashboard_figures(spark, root).collect():
+        found.setdefault(r.part, set()).add((r.row_key, r.field, r.value if r.label is None else r.label))
+    first, last = dashboard.order_date_range(small.food_orders).first()
+    opening = Slice(first.date(), last.date(), ())
+    hours = dashboard.sliced_peak_hours(small.food_orders, small.restaurants, opening)
+    assert len(found) == 10 and found["sliced_peak_hours"] == cells(hours, "order_hour")
+    kpis = dashboard.sliced_kpis(small.food_orders, small.restaurants, small.deliveries, opening).first()
+    assert found["sliced_kpis"] == {("all", name, float(value)) for name, value in kpis.asDict().items()}
+    refreshed = {r.part for r in jobs.dashboard_refresh(spark, data_dir("sf0.01")).collect()}
+    assert refreshed == {"distinct_cuisines", "order_date_range", "sliced_kpis", *batch.DASHBOARD_TABS["trends"]}
 
-def test_adhoc_sql_binds_values_and_sees_all_tables(spark, t):
-    from forkline.plans import batch
 
+def test_adhoc_sql_binds_values_and_sees_curated_orders_once(spark, t):
     got = batch.run_sql(spark, t, "SELECT COUNT(*) AS n FROM order_items").first().n
     assert got == t.order_items.count()
     # a value with a quote is bound as data, never spliced into the text
     tricky = batch.run_sql(spark, t, "SELECT COUNT(*) AS n FROM restaurants WHERE cuisine = :c", {"c": "Po' Boys"})
     assert tricky.first().n == t.restaurants.where(F.col("cuisine") == "Po' Boys").count()
-    mix = batch.run_sql(spark, t, batch.PAYMENT_MIX_SQL, {"start": "2023-01-01"})
-    assert mix.agg(F.sum("orders")).first()[0] == t.food_orders.select("order_id").distinct().count()
+    small = Tables(spark, data_dir("sf0.001"))
+    mix = jobs.adhoc_sql(spark, data_dir("sf0.001"))
+    assert mix.agg(F.sum("orders")).first()[0] == small.food_orders.select("order_id").distinct().count()
 
 
 @pytest.mark.parametrize("data", ["odd", "sf0.001"])
