@@ -66,15 +66,11 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """
     longest = max(len(t) for t, n in zip(pieces.texts, pieces.normal) if n)
     size = F.char_length("word")
-    spans = F.flatten(F.transform(
-        F.sequence(F.lit(0), size - 1),
-        lambda start: F.transform(
-            F.sequence(start + 1, F.least(start + longest, size)),
-            lambda end: F.struct(start.alias("start"), end.alias("end")),
-        ),
-    ))
-    edges = words.select("word", "n", F.explode(spans).alias("span")).select(
-        "word", "n", "span.*", F.expr("substring(word, span.start + 1, span.end - span.start)").alias("piece")
+    starts = words.select("word", "n", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
+    ahead = starts.withColumn("ahead", F.substring("word", F.col("start") + 1, F.lit(longest)))
+    edges = ahead.select("*", F.explode(F.sequence(F.lit(1), F.char_length("ahead"))).alias("length")).select(
+        "word", "n", "start", (F.col("start") + F.col("length")).alias("end"),
+        F.substring("ahead", F.lit(1), F.col("length")).alias("piece"),
     )
     # Unmatched single characters stay, so that every word keeps its row.
     matched = edges.join(F.broadcast(pieces.table(words.sparkSession)), "piece", "left").where("id is not null or end = start + 1")
@@ -114,7 +110,8 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 def decode(ids: Column, pieces: Pieces) -> Column:
     """Text of a sequence of ids, spaces restored."""
-    texts = F.lit(pieces.texts)
+    # One constant: as many literals would take the planner minutes.
+    texts = F.split(F.lit("\n".join(pieces.texts)), "\n")
     last_byte = pieces.first_byte + 255
 
     def written(i: Column) -> Column:
