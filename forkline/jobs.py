@@ -625,10 +625,10 @@ def delivery_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def late_delivery_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     """One alert per late delivery, with the order's restaurant and area."""
-    t = _t(spark, root)
     out, ckpt = _stream_dirs(spark, "late_delivery_alerts_stream")
     return S.late_delivery_alerts_stream(
-        spark, S.Feed(root, "deliveries.parquet"), t.food_orders, t.restaurants, out, ckpt
+        spark, S.Feed(root, "deliveries.parquet"),
+        lambda: _t(spark, root).food_orders, lambda: _t(spark, root).restaurants, out, ckpt,
     )
 
 

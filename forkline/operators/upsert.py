@@ -12,14 +12,14 @@ and every partition is kept as immutable versions::
     <table>/order_year=2023/order_month=5/version=<id>/part-*.parquet
     <table>/_log/    one JSON line per (partition, version, batch tag)
 
-A merge touches only the partitions its batch falls in: it reads their
-current versions, merges, writes each as a new version and then appends the
-log lines that make those versions current.  Readers take the newest logged
-version of every partition.  Nothing is ever deleted, a crash before the log
-lines leaves the previous versions in force, and the cost of a merge follows
-the size of the months it touches, not of the whole history.  An order's
-placement time never changes between versions, so an order always stays in
-one partition.
+A merge rewrites only the months its batch falls in and the months where the
+batch's orders are stored now, so an order whose placement time was corrected
+leaves its old month.  It reads their current versions, merges, writes each as a
+new version and then appends the log lines that make those versions current.
+Readers take the newest logged version of every partition; a month left without
+orders has a logged version without files.  Nothing is ever deleted, and a crash
+before the log lines leaves the previous versions in force.  Of all other months
+a merge reads only the order ids.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ ORDER_PARTITIONS = ("order_year", "order_month")
 _LOG_SCHEMA = "order_year int, order_month int, version string, tag string"
 
 
-def with_order_partitions(orders: DataFrame) -> DataFrame:
-    return orders.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+def with_order_partitions(orders: DataFrame, placed: str = "order_date") -> DataFrame:
+    return orders.withColumns({"order_year": F.year(placed), "order_month": F.month(placed)})
 
 
 def merge_latest(current: DataFrame | None, changes: DataFrame, key: str = "order_id", version: str = "updated_at") -> DataFrame:
@@ -78,6 +78,13 @@ class CurrentOrders:
         log = self._log()
         return log is not None and log.where(F.col("tag") == tag).limit(1).count() > 0
 
+    def months_merged(self, tag: str) -> DataFrame:
+        """The order months that the batch with this tag rewrote."""
+        log = self._log()
+        if log is None:
+            return self.spark.createDataFrame([], "order_year int, order_month int")
+        return log.where(F.col("tag") == tag).select(*ORDER_PARTITIONS).distinct()
+
     def _current_versions(self, log: DataFrame) -> DataFrame:
         return log.groupBy(*ORDER_PARTITIONS).agg(F.max("version").alias("version"))
 
@@ -90,6 +97,8 @@ class CurrentOrders:
             versions = versions.join(touched, _same_partition(versions, touched), "left_semi")
         # Naming the versions lets Spark skip the files of all others at planning.
         named = [row.version for row in versions.select("version").distinct().collect()]
+        if not named:
+            return None
         data = self.spark.read.option("basePath", self.path).parquet(self.path).where(F.col("version").isin(named))
         # One row per order month: a calendar-bounded list, so broadcasting
         # it is safe; the join keeps each month's own version.
@@ -109,7 +118,14 @@ class CurrentOrders:
         if tag is not None and self.has_tag(tag):
             return False
         changes = with_order_partitions(changes)
-        touched = changes.select(*ORDER_PARTITIONS).distinct()
+        months = changes.select(*ORDER_PARTITIONS)
+        stored = self._read_partitions()
+        if stored is not None:
+            held = stored.join(changes.select("order_id"), "order_id", "left_semi")
+            months = months.unionByName(held.select(*ORDER_PARTITIONS))
+        # At most one row per order month, so the list is bounded by the calendar.
+        months = months.distinct().collect()
+        touched = self.spark.createDataFrame(months, "order_year int, order_month int")
         stored = self._read_partitions(touched)
         if stored is not None:
             stored = stored.drop("version")
@@ -122,7 +138,6 @@ class CurrentOrders:
             .parquet(self.path)
         )
         touched.select(
-            F.col("order_year").cast("int"), F.col("order_month").cast("int"), F.lit(version).alias("version"),
-            F.lit(tag).cast("string").alias("tag"),
+            *ORDER_PARTITIONS, F.lit(version).alias("version"), F.lit(tag).cast("string").alias("tag")
         ).coalesce(1).write.mode("append").json(self.log_path)
         return True

@@ -80,6 +80,14 @@ class SnapshotTable:
             raise FileNotFoundError(f"no snapshot published under {self.path}")
         return self.spark.read.parquet(self.snapshot_path(sid))
 
+    def read_all(self) -> DataFrame:
+        """The rows of every published snapshot, for tables that only grow."""
+        log = self._log()
+        if log is None:
+            raise FileNotFoundError(f"no snapshot published under {self.path}")
+        data = self.spark.read.parquet(self.path)
+        return data.join(log, data.snapshot == log.snapshot_id, "left_semi").drop("snapshot")
+
     def publish(self, df: DataFrame, partition_by: tuple[str, ...] = (), tag: str | None = None) -> str:
         """Write ``df`` as a new snapshot and make it the current one; the
         log line records the rows read back from the written files."""

@@ -15,6 +15,7 @@ for the watermark only, while grouping keys stay in stored time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkline.operators.enrichment import delay_micros, late_flag
-from forkline.operators.upsert import CurrentOrders
+from forkline.operators.upsert import ORDER_PARTITIONS, CurrentOrders, with_order_partitions
 from forkline.operators.versions import completed, latest_versions
 from forkline.schemas import DELIVERIES, FOOD_ORDERS
 from forkline.sources.snapshots import SnapshotTable
@@ -80,7 +81,8 @@ def order_feed_ingest(
         store.upsert(batch, tag=f"{checkpoint}#{batch_id}")
 
     _run(feed.read(spark, FOOD_ORDERS).writeStream.foreachBatch(merge), checkpoint, available_now)
-    return store.read()
+    stored = store.read()
+    return spark.createDataFrame([], FOOD_ORDERS) if stored is None else stored
 
 
 # ------------------------------------------------------------ hourly orders
@@ -162,9 +164,10 @@ def live_kpis_stream(
     """Daily completed orders, customers and revenue kept current as order
     versions arrive.
 
-    Each micro-batch is merged into the current-orders table; the days the
-    batch touches are then recomputed from that table and replace their old
-    figures, so a later refund withdraws the order from its day.
+    Each micro-batch is merged into the current-orders table; the months it
+    rewrote there are then recomputed and replace their old figures, so a later
+    refund withdraws the order from its day, and a corrected placement time moves
+    it to another.
     """
     orders = CurrentOrders(spark, orders_path)
     kpis = SnapshotTable(spark, kpis_path)
@@ -174,12 +177,14 @@ def live_kpis_stream(
         orders.upsert(batch, tag=tag)
         if kpis.has_tag(tag):
             return
-        days = batch.select(F.to_date("order_date").alias("order_day")).distinct()
-        months = batch.select(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
-        current = orders.read(months.distinct())
-        fresh = daily_kpis(current.join(days, F.to_date(current.order_date) == days.order_day, "left_semi"))
+        months = orders.months_merged(tag)
+        current = orders.read(months)
+        if current is None:
+            return  # an empty first batch
+        fresh = daily_kpis(current.where("order_date is not null"))
         if kpis.exists():
-            kept = kpis.read().join(days, "order_day", "left_anti")
+            old = with_order_partitions(kpis.read(), "order_day")
+            kept = old.join(F.broadcast(months), list(ORDER_PARTITIONS), "left_anti").drop(*ORDER_PARTITIONS)
             fresh = kept.unionByName(fresh)
         kpis.publish(fresh, tag=tag)
 
@@ -232,14 +237,14 @@ def delivery_feed_ingest(
         late_flag(d).alias("is_late"),
     )
     _run(rows.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, available_now)
-    return spark.read.parquet(output)
+    return spark.read.schema(rows.schema).parquet(output)
 
 
 def late_delivery_alerts_stream(
     spark: SparkSession,
     feed: Feed,
-    food_orders: DataFrame,
-    restaurants: DataFrame,
+    food_orders: Callable[[], DataFrame],
+    restaurants: Callable[[], DataFrame],
     output: str,
     checkpoint: str,
     retention: str | None = None,
@@ -248,23 +253,36 @@ def late_delivery_alerts_stream(
     """One alert per late delivery, with the order's restaurant and area.
 
     Deliveries are de-duplicated by id in the stream, so a repeated message
-    never raises a second alert, and looked up against the current orders
-    and the restaurants (static tables re-read each micro-batch).  Pass the
-    current-orders table kept by :func:`order_feed_ingest` (or the curated
-    orders, marked with ``mark_unique``) as ``food_orders`` so that a
-    micro-batch does not re-derive current versions from the whole feed.
+    never raises a second alert.  ``food_orders`` and ``restaurants`` open the
+    lookup tables; they are called for every micro-batch, so that orders stored
+    after the stream started are found.  Let ``food_orders`` open the table kept by
+    :func:`order_feed_ingest`, marked with ``mark_unique``, and no micro-batch
+    derives current versions from the whole feed.  Each batch is published to
+    the table at ``output`` once; ``SnapshotTable.read_all`` reads them together.
     """
+    store = SnapshotTable(spark, output)
     d = delay_micros()
     late = _unique_deliveries(spark, feed, retention).where(late_flag(d)).select(
         "delivery_id", "order_id", "driver_id", (d / 60_000_000.0).alias("delay_minutes")
     )
-    orders = latest_versions(food_orders.select("order_id", "restaurant_id", "updated_at")).drop("updated_at")
-    alerts = late.join(orders, "order_id", "left").join(
-        restaurants.select("restaurant_id", "area"), "restaurant_id", "left"
-    )
-    out = alerts.select("delivery_id", "order_id", "driver_id", "restaurant_id", "area", "delay_minutes")
-    _run(out.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, available_now)
-    return spark.read.parquet(output)
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        tag = f"{checkpoint}#{batch_id}"
+        if store.has_tag(tag):
+            return
+        orders = latest_versions(food_orders()).select("order_id", "restaurant_id")
+        areas = restaurants().select("restaurant_id", "area").distinct()
+        alerts = batch.join(orders, "order_id", "left").join(areas, "restaurant_id", "left")
+        store.publish(
+            alerts.select("delivery_id", "order_id", "driver_id", "restaurant_id", "area", "delay_minutes"), tag=tag
+        )
+
+    _run(late.writeStream.foreachBatch(alert), checkpoint, available_now)
+    if not store.exists():
+        return spark.createDataFrame(
+            [], "delivery_id string, order_id string, driver_id string, restaurant_id string, area string, delay_minutes double"
+        )
+    return store.read_all()
 
 
 # ------------------------------------------------------------ SQL twins

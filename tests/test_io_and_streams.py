@@ -20,6 +20,7 @@ from forkline.sources import jdbc
 from forkline.sources.snapshots import read_published
 from forkline.sources.tables import Tables
 from forkline.streaming import feeds
+from tiny import table, ts
 
 
 def fresh_dir() -> str:
@@ -200,7 +201,7 @@ def test_late_alerts_restart(spark, odd):
     out = stream_in_two_runs(
         "deliveries",
         lambda feed, st: feeds.late_delivery_alerts_stream(
-            spark, feed, odd["food_orders"], odd["restaurants"], f"{st}/out", f"{st}/ckpt"
+            spark, feed, lambda: odd["food_orders"], lambda: odd["restaurants"], f"{st}/out", f"{st}/ckpt"
         ),
     )
     check_against_sql(out, feeds.LATE_DELIVERY_ALERTS_STREAM_SQL)
@@ -236,3 +237,54 @@ def test_order_feed_survives_a_crash_after_writing(spark, monkeypatch):
     log = spark.read.json(f"{state}/table/_log")
     versions_per_batch = log.groupBy("tag").agg(F.count_distinct("version").alias("n")).collect()
     assert len(versions_per_batch) == 4 and all(r.n == 1 for r in versions_per_batch)
+
+
+def test_corrected_placement_time_moves_an_order(spark):
+    """Its old day loses the order, in the stored orders and in the daily figures."""
+    landing, state = fresh_dir(), fresh_dir()
+    feed = feeds.Feed(landing, "*.parquet")
+
+    def land(placed, updated):
+        order = {"order_id": "a", "status": "Completed", "total": 5.0, "order_date": ts(placed), "updated_at": ts(updated)}
+        table(spark, "food_orders", [order]).write.mode("append").parquet(landing)
+        return feeds.live_kpis_stream(spark, feed, f"{state}/orders", f"{state}/kpis", f"{state}/ckpt").collect()
+
+    assert [str(r.order_day) for r in land("2023-03-31", "2023-03-31")] == ["2023-03-31"]
+    assert [str(r.order_day) for r in land("2023-04-01", "2023-04-02")] == ["2023-04-01"]
+    # A stale version changes nothing.
+    assert [str(r.order_day) for r in land("2023-05-01", "2023-04-01")] == ["2023-04-01"]
+    stored = feeds.CurrentOrders(spark, f"{state}/orders").read().collect()
+    assert [str(r.order_date) for r in stored] == ["2023-04-01 00:00:00"]
+
+
+def test_alerts_find_orders_stored_after_the_stream_started(spark):
+    landing, orders, state = fresh_dir(), fresh_dir(), fresh_dir()
+    restaurants = table(spark, "restaurants", [{"restaurant_id": "r", "area": "Uptown"}])
+
+    def opened():
+        """The orders stored so far; more are stored right after."""
+        found = spark.read.schema(feeds.FOOD_ORDERS).parquet(orders)
+        new = [{"order_id": f"o{i}", "restaurant_id": "r"} for i in range(2)]
+        table(spark, "food_orders", new).write.mode("append").parquet(orders)
+        return found
+
+    for i in range(2):
+        late = {"delivery_id": f"d{i}", "order_id": f"o{i}", "actual_delivery_time": ts("2023-01-02")}
+        table(spark, "deliveries", [late]).coalesce(1).write.mode("append").parquet(landing)
+    feed = feeds.Feed(landing, "*.parquet", max_files_per_trigger=1)
+    alerts = feeds.late_delivery_alerts_stream(spark, feed, opened, lambda: restaurants, f"{state}/out", f"{state}/ckpt")
+    assert {r.delivery_id: r.delay_minutes for r in alerts.collect()} == {"d0": 1440.0, "d1": 1440.0}
+    assert {r.area for r in alerts.collect()} == {None, "Uptown"}
+
+
+def test_empty_feeds_give_empty_results(spark):
+    feed, state = feeds.Feed(fresh_dir(), "*.parquet"), fresh_dir()
+    none = table(spark, "food_orders", []), table(spark, "restaurants", [])
+    results = [
+        feeds.order_feed_ingest(spark, feed, f"{state}/a", f"{state}/ca"),
+        feeds.hourly_orders_stream(spark, feed, f"{state}/b", f"{state}/cb"),
+        feeds.live_kpis_stream(spark, feed, f"{state}/c", f"{state}/d", f"{state}/cc"),
+        feeds.delivery_feed_ingest(spark, feed, f"{state}/e", f"{state}/ce"),
+        feeds.late_delivery_alerts_stream(spark, feed, lambda: none[0], lambda: none[1], f"{state}/f", f"{state}/cf"),
+    ]
+    assert [df.count() for df in results] == [0] * 5 and [len(df.columns) for df in results] == [16, 3, 4, 11, 6]
