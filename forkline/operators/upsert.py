@@ -132,7 +132,8 @@ class CurrentOrders:
         merged = with_order_partitions(merge_latest(stored, changes))
         version = new_snapshot_id()
         (
-            merged.withColumn("version", F.lit(version))
+            merged.hint("rebalance", *[F.col(c) for c in ORDER_PARTITIONS])
+            .withColumn("version", F.lit(version))
             .write.mode("append")
             .partitionBy(*ORDER_PARTITIONS, "version")
             .parquet(self.path)

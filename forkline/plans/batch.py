@@ -117,7 +117,8 @@ def curate_delivery_tables(
 ) -> DataFrame:
     """Run the whole curation job and publish the curated tables under
     ``curated_root``.  Returns (table_name, row_count) per curated table;
-    a table whose input could not be read has a null row_count.
+    a table that could not be read or written has a null row_count, and the
+    others are published all the same (without rollups if the orders failed).
 
     Two phases: the fact and catalogue tables are published first (in
     parallel); the restaurant and customer rollups are then computed from
@@ -127,12 +128,13 @@ def curate_delivery_tables(
     frames, failed = read_declared(spark, raw_root)
     base = curate_base(frames)
     first = {name: df for name, df in base.items() if name not in ("restaurants", "customers") or "orders" not in base}
-    reports = [publish_tables(spark, curated_root, first, CURATED_PARTITIONS)]
+    reports = [publish_tables(spark, curated_root, first, CURATED_PARTITIONS, keep_going=True)]
     if "orders" in base:
-        orders = read_published(spark, curated_root, "orders")
-        rolled = attach_rollups(base, orders, as_of)
-        if rolled:
-            reports.append(publish_tables(spark, curated_root, rolled, CURATED_PARTITIONS))
+        rest = {name: base[name] for name in ("restaurants", "customers") if name in base}
+        if reports[0].where("table_name = 'orders' and row_count is not null").count():
+            rest = attach_rollups(base, read_published(spark, curated_root, "orders"), as_of)
+        if rest:
+            reports.append(publish_tables(spark, curated_root, rest, keep_going=True))
     if failed:
         reports.append(
             spark.createDataFrame([(CURATED_NAMES[n], None) for n in failed], "table_name string, row_count bigint")

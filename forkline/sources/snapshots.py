@@ -17,6 +17,7 @@ replayed batch is recognised and skipped, which makes updates idempotent.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 LOG_SCHEMA = "snapshot_id string, tag string, written_at string, row_count bigint"
 
 
@@ -92,6 +95,9 @@ class SnapshotTable:
         """Write ``df`` as a new snapshot and make it the current one; the
         log line records the rows read back from the written files."""
         sid = new_snapshot_id()
+        if partition_by:
+            # One task would otherwise write a file for every partition it holds.
+            df = df.hint("rebalance", *[F.col(c) for c in partition_by])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -109,14 +115,25 @@ def publish_tables(
     root: str,
     tables: dict[str, DataFrame],
     partitions: dict[str, tuple[str, ...]] | None = None,
+    keep_going: bool = False,
 ) -> DataFrame:
     """Publish each table under ``<root>/<name>`` and report the rows read
-    back from each new snapshot (table_name, row_count)."""
+    back from each new snapshot (table_name, row_count).
+
+    With ``keep_going`` a table that fails is logged and reported with a null
+    row_count, its earlier snapshot stays, and the others are still published.
+    """
     partitions = partitions or {}
 
-    def one(name: str) -> tuple[str, int]:
+    def one(name: str) -> tuple[str, int | None]:
         store = SnapshotTable(spark, f"{root.rstrip('/')}/{name}")
-        sid = store.publish(tables[name], partitions.get(name, ()))
+        try:
+            sid = store.publish(tables[name], partitions.get(name, ()))
+        except Exception as error:
+            if not keep_going:
+                raise
+            log.warning("table %s could not be published: %s", name, error)
+            return name, None
         return name, store.logged_rows(sid)
 
     # Tables are independent: publish them as concurrent Spark jobs so that

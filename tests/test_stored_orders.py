@@ -1,8 +1,12 @@
 """The stored current-orders table: reading its log and its current files."""
 
+import shutil
+
 import pytest
 
+from compare import data_dir
 from forkline.operators.upsert import CurrentOrders
+from forkline.plans import batch
 
 
 def _orders(spark, *rows):
@@ -30,3 +34,15 @@ def test_reads_open_only_current_files(spark, tmp_path):
     plan = table.read()._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "version" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert [r.total for r in table.read().collect()] == [4.0]
+
+
+def test_curation_goes_on_after_a_damaged_table(spark, tmp_path):
+    raw = tmp_path / "raw"
+    shutil.copytree(data_dir("odd"), raw)
+    damaged = raw / "drivers.parquet"
+    damaged.chmod(0o644)
+    data = bytearray(damaged.read_bytes())
+    data[4 : len(data) // 2] = bytes(len(data) // 2 - 4)  # deliberately spoilt data pages; the footer stays
+    damaged.write_bytes(data)
+    counts = {r.table_name: r.row_count for r in batch.curate_delivery_tables(spark, str(raw), str(tmp_path / "out")).collect()}
+    assert [name for name, n in counts.items() if n is None] == ["drivers"] and len(counts) == 7
