@@ -144,10 +144,16 @@ def window_ranks(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _seen_before(ranks: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which strings have an equal one earlier in these arrays."""
+    """Which strings have an equal one earlier in these arrays.
+
+    The same place of the same document is not earlier: rows may repeat.
+    """
     order = np.lexsort((starts, doc_ids, ranks))
+    new = np.ones(len(ranks), dtype=bool)
+    new[1:] = ranks[order[1:]] != ranks[order[:-1]]
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(ranks)), 0))]
     again = np.zeros(len(ranks), dtype=bool)
-    again[order[1:]] = ranks[order[1:]] == ranks[order[:-1]]
+    again[order] = (doc_ids[order] != doc_ids[first]) | (starts[order] != starts[first])
     return again
 
 
@@ -210,7 +216,8 @@ def _compare_windows(length: int):
     """Spans of repeated windows, from rows in order of key, document and start."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, last_seen = None, np.array([], dtype=np.uint64)  # a key may go on in the next batch
+        # A key may go on in the next batch: its strings so far, with the first place of each.
+        last_key, seen, seen_places = None, np.array([], dtype=np.uint64), np.zeros((0, 2), dtype=np.int64)
         for batch in batches:
             if not len(batch):
                 continue
@@ -223,12 +230,18 @@ def _compare_windows(length: int):
             order = np.lexsort((place, row))
             row, place = row[order], place[order]
             ranks = pair_rank(keys[row].view(np.uint64), ranks[order])
-            repeated = np.ones(len(row), dtype=bool)
-            repeated[np.unique(ranks, return_index=True)[1]] = False
-            if last_key is not None:
-                repeated |= (keys[row] == last_key) & np.isin(ranks, last_seen)
-            own = np.unique(ranks[keys[row] == keys[-1]])
-            last_seen = np.union1d(own, last_seen) if keys[-1] == last_key else own
+            places = np.column_stack([batch["doc_id"].to_numpy()[row], batch["start"].to_numpy()[row] + place])
+            distinct, first, number = np.unique(ranks, return_index=True, return_inverse=True)
+            earliest = places[first]
+            _, known, before = np.intersect1d(distinct, seen, assume_unique=True, return_indices=True)
+            earliest[known] = seen_places[before]
+            repeated = (places != earliest[number]).any(axis=1)
+            own = keys[row[first]] == keys[-1]
+            if keys[-1] == last_key:
+                own[known] = False
+                seen, seen_places = np.append(seen, distinct[own]), np.concatenate([seen_places, earliest[own]])
+            else:
+                seen, seen_places = distinct[own], earliest[own]
             last_key = keys[-1]
             repeated |= batch["repeated"].to_numpy()[row]
             row, place = row[repeated], place[repeated]
@@ -261,7 +274,7 @@ def _marked_blocks(rows: DataFrame, length: int) -> DataFrame:
         .withColumn("anchor", F.when(~F.col("repeated"), F.col("anchor")).otherwise(0))
     )
     mark = F.struct("start", "more", "repeated", "crowded", "anchor")
-    return settled.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(mark).alias("_marks"))
+    return settled.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(mark).alias("_marks"))
 
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
@@ -315,7 +328,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
         _compare_windows(length), "doc_id long, start long, stop long"
     )
     single = single.groupBy(F.col("doc_id").alias("_single_id")).agg(
-        F.collect_list(F.struct("start", "stop")).alias("_single")
+        F.collect_set(F.struct("start", "stop")).alias("_single")
     )
     whole = F.transform(
         F.filter("_marks", lambda mark: mark["repeated"]),
