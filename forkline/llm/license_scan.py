@@ -1,10 +1,10 @@
 """Find licence statements in documents.
 
 A positional index over short licence templates is looked up with the rarest
-licence words of a document (by document frequency over the whole corpus).
-Hits that agree on where the template would start vote for that place; a
-candidate counts once the template's mandatory phrases stand there word for
-word.  Plain phrases are searched for beside it and always reported.
+words of every template that a document may hold (by document frequency over the
+whole corpus), among them one of each mandatory phrase, so that no template hides
+another.  Each hit tells where the template would start; that place counts once the
+template's mandatory phrases stand there word for word.  Plain phrases are searched for beside it and always reported.
 """
 
 from __future__ import annotations
@@ -42,6 +42,10 @@ TEMPLATES = [
      ["gnu general public license", "version 3"]),
     ("gpl-2", "under the terms of the gnu general public license version 2",
      ["gnu general public license", "version 2"]),
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3",
+     ["gnu general public license as published by the free software foundation", "version 3"]),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2",
+     ["gnu general public license as published by the free software foundation", "version 2"]),
     ("lgpl", "under the terms of the gnu lesser general public license", ["gnu lesser general public license"]),
     ("agpl-3", "under the terms of the gnu affero general public license version 3",
      ["gnu affero general public license"]),
@@ -67,21 +71,23 @@ class TemplateIndex:
         self.needed = [frozenset(w for p in phrases for w in p) for _, _, phrases in self.templates]
         self.rarity = rarity or dict.fromkeys(self.postings, 1.0)
 
+    def _rank(self, word: str) -> tuple[float, str]:
+        return -self.rarity.get(word, 0.0), word
+
     def find(self, words: list[str], present: set[str], lookups: int) -> dict[str, float]:
         """Labels whose template is verified, with the matched share of its weight."""
         possible = {n for n, needed in enumerate(self.needed) if needed <= present}
         if not possible:
             return {}
-        useful = {w for n in possible for w in self.templates[n][1]} & present
-        rarest = set(sorted(useful, key=lambda w: (-self.rarity.get(w, 0.0), w))[:lookups])
-        votes: Counter = Counter()
-        for place, word in enumerate(words):
-            if word in rarest:
-                for number, at in self.postings[word]:
-                    if number in possible:
-                        votes[number, place - at] += 1
+        hits: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        for number in possible:
+            _, template, phrases = self.templates[number]
+            rarest = sorted(present.intersection(template), key=self._rank)[:lookups]
+            for word in {*rarest, *(min(phrase, key=self._rank) for phrase in phrases)}:
+                hits[word] += [(number, at) for other, at in self.postings[word] if other == number]
+        starts = {(number, place - at) for place, word in enumerate(words) if word in hits for number, at in hits[word]}
         found: dict[str, float] = {}
-        for number, start in votes:
+        for number, start in starts:
             label, template, phrases = self.templates[number]
             area = words[max(0, start - 2) : start + len(template) + 3]
             if all(next(places(area, phrase), None) is not None for phrase in phrases):
