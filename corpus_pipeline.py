@@ -23,18 +23,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of every near-duplicate group: that with the smallest id, if any has one."""
+    return simhash.first_of_each_group(docs)
+
+
+def _with_own_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_own_id``: the id, or a hash of the text above all usual ids
+    where the id is missing or belongs to several documents."""
+    stored = f"{run_dir(spark, 'corpus_pipeline')}/shared_ids"
+    docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(
+        F.col("doc_id").alias("_shared_id")
+    ).write.parquet(stored)
+    # Read back, the usually very short list has a known size and is sent to the texts.
+    marked = docs.join(spark.read.parquet(stored), F.col("doc_id") == F.col("_shared_id"), "left")
+    hashed = F.xxhash64("text").bitwiseAND(2**62 - 1).bitwiseOR(F.lit(2**62))
+    own = F.when(F.col("doc_id").isNull() | F.col("_shared_id").isNotNull(), hashed).otherwise(F.col("doc_id"))
+    return marked.withColumn("_own_id", own).drop("_shared_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents left empty go.
 
-    Characters cut in half at the edge of a passage go as well.
+    Characters cut in half at the edge of a passage go as well.  Documents without an
+    id of their own come after all others.
     """
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(_with_own_ids(spark, docs), id_col="_own_id")
     text = F.coalesce(repeats.readable(F.when(F.size("spans") > 0, F.col("kept"))), "text")
     changed = cut.withColumns({"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)})
     return changed.where((F.size("spans") == 0) | (F.length(F.trim("text")) > 0)).select(docs.columns)

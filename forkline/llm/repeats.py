@@ -321,7 +321,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     # Both joins read all columns of docs, so Spark shuffles the texts once for both.
     marked = docs.join(marks, doc_id == F.col("_id"), "left")
     unclear = F.exists("_marks", lambda mark: ~mark["repeated"])
-    pieces = marked.withColumn("_unclear_text", F.when(unclear, text)).mapInPandas(
+    # Without nulls, pandas keeps the ids as whole numbers.
+    known = marked.withColumns({"_unclear_text": F.when(unclear, text), "_id": F.coalesce("_id", F.lit(0))})
+    pieces = known.mapInPandas(
         _cut_blocks(length), "key long, doc_id long, start long, data binary, repeated boolean"
     )
     single = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInPandas(

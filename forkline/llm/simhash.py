@@ -123,6 +123,34 @@ def fingerprint_links(prints: DataFrame, max_bits: int, tree_size: int = TREE_SI
     return pairs.mapInPandas(search, "a long, b long").distinct()
 
 
+def first_of_each_group(
+    docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One whole row of every group of near-duplicates.
+
+    It is the row with the smallest id; rows without an id come last, and the hash
+    of the text decides between rows with equal ids.  Ids need not be unique.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            prints = np.array([fingerprint(text, shingle) for text in batch["text"]], dtype=np.uint64)
+            yield batch[["_id", "_hash"]].assign(print=prints.view(np.int64))
+
+    shared_dir(docs.sparkSession)
+    text = F.col(f"`{text_col}`")
+    keyed = docs.withColumns({
+        "_id": F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(2**63 - 1)), "_hash": F.xxhash64(text),
+    })
+    prints = keyed.select("_id", "_hash", text.alias("text")).mapInPandas(read, "_id long, _hash long, print long")
+    classes = prints.groupBy("print").agg(F.min(F.struct("_id", "_hash")).alias("first")).checkpoint()
+    roots = connected_components(fingerprint_links(classes, max_bits))
+    grouped = classes.join(roots, classes["print"] == roots["node"], "left")
+    kept = grouped.groupBy(F.coalesce("root", "print")).agg(F.min("first").alias("first")).select("first.*")
+    # Equal rows are merged before they are shuffled, so many of them do not meet in one task.
+    return keyed.dropDuplicates(["_id", "_hash"]).join(kept, ["_id", "_hash"], "left_semi").select(docs.columns)
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

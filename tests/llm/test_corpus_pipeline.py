@@ -17,3 +17,17 @@ def test_stages_drop_copies_and_toxic_texts_and_pack_the_rest(spark, tmp_path):
     cut = corpus_pipeline.cut_repeated_passages(spark, docs.where("doc_id > 2"), str(tmp_path))
     kept = {r.doc_id: r.text for r in cut.collect()}
     assert cut.columns == docs.columns and kept == {3: texts[3], 4: prose(4, 70) + " ", 5: None}
+
+
+def test_documents_without_an_id_of_their_own_are_kept(spark, tmp_path):
+    shared = prose(7, 40)
+    rows = [
+        (None, prose(1, 90)), (None, prose(1, 90)), (None, prose(2, 90)), (5, prose(3, 90)), (5, f"{prose(4, 90)}#{shared}"),
+        (6, prose(2, 90)), (7, f"{prose(8, 90)}|{shared}"), (None, f"{prose(9, 90)}+{shared}"),
+    ]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    found = {(r.doc_id, r.text) for r in kept.collect()}
+    assert kept.count() == 6 and found == {rows[0], *rows[3:]}
+    cut = {(r.doc_id, r.text) for r in corpus_pipeline.cut_repeated_passages(spark, kept, str(tmp_path)).collect()}
+    assert cut == {rows[0], rows[3], (5, f"{prose(4, 90)}#"), rows[5], rows[6], (None, f"{prose(9, 90)}+")}
