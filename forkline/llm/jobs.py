@@ -87,5 +87,5 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of every distinct word in the documents, and what they decode to."""
-    return sentence_pieces.encode_corpus(_table(spark, folder, "documents"), vocabulary_file("piece_bpe_32k.model"))
+    """Piece ids of every document, and the text they decode to."""
+    return sentence_pieces.encode_documents(_table(spark, folder, "documents"), vocabulary_file("piece_bpe_32k.model"))

@@ -3,8 +3,11 @@
 Every distinct word becomes a lattice: all its substrings up to the longest
 piece are exploded and joined to the piece table, and the matches are grouped
 by word again.  The best-scoring path is found by folding over the word's
-positions.  Distinct words stay partitioned by word throughout, so only they are
-shuffled, and the vocabulary, whose size is fixed, is sent to every task.
+positions.  The vocabulary, whose size is fixed, is sent to every task.
+
+Documents are put together from their encoded words.  Frequent words are sent to
+every task: a word is frequent if it makes up one of ``HEAD`` parts of the corpus, so
+there are at most that many.  All others are joined, once for each document.
 
 Segmentation follows the piece scores (Viterbi).  For a vocabulary trained by
 pair merges that is a valid encoding which decodes to the same text, though a tokenizer
@@ -13,12 +16,19 @@ that replays the merges may cut some words differently.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkline.session import shared_dir
+
 SPACE = "▁"
+#: Where a text is cut into words.
+CUT = rf"(?<=[^{SPACE}])(?={SPACE})|(?<=\n)|(?=\n)"
+HEAD = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -54,8 +64,7 @@ def corpus_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     holds, stand alone.
     """
     text = F.translate(F.concat(F.lit(" "), F.col(f"`{text_col}`")), " ", SPACE)
-    cut = rf"(?<=[^{SPACE}])(?={SPACE})|(?<=\n)|(?=\n)"
-    words = docs.where(F.char_length(F.col(f"`{text_col}`")) > 0).select(F.explode(F.split(text, cut)).alias("word"))
+    words = docs.where(F.char_length(F.col(f"`{text_col}`")) > 0).select(F.explode(F.split(text, CUT)).alias("word"))
     return words.where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
 
 
@@ -132,3 +141,58 @@ def encode_corpus(docs: DataFrame, model_file: str, text_col: str = "text") -> D
     pieces = Pieces.load(model_file)
     encoded = encode_words(corpus_words(docs, text_col), pieces)
     return encoded.select(F.translate("word", SPACE, " ").alias("word"), "n", "ids", decode(F.col("ids"), pieces).alias("decoded"))
+
+
+def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every document as pieces: its id, ids and decoded, the text that these ids spell.
+
+    Null and empty texts have no ids and decode to an empty text; null ids stay;
+    repeated rows each give a row; other columns are ignored.
+    """
+    shared_dir(docs.sparkSession)
+    pieces = Pieces.load(model_file)
+    encoded = encode_words(corpus_words(docs, text_col), pieces).checkpoint()
+    frequent = max(1, (encoded.agg(F.sum("n")).first()[0] or 0) / HEAD)
+    head = {row.word: row.ids for row in encoded.where(F.col("n") >= frequent).select("word", "ids").collect()}
+    shared = docs.sparkSession.sparkContext.broadcast((head, pieces))
+
+    def words_of(text: str) -> list[str]:
+        return [word for word in re.split(CUT, f" {text}".replace(" ", SPACE)) if word] if text else []
+
+    @F.pandas_udf("array<string>")
+    def rare_words(texts: pd.Series) -> pd.Series:
+        known = shared.value[0]
+        return texts.map(lambda text: [word for word in set(words_of(text)) if word not in known])
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def put_together(texts: pd.Series, rare: pd.Series) -> pd.DataFrame:
+        known, vocabulary = shared.value
+        written = [piece.replace(SPACE, " ").encode() for piece in vocabulary.texts]
+        if vocabulary.first_byte >= 0:
+            written[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
+        found = []
+        for text, words in zip(texts, rare):
+            own = {word["word"]: word["ids"] for word in words}
+            ids = [i for word in words_of(text) for i in (known[word] if word in known else own[word])]
+            found.append((ids, b"".join([written[i] for i in ids]).decode()[1:]))
+        return pd.DataFrame(found, columns=["ids", "decoded"])
+
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").alias("id"),
+        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"),
+    )
+    # The text travels once, under a word that no text has, and not with every word.
+    whole = F.struct("id", "text")
+    text_row = F.struct(whole.alias("doc"), F.concat(F.lit("\n"), F.col("row").cast("string")).alias("word"))
+    word_rows = F.transform(
+        rare_words("text"), lambda word: F.struct(F.when(F.lit(False), whole).alias("doc"), word.alias("word"))
+    )
+    parts = rows.select("row", F.inline(F.concat(F.array(text_row), word_rows)))
+    others = encoded.where(F.col("n") < frequent).select("word", "ids")
+    grouped = parts.join(others, "word", "left").groupBy("row").agg(
+        F.first("doc", ignorenulls=True).alias("doc"),
+        F.collect_list(F.when(F.col("doc").isNull(), F.struct("word", "ids"))).alias("rare"),
+    )
+    return grouped.select("doc.id", put_together("doc.text", "rare").alias("found")).select(
+        F.col("id").alias(id_col), "found.ids", "found.decoded"
+    )
