@@ -67,11 +67,6 @@ def hour_label_12h(hour: str | Column) -> Column:
     return F.concat(twelve.cast("string"), F.when(h < 12, F.lit(" AM")).otherwise(F.lit(" PM")))
 
 
-def hour_label_24h(hour: str | Column) -> Column:
-    """Hour as ``13:00``."""
-    return F.format_string("%02d:00", col_(hour))
-
-
 def month_label(ts: str | Column) -> Column:
     """Timestamp as ``yyyy-MM`` text."""
     return F.date_format(col_(ts), "yyyy-MM")
@@ -97,8 +92,3 @@ def money_text(c: str | Column) -> Column:
 def rating_text(c: str | Column) -> Column:
     """Rating with one decimal and a star, as ``4.4★``."""
     return F.concat(F.format_number(round_half_away(c, 1), 1), F.lit("★"))
-
-
-def percent_text(fraction: str | Column, places: int = 1) -> Column:
-    """A fraction as percent text, ``0.4567`` -> ``45.7%``."""
-    return F.concat(F.format_number(round_half_away(col_(fraction) * 100.0, places), places), F.lit("%"))

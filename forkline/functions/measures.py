@@ -2,7 +2,7 @@
 
 Sums of doubles depend on the order in which partitions are combined, so the
 same query could return different last digits on different cluster layouts.
-Money and measures are therefore summed as ``decimal(28,6)``: exact addition,
+Money and measures are therefore summed as ``decimal(28,12)``: exact addition,
 independent of partitioning, cast back to double at the end.  Means are such a
 sum divided by the count.  Time differences are summed as whole microseconds.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUM_TYPE = "decimal(28,6)"
+SUM_TYPE = "decimal(28,12)"
 MICROS_PER_MINUTE = 60_000_000.0
 MICROS_PER_DAY = 86_400_000_000
 
@@ -34,10 +34,6 @@ def dec_sum(c: str | Column) -> Column:
     return F.sum(dec(c))
 
 
-def to_double(c: str | Column) -> Column:
-    return col_(c).cast("double")
-
-
 def exact_sum(c: str | Column) -> Column:
     """Sum of a double measure, exact and independent of partitioning."""
     return F.sum(dec(c)).cast("double")
@@ -53,15 +49,6 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den)
 
 
-def percent_of(flag: Column, den: Column | None = None) -> Column:
-    """100 times the rows where ``flag`` is true over ``den`` (default: rows).
-
-    A null flag counts as not met.
-    """
-    den = F.count(F.lit(1)) if den is None else den
-    return F.try_divide(F.count_if(flag).cast("double") * 100.0, den)
-
-
 def round_half_away(c: str | Column, places: int = 2) -> Column:
     """Round half away from zero to ``places`` decimals.
 
@@ -78,11 +65,6 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", col_(start), col_(end))
 
 
-def minutes_between(start: str | Column, end: str | Column) -> Column:
-    """Signed, fractional minutes from ``start`` to ``end``."""
-    return micros_between(start, end) / MICROS_PER_MINUTE
-
-
 def floor_days_between(start: str | Column, end: str | Column) -> Column:
     """Whole elapsed days of 24 hours, floored (negative spans go down)."""
     return F.floor(micros_between(start, end) / float(MICROS_PER_DAY)).cast("bigint")
@@ -92,3 +74,8 @@ def micros_sum(c: str | Column) -> Column:
     """Overflow-safe exact sum of a microsecond count."""
     return F.sum(col_(c).cast("decimal(20,0)"))
 
+
+def clock_hour(c: str | Column) -> Column:
+    """The clock hour of a time without a zone, whatever the session's time zone."""
+    t = col_(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))

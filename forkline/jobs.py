@@ -14,10 +14,13 @@ change them (another slice, another as-of time, another k).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from forkline.operators import audits
+from forkline.operators import audits, identities
 from forkline.plans import analytics as A
+from forkline.plans import baskets, coverage, cubes, forecast, history, warehouse, workload
 from forkline.plans import charts as C
 from forkline.plans import curation as U
 from forkline.plans import dashboard as D
@@ -26,11 +29,17 @@ from forkline.plans import pricing as P
 from forkline.plans import reports as R
 from forkline.plans import batch as L
 from forkline.schemas import RAW_TABLES
-from forkline.session import run_dir
+from forkline.session import job_dir, run_dir
 from forkline.sources import csv as csv_io
 from forkline.sources import jdbc
-from forkline.sources.tables import Tables
+from forkline.sources.snapshots import SnapshotTable
+from forkline.sources.table_sets import TableSet
+from forkline.sources.tables import Tables, read_table
 from forkline.streaming import feeds as S
+from forkline.streaming import sessions
+
+
+log = logging.getLogger(__name__)
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -589,6 +598,56 @@ def sliced_segment_mix(spark: SparkSession, root: str) -> DataFrame:
     return D.sliced_segment_mix(t.food_orders, t.restaurants, t.customers)
 
 
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """How many completed orders hold both of two menu items, for every pair that shares an order."""
+    t = _t(spark, root)
+    return baskets.items_bought_together(t.order_items, t.food_orders, t.menu_items)
+
+
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders, customers and revenue by area, cuisine and month, with every subtotal."""
+    t = _t(spark, root)
+    return cubes.revenue_cube(t.food_orders, t.restaurants)
+
+
+def peak_parallel_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Most deliveries under way at once per restaurant area and hour, and when."""
+    t = _t(spark, root)
+    return workload.peak_parallel_deliveries(t.deliveries, t.food_orders, t.restaurants)
+
+
+def delivery_coverage_map(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, their mean distance to the nearest restaurant, deliveries and late share per map cell."""
+    t = _t(spark, root)
+    return coverage.delivery_coverage_map(t.customers, t.restaurants, t.food_orders, t.deliveries)
+
+
+def orders_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales as they were known at the start of each month.
+
+    Stores every order version with the span in which it was current, and
+    answers from that table."""
+    versions = SnapshotTable(spark, job_dir(spark, "order_versions"))
+    versions.publish(history.order_versions(_t(spark, root).food_orders))
+    return history.monthly_sales_as_of(versions.read())
+
+
+def constrained_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw tables under their declared constraints; returns each refused row with the
+    constraint it breaks."""
+    return warehouse.constrained_load(_t(spark, root), TableSet(spark, job_dir(spark, "constrained_tables")))
+
+
+def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stored star schema and return its fact table of orders."""
+    return warehouse.star_schema_load(_t(spark, root), TableSet(spark, job_dir(spark, "star_schema")))
+
+
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Which sign-ups come from the same person, however email and phone are written."""
+    return identities.customer_identities(read_table(spark, root, "signups"))
+
+
 # -------------------------------------------------------------- streaming
 # The raw folder doubles as the landing folder of each feed: the stream
 # picks up the feed's file(s) and drains them (available-now trigger).
@@ -632,13 +691,44 @@ def late_delivery_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def app_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of the app's users, grouped from their events as they arrive."""
+    out, ckpt = _stream_dirs(spark, "app_sessions_stream")
+    return sessions.app_sessions_stream(spark, S.Feed(root, "events.parquet"), out, ckpt)
+
+
 # ----------------------------------------------------------------- models
 
+def _report_errors(spark: SparkSession, job: str, errors: DataFrame) -> None:
+    """Log a model's held-out error and store it under the job's shared folder."""
+    found = errors.collect()
+    log.info("%s: %s", job, found[0].asDict())
+    spark.createDataFrame(found, errors.schema).coalesce(1).write.json(f"{run_dir(spark, job)}/errors")
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Orders expected per area and hour of the two months after October 2023.
+
+    Logs and stores the forecast's error beside that of always predicting the past mean."""
+    t = _t(spark, root)
+    expected = forecast.demand_forecast(t.food_orders, t.restaurants)
+    _report_errors(spark, "demand_forecast", forecast.forecast_errors(expected, t.food_orders, t.restaurants))
+    return expected
+
+
+def demand_forecast_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Mean squared error of the hourly demand forecast beside that of always predicting the past mean."""
+    t = _t(spark, root)
+    expected = forecast.demand_forecast(t.food_orders, t.restaurants)
+    return forecast.forecast_errors(expected, t.food_orders, t.restaurants)
+
+
 def delivery_time_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the delivery-time model on orders placed before November 2023 and predict the duration
-    of every delivery."""
+    of every delivery; logs and stores its held-out error."""
     t = _t(spark, root)
-    predictions, _ = A.delivery_time_model(t.deliveries, t.food_orders, t.restaurants, t.drivers, t.customers)
+    predictions, errors = A.delivery_time_model(t.deliveries, t.food_orders, t.restaurants, t.drivers, t.customers)
+    _report_errors(spark, "delivery_time_model", errors)
     return predictions
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from forkline.functions.measures import floor_days_between
 from forkline.operators import rules
 from forkline.operators.enrichment import ts_literal
+from forkline.operators.versions import latest_versions
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,9 @@ def duration_features(examples: DataFrame) -> DataFrame:
 
 
 def duration_pipeline(seed: int = 7) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in DURATION_CATEGORIES]
+    idx = StringIndexer(
+        inputCols=DURATION_CATEGORIES, outputCols=[f"{c}_i" for c in DURATION_CATEGORIES], handleInvalid="keep"
+    )
     enc = OneHotEncoder(
         inputCols=[f"{c}_i" for c in DURATION_CATEGORIES], outputCols=[f"{c}_v" for c in DURATION_CATEGORIES],
         handleInvalid="keep",
@@ -71,7 +74,7 @@ def duration_pipeline(seed: int = 7) -> Pipeline:
         featuresCol="features", labelCol="label", lossType="absolute", maxDepth=4, maxIter=20, stepSize=0.3,
         seed=seed,
     )
-    return Pipeline(stages=[*idx, enc, asm, gbt])
+    return Pipeline(stages=[idx, enc, asm, gbt])
 
 
 def fit_duration_model(examples: DataFrame, train_end: dt.datetime = DEFAULT_TRAIN_END) -> tuple[PipelineModel, DataFrame]:
@@ -116,6 +119,11 @@ CHURN_NUMBERS = [
 ]
 
 
+def orders_known_at(food_orders: DataFrame, moment: dt.datetime) -> DataFrame:
+    """Each order's latest version among the rows recorded before ``moment``."""
+    return latest_versions(food_orders.where(F.col("updated_at") < ts_literal(moment)))
+
+
 def churn_features(customers: DataFrame, orders: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per customer with at least one order before ``as_of``: recency,
     tenure, frequency, spend, cancellations, recent activity, membership and
@@ -168,13 +176,13 @@ def churn_pipeline() -> Pipeline:
 
 
 def fit_churn_model(
-    customers: DataFrame, orders: DataFrame, observe_at: dt.datetime, horizon_days: int = CHURN_HORIZON_DAYS
+    customers: DataFrame, food_orders: DataFrame, observe_at: dt.datetime, horizon_days: int = CHURN_HORIZON_DAYS
 ) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the history before ``observe_at`` with labels from the
-    following horizon; a hash split of customer ids holds out a fifth of
+    """Fit on what the order feed held before ``observe_at``, with labels from
+    the following horizon; a hash split of customer ids holds out a fifth of
     them.  Returns the model and the held-out area under the ROC curve."""
-    feats = churn_features(customers, orders, observe_at)
-    labels = churn_labels(orders, observe_at, horizon_days)
+    feats = churn_features(customers, orders_known_at(food_orders, observe_at), observe_at)
+    labels = churn_labels(latest_versions(food_orders), observe_at, horizon_days)
     data = feats.join(labels, "customer_id", "left").withColumn(
         "label", F.when(F.col("active").isNull(), 1.0).otherwise(0.0)
     )

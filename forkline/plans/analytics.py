@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from forkline.functions.labels import month_label, or_unknown
 from forkline.operators import matching, sketches
 from forkline.operators.versions import completed, distinct_on_key
 from forkline.plans.common import SQL_CURRENT_ORDERS, orders_now, present
+from forkline.session import shared_dir
 
 
 def approx_monthly_active_customers(food_orders: DataFrame) -> DataFrame:
@@ -97,26 +100,29 @@ def delivery_time_model(
     Returns (predictions, held-out metrics)."""
     from forkline.operators import models
 
-    examples = delivery_examples(deliveries, food_orders, restaurants, drivers, customers)
+    shared_dir(deliveries.sparkSession)
+    # Training reads the examples many times; stored, their joins run once.
+    examples = delivery_examples(deliveries, food_orders, restaurants, drivers, customers).checkpoint()
     model, metrics = models.fit_duration_model(examples)
     return models.score_durations(model, examples), metrics
 
 
-def churn_model(customers: DataFrame, food_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Churn probability of every customer with orders, as of the end of the
-    history, from a model trained on an earlier observation point whose
-    outcome is known.  Returns (scores, held-out metrics)."""
-    import datetime as dt
-
+def churn_model(
+    customers: DataFrame,
+    food_orders: DataFrame,
+    observe_at: dt.datetime = dt.datetime(2023, 10, 1),
+    score_at: dt.datetime = dt.datetime(2024, 1, 1),
+) -> tuple[DataFrame, DataFrame]:
+    """Churn probability of every customer with orders, as of ``score_at``,
+    from a model trained on what was known at ``observe_at``, whose outcome
+    has been seen since.  Returns (scores, held-out metrics)."""
     from pyspark.ml.functions import vector_to_array
 
     from forkline.operators import models
 
-    cur = orders_now(food_orders, ["customer_id", "order_date", "status", "total"])
-    observe = dt.datetime(2023, 10, 1)
-    model, metrics = models.fit_churn_model(customers, cur, observe)
-    now = dt.datetime(2024, 1, 1)
-    feats = models.churn_features(customers, cur, now)
+    feed = food_orders.select("order_id", "customer_id", "order_date", "status", "total", "updated_at")
+    model, metrics = models.fit_churn_model(customers, feed, observe_at)
+    feats = models.churn_features(customers, models.orders_known_at(feed, score_at), score_at)
     scored = model.transform(feats)
     return (
         scored.select(

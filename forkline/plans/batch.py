@@ -335,7 +335,7 @@ def run_curated_sql(spark: SparkSession, curated_root: str, query: str, args: di
 
 #: An example analyst query: revenue and orders per payment method and status.
 PAYMENT_MIX_SQL = """
-SELECT payment_method, status, COUNT(*) AS orders, CAST(SUM(CAST(total AS DECIMAL(28,6))) AS DOUBLE) AS revenue
+SELECT payment_method, status, COUNT(*) AS orders, CAST(SUM(CAST(total AS DECIMAL(28,12))) AS DOUBLE) AS revenue
 FROM orders WHERE order_date >= CAST(:start AS TIMESTAMP_NTZ)
 GROUP BY payment_method, status ORDER BY payment_method, status
 """
@@ -344,7 +344,7 @@ GROUP BY payment_method, status ORDER BY payment_method, status
 CATEGORY_SALES_QUERY = """
 SELECT COALESCE(i.category, 'Unknown') AS category, COUNT(DISTINCT l.order_id) AS order_count,
        CAST(SUM(l.quantity) AS BIGINT) AS units,
-       CAST(SUM(CAST(l.quantity * COALESCE(l.price, 0.0) AS DECIMAL(28,6))) AS DOUBLE) AS sales
+       CAST(SUM(CAST(l.quantity * COALESCE(l.price, 0.0) AS DECIMAL(28,12))) AS DOUBLE) AS sales
 FROM order_items l JOIN orders o ON l.order_id = o.order_id JOIN menu_items i ON l.item_id = i.item_id
 WHERE o.status = 'Completed'
 GROUP BY COALESCE(i.category, 'Unknown')

@@ -89,19 +89,19 @@ SQL_DISTINCT_DELIVERIES = (
     "dlv AS (SELECT *, date_diff('microsecond', estimated_delivery_time, "
     "actual_delivery_time) AS delay_us FROM (SELECT DISTINCT * FROM deliveries))"
 )
-SQL_MEAN_TIP = "mt AS (SELECT CAST(SUM(CAST(tip AS DECIMAL(28,6))) AS DOUBLE) / COUNT(tip) AS m FROM cur)"
+SQL_MEAN_TIP = "mt AS (SELECT CAST(SUM(CAST(tip AS DECIMAL(28,12))) AS DOUBLE) / COUNT(tip) AS m FROM cur)"
 SQL_MEAN_RATING = (
-    "mr AS (SELECT CAST(SUM(CAST(customer_rating AS DECIMAL(28,6))) AS DOUBLE) "
+    "mr AS (SELECT CAST(SUM(CAST(customer_rating AS DECIMAL(28,12))) AS DOUBLE) "
     "/ COUNT(customer_rating) AS m FROM dlv)"
 )
 SQL_MEAN_RESTAURANT_RATING = (
-    "mrr AS (SELECT CAST(SUM(CAST(rating AS DECIMAL(28,6))) AS DOUBLE) / COUNT(rating) AS m FROM restaurants)"
+    "mrr AS (SELECT CAST(SUM(CAST(rating AS DECIMAL(28,12))) AS DOUBLE) / COUNT(rating) AS m FROM restaurants)"
 )
 
 
 def sql_sum(expr: str) -> str:
     """SQL twin of :func:`forkline.functions.measures.exact_sum`."""
-    return f"CAST(SUM(CAST({expr} AS DECIMAL(28,6))) AS DOUBLE)"
+    return f"CAST(SUM(CAST({expr} AS DECIMAL(28,12))) AS DOUBLE)"
 
 
 def sql_round2(expr: str) -> str:

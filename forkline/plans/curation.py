@@ -124,8 +124,8 @@ def restaurant_rollup(restaurants: DataFrame, food_orders: DataFrame) -> DataFra
 
 RESTAURANT_ROLLUP_SQL = f"""
 WITH {SQL_CURRENT_ORDERS}, {SQL_MEAN_TIP},
-s AS (SELECT restaurant_id, COUNT(*) AS n, SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,6))) AS t,
-  SUM(CAST(COALESCE(tip, (SELECT m FROM mt)) AS DECIMAL(28,6))) AS tp FROM cur GROUP BY restaurant_id)
+s AS (SELECT restaurant_id, COUNT(*) AS n, SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,12))) AS t,
+  SUM(CAST(COALESCE(tip, (SELECT m FROM mt)) AS DECIMAL(28,12))) AS tp FROM cur GROUP BY restaurant_id)
 SELECT r.restaurant_id, COALESCE(s.n, 0) AS order_count,
   COALESCE(CAST(s.t AS DOUBLE) / s.n, 0.0) AS avg_order_value,
   COALESCE(CAST(s.tp AS DOUBLE) / s.n, 0.0) AS avg_tip, COALESCE(CAST(s.tp AS DOUBLE), 0.0) AS total_tips
@@ -148,7 +148,7 @@ def customer_rollup(customers: DataFrame, food_orders: DataFrame) -> DataFrame:
 
 
 _SQL_CUSTOMER_STATS = f"""{SQL_CURRENT_ORDERS},
-s AS (SELECT customer_id, COUNT(*) AS n, SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,6))) AS t,
+s AS (SELECT customer_id, COUNT(*) AS n, SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,12))) AS t,
   MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date
   FROM cur WHERE customer_id IS NOT NULL GROUP BY customer_id),
 c AS (SELECT DISTINCT customer_id FROM customers)"""

@@ -46,12 +46,6 @@ def finding_peak_hours(food_orders: DataFrame, rows: DataFrame | None = None) ->
     )
 
 
-def _share_of_completed(food_orders: DataFrame, columns: list[str], conds: dict[str, Column]) -> DataFrame:
-    orders = completed(orders_now(food_orders, columns + ["status"]))
-    n = F.count(F.lit(1))
-    return orders.agg(*[F.try_divide(F.count_if(c).cast("double"), n).alias(name) for name, c in conds.items()])
-
-
 def finding_meal_share(
     food_orders: DataFrame | None,
     lunch: tuple[int, int] = LUNCH_HOURS,
@@ -368,8 +362,8 @@ def findings_report(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
         "mean_late_percentage", fallback="No area has deliveries to measure lateness.")))
     top_r = finding_top_restaurant(fo, rs, rows=rep["popular_restaurants"])
     sentences.append(("top_restaurant", top_r, _or_none(
-        _fmt("%s (%s) leads with %d completed orders and $%.2f revenue.",
-             "name", "cuisine", "order_count", _money("total_revenue")),
+        _fmt("%s (%s, restaurant %s) leads with %d completed orders and $%.2f revenue.",
+             "name", "cuisine", "restaurant_id", "order_count", _money("total_revenue")),
         "restaurant_id", fallback="No restaurant has completed orders.")))
     mean_r = finding_restaurant_mean(fo, rs, rows=rep["popular_restaurants"])
     sentences.append(("restaurant_mean", mean_r, _or_none(
@@ -419,7 +413,8 @@ def findings_report(tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
         "top_value_cuisine", fallback="No cuisine has completed orders.")))
     day = finding_busiest_day(fo, rows=rep["weekly_trends"])
     sentences.append(("busiest_day", day, _or_none(
-        _fmt("%s is the busiest day with %d completed orders.", "busiest_day", "busiest_day_orders"),
+        _fmt("%s is the busiest day with %d completed orders; orders on %s have the highest mean value, $%.2f.",
+             "busiest_day", "busiest_day_orders", "top_value_day", _money("top_value_day_aov")),
         "busiest_day", fallback="There are no completed orders by day.")))
     wk = finding_weekend_share(fo, rows=rep["weekly_trends"])
     sentences.append(("weekend_share", wk, _or_none(
@@ -497,12 +492,12 @@ FINDING_BUSIEST_DAY_SQL = _pick(R.WEEKLY_TRENDS_SQL, {
 
 FINDING_LATE_RATE_SQL = f"""
 WITH rep AS ({R.DELIVERY_TIME_BY_AREA_SQL})
-SELECT CAST(SUM(CAST(late_percentage AS DECIMAL(28,6))) AS DOUBLE) / COUNT(late_percentage) AS mean_late_percentage FROM rep
+SELECT CAST(SUM(CAST(late_percentage AS DECIMAL(28,12))) AS DOUBLE) / COUNT(late_percentage) AS mean_late_percentage FROM rep
 """
 
 FINDING_ACTIVE_RATE_SQL = f"""
 WITH rep AS ({R.CUSTOMER_RETENTION_SQL})
-SELECT CAST(SUM(CAST(active_last_30_days_pct AS DECIMAL(28,6))) AS DOUBLE) / COUNT(active_last_30_days_pct)
+SELECT CAST(SUM(CAST(active_last_30_days_pct AS DECIMAL(28,12))) AS DOUBLE) / COUNT(active_last_30_days_pct)
   AS mean_active_pct FROM rep
 """
 

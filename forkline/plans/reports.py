@@ -269,7 +269,7 @@ def customer_retention(customers: DataFrame, food_orders: DataFrame, as_of: dt.d
 def _sql_customer_profiles(as_of: str = "2024-01-01 00:00:00") -> str:
     return f"""{SQL_CURRENT_ORDERS},
 cust AS (SELECT DISTINCT customer_id, segment, has_dashpass FROM customers),
-stats AS (SELECT customer_id, COUNT(*) AS order_count, SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,6))) AS spent_dec,
+stats AS (SELECT customer_id, COUNT(*) AS order_count, SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,12))) AS spent_dec,
   MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date
   FROM cur WHERE customer_id IS NOT NULL GROUP BY customer_id),
 prof AS (SELECT c.customer_id, c.segment, c.has_dashpass, COALESCE(s.order_count, 0) AS order_count,
@@ -663,7 +663,7 @@ def segment_dashpass_mix(customers: DataFrame, food_orders: DataFrame) -> DataFr
 SEGMENT_DASHPASS_MIX_SQL = f"""
 WITH {SQL_CURRENT_ORDERS},
 cust AS (SELECT DISTINCT customer_id, segment, has_dashpass FROM customers),
-pc AS (SELECT customer_id, COUNT(*) AS n, SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,6))) AS t
+pc AS (SELECT customer_id, COUNT(*) AS n, SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,12))) AS t
   FROM cur WHERE status = 'Completed' AND customer_id IS NOT NULL GROUP BY customer_id)
 SELECT COALESCE(c.segment, 'Unknown') AS segment, c.has_dashpass, COUNT(*) AS customer_count,
   COUNT(pc.n) AS ordering_customers, CAST(COALESCE(SUM(pc.n), 0) AS BIGINT) AS completed_orders,

@@ -68,6 +68,16 @@ DELIVERIES = _struct(
     ("issue_reported", S),
 )
 
+#: Sign-up forms; the same person may fill in several.
+SIGNUPS = _struct(
+    ("signup_id", S), ("name", S), ("email", S), ("phone", S), ("channel", S), ("signed_up_at", TS),
+)
+
+#: Events of the app's users.
+EVENTS = _struct(
+    ("event_id", T.LongType()), ("ts", TS), ("user_id", T.LongType()), ("event_type", S), ("value", D), ("props", S),
+)
+
 #: Raw tables in load order, with their declared schema.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "restaurants": RESTAURANTS,

@@ -109,9 +109,3 @@ def local_path(path: str) -> str:
 def is_local(path: str) -> bool:
     """True when ``path`` lives on this machine's file system."""
     return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder if needed; remote folders are made by Spark."""
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)

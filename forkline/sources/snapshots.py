@@ -103,11 +103,15 @@ class SnapshotTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.snapshot_path(sid))
         rows = self.spark.read.parquet(self.snapshot_path(sid)).count()
+        self.log_snapshot(sid, tag, rows)
+        return sid
+
+    def log_snapshot(self, snapshot_id: str, tag: str | None = None, rows: int | None = None) -> None:
+        """Put a snapshot whose files are all written in force."""
         line = self.spark.createDataFrame(
-            [(sid, tag, dt.datetime.now(dt.timezone.utc).isoformat(), rows)], LOG_SCHEMA
+            [(snapshot_id, tag, dt.datetime.now(dt.timezone.utc).isoformat(), rows)], LOG_SCHEMA
         )
         line.coalesce(1).write.mode("append").json(self.log_path)
-        return sid
 
 
 def publish_tables(

@@ -45,8 +45,3 @@ class Tables:
         if name.startswith("_") or name not in RAW_TABLES:
             raise AttributeError(name)
         return self[name]
-
-    def register_views(self, names=RAW_TABLES) -> None:
-        """Expose the tables as temporary views under their own names."""
-        for name in names:
-            self[name].createOrReplaceTempView(name)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forkline.functions.measures import clock_hour
 from forkline.operators.enrichment import delay_micros, late_flag
 from forkline.operators.upsert import ORDER_PARTITIONS, CurrentOrders, with_order_partitions
 from forkline.operators.versions import completed, latest_versions
@@ -49,7 +50,8 @@ class Feed:
         return reader.parquet(self.folder)
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def run_stream(writer, checkpoint: str, available_now: bool = True):
+    """Start a stream that keeps its progress in ``checkpoint``; by default, drain the feed and return."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -80,20 +82,13 @@ def order_feed_ingest(
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, tag=f"{checkpoint}#{batch_id}")
 
-    _run(feed.read(spark, FOOD_ORDERS).writeStream.foreachBatch(merge), checkpoint, available_now)
+    run_stream(feed.read(spark, FOOD_ORDERS).writeStream.foreachBatch(merge), checkpoint, available_now)
     stored = store.read()
     return spark.createDataFrame([], FOOD_ORDERS) if stored is None else stored
 
 
 # ------------------------------------------------------------ hourly orders
 
-def _hour(column: str) -> F.Column:
-    """The clock hour of a time without a zone, whatever the session's time zone."""
-    return F.make_timestamp_ntz(
-        F.year(column), F.month(column), F.day(column), F.hour(column), F.lit(0), F.lit(0)
-    )
-
-
 def hourly_orders_stream(
     spark: SparkSession,
     feed: Feed,
@@ -121,7 +116,7 @@ def hourly_orders_stream(
         tag = f"{checkpoint}#{batch_id}"
         if store.has_tag(tag):
             return
-        counts = batch.groupBy(_hour("order_date").alias("window_start")).agg(
+        counts = batch.groupBy(clock_hour("order_date").alias("window_start")).agg(
             F.count(F.lit(1)).alias("order_count")
         )
         if store.exists():
@@ -129,7 +124,7 @@ def hourly_orders_stream(
         merged = counts.groupBy("window_start").agg(F.sum("order_count").alias("order_count"))
         store.publish(merged, tag=tag)
 
-    _run(firsts.writeStream.foreachBatch(add), checkpoint, available_now)
+    run_stream(firsts.writeStream.foreachBatch(add), checkpoint, available_now)
     if not store.exists():
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, order_count bigint")
     out = store.read()
@@ -149,7 +144,7 @@ def daily_kpis(orders: DataFrame) -> DataFrame:
     return done.groupBy(F.to_date("order_date").alias("order_day")).agg(
         F.count(F.lit(1)).alias("completed_orders"),
         F.count_distinct("customer_id").alias("customers"),
-        F.sum(F.coalesce(F.col("total"), F.lit(0.0)).cast("decimal(28,6)")).cast("double").alias("revenue"),
+        F.sum(F.coalesce(F.col("total"), F.lit(0.0)).cast("decimal(28,12)")).cast("double").alias("revenue"),
     )
 
 
@@ -188,7 +183,7 @@ def live_kpis_stream(
             fresh = kept.unionByName(fresh)
         kpis.publish(fresh, tag=tag)
 
-    _run(feed.read(spark, FOOD_ORDERS).writeStream.foreachBatch(apply), checkpoint, available_now)
+    run_stream(feed.read(spark, FOOD_ORDERS).writeStream.foreachBatch(apply), checkpoint, available_now)
     if not kpis.exists():
         return spark.createDataFrame([], "order_day date, completed_orders bigint, customers bigint, revenue double")
     return kpis.read()
@@ -236,7 +231,7 @@ def delivery_feed_ingest(
         (d / 60_000_000.0).alias("delivery_delay_minutes"),
         late_flag(d).alias("is_late"),
     )
-    _run(rows.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, available_now)
+    run_stream(rows.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, available_now)
     return spark.read.schema(rows.schema).parquet(output)
 
 
@@ -277,7 +272,7 @@ def late_delivery_alerts_stream(
             alerts.select("delivery_id", "order_id", "driver_id", "restaurant_id", "area", "delay_minutes"), tag=tag
         )
 
-    _run(late.writeStream.foreachBatch(alert), checkpoint, available_now)
+    run_stream(late.writeStream.foreachBatch(alert), checkpoint, available_now)
     if not store.exists():
         return spark.createDataFrame(
             [], "delivery_id string, order_id string, driver_id string, restaurant_id string, area string, delay_minutes double"
@@ -303,7 +298,7 @@ SELECT date_trunc('hour', order_date) AS window_start, date_trunc('hour', order_
 LIVE_KPIS_STREAM_SQL = f"""
 WITH {_CUR}
 SELECT CAST(order_date AS DATE) AS order_day, COUNT(*) AS completed_orders, COUNT(DISTINCT customer_id) AS customers,
-  CAST(SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,6))) AS DOUBLE) AS revenue
+  CAST(SUM(CAST(COALESCE(total, 0.0) AS DECIMAL(28,12))) AS DOUBLE) AS revenue
 FROM cur WHERE status = 'Completed' GROUP BY 1
 """
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW = ("restaurants", "menu_items", "customers", "drivers", "food_orders", "order_items", "deliveries")
+RAW = ("restaurants", "menu_items", "customers", "drivers", "food_orders", "order_items", "deliveries", "signups", "events")
 
 
 def data_dir(name: str) -> str:

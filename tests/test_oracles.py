@@ -6,8 +6,12 @@ import pytest
 from compare import assert_same_rows, data_dir, duckdb_result, rows_of, spark_rows
 from forkline import jobs
 from forkline.operators import audits
-from forkline.plans import analytics, batch, charts, curation, dashboard, findings, pricing, reports
-from forkline.streaming import feeds
+from forkline.operators import identities
+from forkline.plans import (
+    analytics, baskets, batch, charts, coverage, cubes, curation, dashboard, findings, history, pricing, reports, warehouse,
+    workload,
+)
+from forkline.streaming import feeds, sessions
 
 CASES = {
     "peak_hours": reports.PEAK_HOURS_SQL,
@@ -87,6 +91,15 @@ CASES = {
     "curated_sql_query": batch.CATEGORY_SALES_SQL,
     "cohort_retention": analytics.COHORT_RETENTION_SQL,
     "sliced_segment_mix": dashboard.SLICED_SEGMENT_MIX_SQL,
+    "items_bought_together": baskets.ITEMS_BOUGHT_TOGETHER_SQL,
+    "revenue_cube": cubes.REVENUE_CUBE_SQL,
+    "peak_parallel_deliveries": workload.PEAK_PARALLEL_DELIVERIES_SQL,
+    "delivery_coverage_map": coverage.DELIVERY_COVERAGE_MAP_SQL,
+    "orders_as_of": history.ORDERS_AS_OF_SQL,
+    "constrained_load": warehouse.CONSTRAINED_LOAD_SQL,
+    "star_schema_load": warehouse.STAR_SCHEMA_LOAD_SQL,
+    "customer_identities": identities.CUSTOMER_IDENTITIES_SQL,
+    "app_sessions_stream": sessions.APP_SESSIONS_STREAM_SQL,
     "order_feed_ingest": feeds.ORDER_FEED_INGEST_SQL,
     "hourly_orders_stream": feeds.HOURLY_ORDERS_STREAM_SQL,
     "live_kpis_stream": feeds.LIVE_KPIS_STREAM_SQL,
