@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm import imatch, language_model, license_scan, nearest, packing, repeats, sentence_pieces, simhash, toxicity, url_filter
+from forkline.llm import (
+    imatch, language_model, lexical_search, license_scan, nearest, packing, repeats, sentence_pieces, simhash, token_counts,
+    toxicity, url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +92,14 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_words(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and the text they decode to."""
     return sentence_pieces.encode_documents(_table(spark, folder, "documents"), vocabulary_file("piece_bpe_32k.model"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with every benchmark item, ranked."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
