@@ -96,6 +96,10 @@ class Grammar:
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + features @ self.weights[1:], -30, 30)))
 
 
+#: Stems that a task counts before it passes the counts on.
+MOST_COUNTED = 100_000
+
+
 def _labelled(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` labelled texts, drawn by a hash of the id."""
     drawn = (
@@ -113,18 +117,24 @@ def _learn_stems(rows: DataFrame, most: int) -> dict[str, float]:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        by, docs = (Counter(), Counter()), Counter()
+
+        def counted() -> pd.DataFrame:
+            rows = [(stem, by[1][stem], by[0][stem], n) for stem, n in docs.items()]
+            for counter in (*by, docs):
+                counter.clear()
+            return pd.DataFrame(rows, columns=["stem", "toxic", "clean", "docs"])
+
         for batch in batches:
-            by, docs = (Counter(), Counter()), Counter()
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words = {w for w in WORD.findall((text or "").lower()) if len(w) >= STEM}
                 stems = Counter(w[:n] for w in words for n in range(STEM, min(len(w), 8) + 1))
                 stems.update(w + "$" for w in words)
                 by[toxic].update(stems)
                 docs.update(stems.keys())
-            yield pd.DataFrame(
-                [(stem, by[1][stem], by[0][stem], n) for stem, n in docs.items()],
-                columns=["stem", "toxic", "clean", "docs"],
-            )
+                if len(docs) > MOST_COUNTED:
+                    yield counted()
+        yield counted()
 
     rows = rows.dropDuplicates(["text"])
     sizes = dict(rows.groupBy("toxic").agg(F.sum(F.length("text"))).collect())
