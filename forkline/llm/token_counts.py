@@ -1,7 +1,7 @@
 """Number of tokens of every document, without tokenizing it.
 
 Byte-level tokenizers never join characters across the start of a white-space run,
-so a text falls into pre-tokens: a word with the white space before it.  Most
+so a text falls into pre-tokens: words with the white space before them, and punctuation.  Most
 texts use the same ones over and over.  The tokenizer counts the pieces of each
 distinct pre-token once; the counts are joined to how often each document uses
 it and summed.  No token ids are kept.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,17 +19,21 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: White space as tokenizers of this family see it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PRE_TOKEN = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: A word up to white space or punctuation, else all up to white space; no token crosses these borders.
+PRE_TOKEN = re.compile(f"[{SPACE}]*(?:[^\\W_]++(?=[!-/:-@\\[-`{{-~{SPACE}]|\\Z)|[^{SPACE}]+)|[{SPACE}]+")
 
 #: Most documents and characters whose pre-tokens are gathered at once.
-BLOCK_DOCS = 2048
-BLOCK_CHARS = 1 << 23
+BLOCK_DOCS = 8192
+BLOCK_CHARS = 1 << 25
+#: Uses of pre-tokens that a task keeps before it sums them.
+MOST_KEPT = 1 << 22
 
 
 @lru_cache(maxsize=2)
@@ -55,6 +60,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             start = end
 
 
+def _binary(values: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """Slices of ``values``, each as the bytes of its numbers."""
+    offsets = pa.array(ends * values.itemsize, pa.int32())
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())])
+
+
+def _values(column: pa.BinaryArray, kind: type) -> np.ndarray:
+    """All numbers of a column that :func:`_binary` made."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].view(kind)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokens of every document: ``id_col``, n_bytes (UTF-8) and n_tokens.
 
@@ -79,36 +96,84 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             yield batch.assign(pieces=np.fromiter(map(len, encoded), dtype=np.int64, count=len(batch)))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per block, each pre-token with the documents (by position) that use it and how often."""
+        """Per block, the documents (by position) that use a pre-token a certain number of times."""
         block_id = TaskContext.get().partitionId() << 32
         for block in _blocks(batches):
-            words: list[str] = []
-            times: list[int] = []
+            numbers: dict[str, int] = {}
+            words, times = array("q"), array("q")
             distinct_words = []
             for text in block["text"]:
                 counted = Counter(PRE_TOKEN.findall(text.as_py()))
-                words.extend(counted)
+                words.extend([numbers.setdefault(word, len(numbers)) for word in counted])
                 times.extend(counted.values())
                 distinct_words.append(len(counted))
-            codes, distinct = pd.factorize(np.array(words, dtype=object))
-            order = np.argsort(codes, kind="stable")
-            starts = np.searchsorted(codes[order], np.arange(len(distinct) + 1)).astype(np.int32)
-            positions = np.arange(len(block), dtype=np.int32)
-            users = np.repeat(positions, distinct_words)[order]
-            lists = [pa.ListArray.from_arrays(starts, pa.array(v, pa.int32())) for v in (users, np.array(times, dtype=np.int32)[order])]
-            ids = block["id"].combine_chunks()
-            none = np.zeros(len(distinct) + 1, dtype=np.int32)
-            lists += [pa.ListArray.from_arrays(none, pa.array([], t)) for t in (ids.type, pa.int64())]
-            yield pa.record_batch([pa.array(distinct, pa.string()), pa.array(np.full(len(distinct), block_id)), *lists], names)
+            word, often = np.array(words, dtype=np.int64), np.array(times, dtype=np.int64)
+            order = np.lexsort((often, word))
+            users = np.repeat(np.arange(len(block), dtype=np.uint16), distinct_words)[order]
+            word, often = word[order], often[order]
+            first = np.flatnonzero(np.append(True, (np.diff(word) != 0) | (np.diff(often) != 0))[: len(word)])
+            yield pa.record_batch([
+                pa.array(list(numbers), pa.string()).take(pa.array(word[first])), pa.array(np.full(len(first), block_id)),
+                pa.array(often[first]), _binary(users, np.append(first, len(word))),
+            ], names)
             # The documents themselves travel under the number of their block, so they spread like any pre-token.
-            whole = np.array([0, len(block)], dtype=np.int32)
-            own = [pa.ListArray.from_arrays(whole, v) for v in (
-                pa.array(positions), pa.array(np.zeros_like(positions)), ids, block["n_bytes"].combine_chunks(),
-            )]
-            yield pa.record_batch([pa.array([str(block_id)]), pa.array([block_id]), *own], names)
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, block.select(["id", "n_bytes"]).schema) as stream:
+                stream.write_table(block.select(["id", "n_bytes"]))
+            documents = pa.array([packed.getvalue().to_pybytes()], pa.binary())
+            yield pa.record_batch([pa.array([str(block_id)]), pa.array([block_id]), pa.array([0]), documents], names)
             block_id += 1
 
-    names = ["pre_token", "block", "users", "times", "ids", "n_bytes"]
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tokens per block and document, summed over the pre-tokens at hand."""
+        kept: list[np.ndarray] = []
+        size = 0
+
+        def summed() -> pa.RecordBatch:
+            places, tokens = (np.concatenate(c) if kept else np.empty(0, np.int64) for c in (kept[::2], kept[1::2]))
+            kept.clear()
+            order = np.argsort(places, kind="stable")
+            places = places[order]
+            first = np.flatnonzero(np.append(True, np.diff(places) != 0)[: len(places)])
+            sums = np.add.reduceat(tokens[order], first) if len(first) else tokens
+            blocks, users = places[first] >> 16, (places[first] & 0xFFFF).astype(np.uint16)
+            starts = np.flatnonzero(np.append(True, np.diff(blocks) != 0)[: len(blocks)])
+            ends = np.append(starts, len(blocks))
+            return pa.record_batch([pa.array(known[blocks[starts]]), _binary(users, ends), _binary(sums, ends)], sum_names)
+
+        numbers: dict[int, int] = {}
+        for batch in batches:
+            documents = batch.filter(pc.equal(batch["times"], 0))
+            yield pa.record_batch([documents["block"], documents["users"], pa.nulls(len(documents), pa.binary())], sum_names)
+            batch = batch.filter(pc.greater(batch["times"], 0))
+            # Blocks are numbered anew within the task, to fit one whole number with the position.
+            own = np.array([numbers.setdefault(b, len(numbers)) for b in batch["block"].to_pylist()], dtype=np.int64)
+            known = np.array(list(numbers), dtype=np.int64)
+            users = _values(batch["users"], np.uint16)
+            uses = pc.binary_length(batch["users"]).to_numpy() // 2
+            tokens = pc.multiply(batch["times"], batch["pieces"]).to_numpy()
+            kept += [np.repeat(own << 16, uses) + users, np.repeat(tokens, uses)]
+            size += len(users)
+            if size > MOST_KEPT:
+                yield summed()
+                size = 0
+                numbers.clear()
+        if kept:
+            yield summed()
+
+    def finish(parts: pa.Table) -> pa.Table:
+        """The documents of one block with all their tokens."""
+        total = documents = None
+        for part in sorted(parts.to_pylist(), key=lambda part: part["tokens"] is not None):
+            if part["tokens"] is None:
+                documents = pa.ipc.open_stream(part["users"]).read_all()
+                total = np.zeros(len(documents), dtype=np.int64)
+            else:
+                total[np.frombuffer(part["users"], np.uint16)] += np.frombuffer(part["tokens"], np.int64)
+        return pa.table([documents["id"], documents["n_bytes"], pa.array(total)], [id_col, "n_bytes", "n_tokens"])
+
+    names = ["pre_token", "block", "times", "users"]
+    sum_names = ["block", "users", "tokens"]
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     rows = docs.select(
         F.col(f"`{id_col}`").alias("id"), text.alias("text"), F.char_length(text).cast("long").alias("n_chars"),
@@ -117,15 +182,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     pieces = rows.select("text", "n_chars").mapInArrow(distinct_pre_tokens, "pre_token string").distinct().mapInPandas(
         count_pieces, "pre_token string, pieces long"
     )
-    id_type = docs.schema[id_col].dataType.simpleString()
-    used = rows.mapInArrow(
-        frequencies, f"pre_token string, block long, users array<int>, times array<int>, ids array<{id_type}>, n_bytes array<long>"
-    )
+    used = rows.mapInArrow(frequencies, "pre_token string, block long, times long, users binary")
     # A left join, as a block's own row has no pieces; Spark splits the rows of a pre-token that very many blocks use.
-    uses = used.join(pieces, "pre_token", "left").select(
-        "block", "pieces", F.inline(F.arrays_zip("users", "times", "ids", "n_bytes")).alias("user", "times", "id", "n_bytes")
+    sums = used.join(pieces, "pre_token", "left").select("block", "times", "users", "pieces").mapInArrow(
+        add_up, "block long, users binary, tokens binary"
     )
-    return uses.groupBy("block", "user").agg(
-        F.max("id").alias(id_col), F.max("n_bytes").alias("n_bytes"),
-        F.coalesce(F.sum(F.col("times") * F.col("pieces")), F.lit(0)).alias("n_tokens"),
-    ).drop("block", "user")
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return sums.groupBy("block").applyInArrow(finish, f"`{id_col}` {id_type}, n_bytes long, n_tokens long")
