@@ -12,6 +12,7 @@ into full ones; at most one padded window per task remains.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,9 +21,13 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from forkline.llm.token_counts import SPACE
+
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_SPACE = re.compile(f"[{SPACE}]{{10000,}}")
+
 PACKED_SCHEMA = (
     "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 )
@@ -40,6 +45,22 @@ def byte_bpe(rank_file: str):
     )
 
 
+def token_ids(encoding, text: str) -> np.ndarray:
+    """Ids of a whole text; special strings in it count as their token."""
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The split pattern gives up on very long white space. Its last character belongs to what
+        # follows, all before is one piece.
+        parts, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts.append(encoding.encode_to_numpy(text[start : run.start()], allowed_special="all"))
+            parts.append(encoding._encode_single_piece(text[run.start() : end]))
+            start = end
+        return np.concatenate([*parts, encoding.encode_to_numpy(text[start:], allowed_special="all")])
+
+
 class SequencePacker:
     """Online sum-of-squares packing of token arrays into windows.
 
@@ -134,7 +155,7 @@ def pack_documents(
 
         def finished(batch: pd.DataFrame):
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all")
+                ids = token_ids(encoding, text or "")
                 yield from packer.add(doc_id, np.append(ids, end_id).astype("<u4"))
 
         for batch in batches:

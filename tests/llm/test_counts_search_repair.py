@@ -9,7 +9,7 @@ import pytest
 from test_corpus_operators import TEXTS, docs, no_docs, prose
 
 from forkline.llm import conversation_repair as repair
-from forkline.llm import lexical_search, token_counts
+from forkline.llm import lexical_search, packing, token_counts, toxicity
 
 SPACED = [
     "a  <|endoftext|> b\n\n x  y \x1c!\x1c z  q", "don't  stop\r\n\r\n  ", "\n", "word" * 9000, "日本語" * 3000,
@@ -109,3 +109,20 @@ def test_long_conversations_settle_while_they_are_read():
         most = max(most, open_steps)
     settled += search.finish()
     assert most < 40 and len([s for s in settled if s.edit != "I"]) == 20_000
+
+
+def test_packed_ids_equal_the_tokenizer(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encoding = packing.byte_bpe(tokenizer_file.replace(".json", ".tiktoken"))
+    long_space = ["a" + " " * 1_000_000 + "b <|endoftext|>", "\n" * 300_000, "é" + "\n" * 1_000_000 + "b" + " " * 20_000]
+    for text in [*filter(None, TEXTS), *SPACED, *long_space]:
+        assert packing.token_ids(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_empty_tables_and_null_texts_pass_the_scores(no_docs, docs):
+    grammar = toxicity.Grammar({})
+    assert toxicity.score_toxicity(no_docs, grammar).count() == 0
+    scored = toxicity.score_toxicity(docs, grammar).collect()  # an existing column named score is replaced
+    assert len(scored) == len(TEXTS) + 1 and all(0 <= r.score <= 1 for r in scored)
