@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from forkline.llm.token_counts import SPACE
+from forkline.llm.worker_memory import releases_memory
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -135,6 +136,7 @@ def pack_documents(
     empty table gives no rows.  ``rank_file`` must be readable on all workers.
     """
 
+    @releases_memory
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, packer = byte_bpe(rank_file), SequencePacker(window)
         sequence = TaskContext.get().partitionId() << 40

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forkline.llm.worker_memory import release, releases_memory
+
 MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 BYTE_RANKS = np.random.default_rng(3).integers(0, 2**64, 256, dtype=np.uint64)
 #: Bytes ranked at once: bounds memory and leaves 24 bits for a position.
@@ -165,6 +167,7 @@ def _anywhere(ranks: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _rank_blocks(length: int):
     """Blocks of all texts, those that repeat within the batch already marked."""
 
+    @releases_memory
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = blocks_of([(text or "").encode() for text in batch["text"]], length)
@@ -187,6 +190,7 @@ def _cut_blocks(length: int):
     anchor travel as single windows instead, each to its equals.
     """
 
+    @releases_memory
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, crowd = [], []
@@ -215,6 +219,7 @@ def _cut_blocks(length: int):
 def _compare_windows(length: int):
     """Spans of repeated windows, from rows in order of key, document and start."""
 
+    @releases_memory
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # A key may go on in the next batch: its strings so far, with the first place of each.
         last_key, seen, seen_places = None, np.array([], dtype=np.uint64), np.zeros((0, 2), dtype=np.int64)
@@ -297,6 +302,7 @@ def _remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
             kept.append(data[at : span["start"]])
             at = span["stop"]
         out.append((b"".join([*kept, data[at:]]), merged))
+    release()
     return pd.DataFrame(out, columns=["kept", "spans"])
 
 

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkline.llm.worker_memory import releases_memory
 from forkline.operators.components import connected_components
 from forkline.session import shared_dir
 
@@ -113,6 +114,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int, tree_size: int = TREE_SI
     searching = trees.select("mask", "bits", F.col("part").alias("other"), F.col("values").alias("queries"))
     pairs = trees.join(searching, ["mask", "bits"]).where("part <= other").select("values", "queries")
 
+    @releases_memory
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             links: set[tuple[int, int]] = set()
@@ -132,6 +134,7 @@ def first_of_each_group(
     of the text decides between rows with equal ids.  Ids need not be unique.
     """
 
+    @releases_memory
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(text, shingle) for text in batch["text"]], dtype=np.uint64)
@@ -163,6 +166,7 @@ def near_duplicates(
     an id.  Repeated rows are kept; other columns are ignored.
     """
 
+    @releases_memory
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(text, shingle) for text in batch["text"]], dtype=np.uint64)

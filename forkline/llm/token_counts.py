@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkline.llm.worker_memory import releases_memory
+
 #: White space as tokenizers of this family see it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word up to white space or punctuation, else all up to white space; no token crosses these borders.
@@ -82,6 +84,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     row; other columns are ignored; an empty table gives no rows.
     """
 
+    @releases_memory
     def distinct_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             found: set[str] = set()
@@ -89,12 +92,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 found.update(PRE_TOKEN.findall(text.as_py()))
             yield pa.record_batch([pa.array(list(found), pa.string())], ["pre_token"])
 
+    @releases_memory
     def count_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(tokenizer_file)
         for batch in batches:
             encoded = tokenizer.encode_batch_fast(batch["pre_token"].tolist(), add_special_tokens=False)
             yield batch.assign(pieces=np.fromiter(map(len, encoded), dtype=np.int64, count=len(batch)))
 
+    @releases_memory
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per block, the documents (by position) that use a pre-token a certain number of times."""
         block_id = TaskContext.get().partitionId() << 32
@@ -107,13 +112,18 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 words.extend([numbers.setdefault(word, len(numbers)) for word in counted])
                 times.extend(counted.values())
                 distinct_words.append(len(counted))
-            word, often = np.array(words, dtype=np.int64), np.array(times, dtype=np.int64)
-            order = np.lexsort((often, word))
+            vocabulary = pa.array(list(numbers), pa.string())
+            # Neighbours in the alphabet are alike, so the rows compress better.
+            alphabet = pc.sort_indices(vocabulary).to_numpy()
+            rank = np.empty(len(alphabet), dtype=np.int64)
+            rank[alphabet] = np.arange(len(alphabet))
+            word, often = rank[np.array(words, dtype=np.int64)], np.array(times, dtype=np.int64)
+            order = np.lexsort((word, often))
             users = np.repeat(np.arange(len(block), dtype=np.uint16), distinct_words)[order]
             word, often = word[order], often[order]
             first = np.flatnonzero(np.append(True, (np.diff(word) != 0) | (np.diff(often) != 0))[: len(word)])
             yield pa.record_batch([
-                pa.array(list(numbers), pa.string()).take(pa.array(word[first])), pa.array(np.full(len(first), block_id)),
+                vocabulary.take(pa.array(alphabet[word[first]])), pa.array(np.full(len(first), block_id)),
                 pa.array(often[first]), _binary(users, np.append(first, len(word))),
             ], names)
             # The documents themselves travel under the number of their block, so they spread like any pre-token.
@@ -124,6 +134,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             yield pa.record_batch([pa.array([str(block_id)]), pa.array([block_id]), pa.array([0]), documents], names)
             block_id += 1
 
+    @releases_memory
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tokens per block and document, summed over the pre-tokens at hand."""
         kept: list[np.ndarray] = []

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkline.llm.worker_memory import release, releases_memory
+
 # Seed words of the grammar, in English, German, French and Spanish.
 INSULTS = """asshole bastard bitch clown cretin disgusting dumb dumbass fool idiot idiots imbecile jerk loser losers
 moron morons pathetic retard scum scumbag stupid trash vermin worthless
@@ -116,6 +118,7 @@ def _learn_stems(rows: DataFrame, most: int) -> dict[str, float]:
     so a family of insults shows even in few documents; repeated texts count once.
     """
 
+    @releases_memory
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by, docs = (Counter(), Counter()), Counter()
 
@@ -184,6 +187,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000
     rows = _labelled(docs, labels, max_labelled)
     grammar = Grammar(_learn_stems(rows, max_stems))
 
+    @releases_memory
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             frame = pd.DataFrame([grammar.channels(text) for text in batch["text"]], columns=list(CHANNELS))
@@ -206,6 +210,7 @@ def score_toxicity(docs: DataFrame, grammar: Grammar, text_col: str = "text", sc
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         features = np.array([grammar.channels(text) for text in texts], dtype=float).reshape(-1, len(CHANNELS))
+        release()
         return pd.Series(grammar.scores(features))
 
     return docs.withColumn(score_col, score(F.col(f"`{text_col}`")))
