@@ -16,7 +16,7 @@ from forkline.session import run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the toxicity grammar rejects."""
+    """Drop the documents that the toxicity grammar rejects; null and empty texts stay."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scored = toxicity.score_toxicity(docs, toxicity.learn_grammar(docs, labels), score_col="_toxicity")
     return scored.where(F.col("_toxicity") < 0.3).select(docs.columns)
@@ -54,7 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the remaining texts into sequences of 2048 tokens."""
+    """Pack the remaining texts into sequences of 2048 tokens; a null text is just its end mark."""
     return packing.pack_documents(docs, vocabulary_file("byte_bpe_50k.tiktoken"))
 
 
