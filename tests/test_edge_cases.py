@@ -186,3 +186,17 @@ def test_later_version_replaces_earlier(spark):
         ],
     )
     assert reports.peak_hours(tt["food_orders"]).count() == 0
+
+
+def test_conforming_fills_absent_columns_and_drops_values_of_another_type(spark):
+    from forkline.operators.cleaning import conform
+    from forkline.schemas import ORDERS
+
+    # Made-up rows: one value is no number, one no time, and most columns are absent.
+    rows = [("7.5", "two", "o1", "2023-05-01 10:00:00", True), (None, "3", "o2", "soon", False)]
+    found = conform(spark.createDataFrame(rows, "total string, items_count string, order_id string, order_date string, extra boolean"), ORDERS)
+    assert [(f.name, f.dataType) for f in found.schema] == [(f.name, f.dataType) for f in ORDERS]
+    first, second = found.collect()
+    assert (first.order_id, first.total, first.items_count, str(first.order_date)) == ("o1", 7.5, None, "2023-05-01 10:00:00")
+    assert (second.total, second.items_count, second.order_date) == (None, 3, None)
+    assert first.customer_id is None and first.status is None

@@ -13,21 +13,47 @@ def test_report_rows_and_values(spark):
     assert tuple(r.topic for r in rows) == findings.TOPICS
     text = {r.topic: r.text for r in rows}
 
-    peak = findings.finding_peak_hours(t.food_orders).first()
-    assert f"{peak.busiest_hour_orders}" in text["peak_hour"]
-    assert f"{peak.top_value_hour_aov:.2f}" in text["peak_value_hour"]
+    def one(finding, *tables):
+        return finding(*[t[name] for name in tables]).first()
 
-    meal = findings.finding_meal_share(t.food_orders).first()
-    assert f"{meal.lunch_share * 100:.1f}%" in text["meal_share"]
-
-    top = findings.finding_top_restaurant(t.food_orders, t.restaurants).first()
-    assert str(top.order_count) in text["top_restaurant"] and top.name in text["top_restaurant"]
-
-    cuisines = findings.finding_top_cuisines(t.food_orders, t.restaurants).first()
-    assert cuisines.top_cuisine in text["top_cuisine"] and str(cuisines.top_cuisine_orders) in text["top_cuisine"]
-
-    weekend = findings.finding_weekend_share(t.food_orders).first()
-    assert f"{weekend.weekend_share * 100:.1f}%" in text["weekend_share"]
+    peak = one(findings.finding_peak_hours, "food_orders")
+    meal = one(findings.finding_meal_share, "food_orders")
+    areas = one(findings.finding_area_extremes, "deliveries", "food_orders", "restaurants")
+    late = one(findings.finding_late_rate, "deliveries", "food_orders", "restaurants")
+    top = one(findings.finding_top_restaurant, "food_orders", "restaurants")
+    mean = one(findings.finding_restaurant_mean, "food_orders", "restaurants")
+    segments = one(findings.finding_segment_contrast, "customers", "food_orders")
+    active = one(findings.finding_active_rate, "customers", "food_orders")
+    lift = one(findings.finding_subscription_lift, "food_orders", "customers")
+    fee = one(findings.finding_fee_savings, "food_orders", "customers")
+    vehicles = one(findings.finding_best_vehicles, "deliveries", "drivers")
+    cuisines = one(findings.finding_top_cuisines, "food_orders", "restaurants")
+    day = one(findings.finding_busiest_day, "food_orders")
+    weekend = one(findings.finding_weekend_share, "food_orders")
+    stated = {
+        "peak_hour": [peak.busiest_hour, peak.busiest_hour_orders],
+        "peak_value_hour": [peak.top_value_hour, peak.top_value_hour_aov],
+        "meal_share": [f"{meal.lunch_share * 100:.1f}%", f"{meal.dinner_share * 100:.1f}%"],
+        "fastest_area": [areas.fastest_area, areas.fastest_minutes],
+        "slowest_area": [areas.slowest_area, areas.slowest_minutes],
+        "late_rate": [f"{late.mean_late_percentage:.1f}%"],
+        "top_restaurant": [top.restaurant_id, top.name, top.cuisine, top.order_count, top.total_revenue],
+        "restaurant_mean": [mean.top20_mean_orders],
+        "segment_contrast": list(segments),
+        "active_rate": [f"{active.mean_active_pct:.1f}%"],
+        "subscription_lift": [f"{lift.orders_per_customer_lift * 100:+.1f}%", f"{lift.aov_difference:+.2f}"],
+        "fee_savings": [fee.fee_savings],
+        "fastest_vehicle": [vehicles.fastest_vehicle, vehicles.fastest_minutes],
+        "best_rated_vehicle": [vehicles.best_rated_vehicle, vehicles.best_rating],
+        "top_cuisine": [cuisines.top_cuisine, cuisines.top_cuisine_orders, cuisines.top_cuisine_restaurants],
+        "top_value_cuisine": [cuisines.top_value_cuisine, cuisines.top_value_aov],
+        "busiest_day": [day.busiest_day, day.busiest_day_orders, day.top_value_day, day.top_value_day_aov],
+        "weekend_share": [f"{weekend.weekend_share * 100:.1f}%"],
+    }
+    assert set(stated) == set(findings.TOPICS)
+    for topic, values in stated.items():
+        for value in values:
+            assert (f"{value:.2f}" if isinstance(value, float) else str(value)) in text[topic], (topic, value)
 
 
 def test_report_keeps_rows_without_values(spark):
