@@ -5,6 +5,10 @@ say nothing, rare ones are often typing errors.  A document's distinct lexicon
 terms are sorted and hashed once for each of several random subsets of the
 lexicon.  Subsets come in four sizes, so that short and long documents both
 have some that a change of a few passages leaves alone.
+
+A text with few lexicon terms is filled up with its other terms, those held by
+the fewest texts first.  So a large group of near copies, whose words are all
+common because of the group itself, still has fingerprints that survive a change.
 """
 
 from __future__ import annotations
@@ -12,12 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Share of the documents that a lexicon term occurs in.  As a document has a
+#: Share of the distinct texts that a lexicon term occurs in.  As a document has a
 #: limited number of distinct terms, the lower end bounds the lexicon whatever
 #: the size of the corpus: at most that number divided by the share.
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
 #: Each subset size is a quarter of the one before; 16 subsets of each.
 SIZES, SUBSETS = 4, 16
+#: Texts with fewer lexicon terms than this are filled up with others.
+LEAST_TERMS = 16
+#: A subset's hash has this many bits of its own, below the subset's number.
+HASH_BITS = 56
 
 
 def distinct_terms(text: Column) -> Column:
@@ -25,33 +33,43 @@ def distinct_terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Hashes of the terms within the frequency band, over all documents."""
-    total = docs.count()
-    terms = docs.select(F.explode(distinct_terms(F.col(text_col))).alias("term")).where("term <> ''")
-    seen = terms.groupBy(F.xxhash64("term").alias("term")).count()
-    return seen.where(F.col("count").between(max(2, LEAST_SHARE * total), max(2, MOST_SHARE * total))).select("term")
+    """Hashes of all but the rare terms, over all distinct texts.
+
+    ``place`` is 0 for lexicon terms, and for more common ones the number of texts
+    that hold them.
+    """
+    text = F.col(text_col)
+    total = docs.select(F.xxhash64(text)).distinct().count()
+    terms = docs.select(text).distinct().select(F.explode(distinct_terms(text)).alias("term")).where("term <> ''")
+    seen = terms.groupBy(F.xxhash64("term").alias("term")).count().where(F.col("count") >= max(2, LEAST_SHARE * total))
+    common = F.col("count") > max(2, MOST_SHARE * total)
+    return seen.select("term", F.when(common, F.col("count")).otherwise(0).alias("place"))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Share of equal hashes among the subsets that either document has terms of."""
-    subsets = [F.transform(hashes, lambda x: F.shiftright(x, 16)) for hashes in (one, other)]
+    subsets = [F.transform(hashes, lambda x: F.shiftright(x, HASH_BITS)) for hashes in (one, other)]
     return F.size(F.array_intersect(one, other)) / F.size(F.array_union(*subsets))
 
 
 def as_text(signature: Column) -> Column:
-    return F.array_join(F.transform(signature, lambda x: F.lpad(F.lower(F.hex(x)), 6, "0")), "")
+    return F.array_join(F.transform(signature, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
+
+
+def numbered(number: Column, value: Column) -> Column:
+    """A subset's number and its hash in one."""
+    return F.shiftleft(number.cast("long"), HASH_BITS).bitwiseOR(value.bitwiseAND((1 << HASH_BITS) - 1))
 
 
 def subset_hashes(terms: Column, part: Column) -> Column:
     """Hashes of sorted terms that end in ``part``, once for every subset size.
 
     Subset n takes the terms whose hash ends in n % 16, of a lexicon thinned to a
-    quarter n // 16 times.  A hash is n * 65536 plus 16 bits; empty subsets have none.
+    quarter n // 16 times.  Empty subsets have no hash.
     """
     def hashed(size: int) -> Column:
         own = F.filter(terms, lambda t: t.bitwiseAND((4**size - 1) << 8) == 0) if size else terms
-        number = (part + size * SUBSETS) * 65536
-        return F.when(F.size(own) > 0, (number + F.pmod(F.xxhash64(own), F.lit(65536))).cast("int"))
+        return F.when(F.size(own) > 0, numbered(part + size * SUBSETS, F.xxhash64(own)))
 
     return F.array_compact(F.array(*[hashed(size) for size in range(SIZES)]))
 
@@ -60,8 +78,8 @@ def fingerprint(rows: DataFrame, terms: DataFrame, keys: list[str], texts: list[
     """Signatures of the text columns: the sorted hashes of all subsets with terms.
 
     ``keys`` tell rows apart; all other columns are kept.  A text without any
-    lexicon term has a hash of its own.  ``rows`` should be partitioned by some of
-    the keys: then only the small lexicon travels.
+    term has a hash of its own.  ``rows`` should be partitioned by some of
+    the keys: then only the small table of terms travels.
     """
     others = [c for c in rows.columns if c not in keys + texts]
     rest = F.struct(*others, *[F.xxhash64(text).alias(f"_hash_{text}") for text in texts])
@@ -72,11 +90,21 @@ def fingerprint(rows: DataFrame, terms: DataFrame, keys: list[str], texts: list[
     words = rows.select(*keys, F.inline(F.array(*bodies))).select(
         *keys, "_text", "_rest", F.explode(distinct_terms(F.col("_body"))).alias("word")
     ).where("word <> '' or _text < 0")
-    known = terms.unionByName(terms.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term")))
-    found = words.withColumn("term", F.xxhash64("word")).join(F.broadcast(known), "term")
-    parts = found.groupBy(*keys, "_text", F.col("term").bitwiseAND(SUBSETS - 1).alias("_part")).agg(
-        F.sort_array(F.collect_list("term")).alias("_terms"), F.first("_rest", ignorenulls=True).alias("_rest")
+    found = words.withColumn("term", F.xxhash64("word")).join(F.broadcast(terms), "term", "left")
+    # Terms that are not listed are held by fewer texts than any listed one.
+    spare = F.struct(F.coalesce("place", F.lit(2**62)).alias("place"), "term")
+    held = found.groupBy(*keys, "_text").agg(
+        F.collect_list(F.when(F.col("place") == 0, F.col("term"))).alias("_terms"),
+        F.collect_list(F.when(F.coalesce("place", F.lit(1)) > 0, spare)).alias("_spare"),
+        F.first("_rest", ignorenulls=True).alias("_rest"),
+    )
+    missing = LEAST_TERMS - F.size("_terms")
+    filled = F.when(missing <= 0, F.col("_terms")).otherwise(
+        F.concat("_terms", F.slice(F.sort_array("_spare"), F.lit(1), F.greatest(missing, F.lit(0))).getField("term"))
     )
+    parts = held.select(*keys, "_text", "_rest", F.explode(filled).alias("term")).groupBy(
+        *keys, "_text", F.col("term").bitwiseAND(SUBSETS - 1).alias("_part")
+    ).agg(F.sort_array(F.collect_list("term")).alias("_terms"), F.first("_rest", ignorenulls=True).alias("_rest"))
     hashed = parts.select(*keys, "_text", "_rest", subset_hashes(F.col("_terms"), F.col("_part")).alias("_hashes"))
     grouped = hashed.groupBy(*keys).agg(
         F.first("_rest", ignorenulls=True).alias("_rest"),
@@ -85,8 +113,8 @@ def fingerprint(rows: DataFrame, terms: DataFrame, keys: list[str], texts: list[
     )
 
     def signature(text: str) -> Column:
-        alone = SIZES * SUBSETS * 65536 + F.pmod(F.col(f"_rest._hash_{text}"), F.lit(65536))
-        return F.when(F.size(f"_own_{text}") > 0, F.col(f"_own_{text}")).otherwise(F.array(alone.cast("int")))
+        alone = numbered(F.lit(SIZES * SUBSETS), F.col(f"_rest._hash_{text}"))
+        return F.when(F.size(f"_own_{text}") > 0, F.col(f"_own_{text}")).otherwise(F.array(alone))
 
     return grouped.select(
         *keys, *[F.col(f"_rest.{c}") for c in others], *[signature(text).alias(f"{text}_signature") for text in texts]
