@@ -15,12 +15,13 @@ change them (another slice, another as-of time, another k).
 from __future__ import annotations
 
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forkline.operators import audits, identities
 from forkline.plans import analytics as A
-from forkline.plans import baskets, coverage, cubes, forecast, history, warehouse, workload
+from forkline.plans import baskets, coverage, cubes, forecast, history, segments, sharing, trips, warehouse, workload
 from forkline.plans import charts as C
 from forkline.plans import curation as U
 from forkline.plans import dashboard as D
@@ -648,6 +649,26 @@ def customer_identities(spark: SparkSession, root: str) -> DataFrame:
     return identities.customer_identities(read_table(spark, root, "signups"))
 
 
+def shared_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Per restaurant, how many completed orders one driver could have delivered with another."""
+    t = _t(spark, root)
+    return trips.shared_trips(t.food_orders, t.customers)
+
+
+def behaviour_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Every ordering customer in one of five groups of like ordering, beside the stored segment."""
+    t = _t(spark, root)
+    return segments.behaviour_segments(t.food_orders, t.customers)
+
+
+def share_safe_copy(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Replace the stored copy of all tables that hides customers and drivers; returns its customers.
+
+    Pass a ``secret`` to get the same stand-ins in every run; without one, each run draws its own."""
+    store = TableSet(spark, job_dir(spark, "share_safe_copy"))
+    return sharing.share_safe_copy(_t(spark, root), store, secret or secrets.token_hex(32))
+
+
 # -------------------------------------------------------------- streaming
 # The raw folder doubles as the landing folder of each feed: the stream
 # picks up the feed's file(s) and drains them (available-now trigger).

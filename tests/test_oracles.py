@@ -8,8 +8,8 @@ from forkline import jobs
 from forkline.operators import audits
 from forkline.operators import identities
 from forkline.plans import (
-    analytics, baskets, batch, charts, coverage, cubes, curation, dashboard, findings, history, pricing, reports, warehouse,
-    workload,
+    analytics, baskets, batch, charts, coverage, cubes, curation, dashboard, findings, history, pricing, reports, trips,
+    warehouse, workload,
 )
 from forkline.streaming import feeds, sessions
 
@@ -99,6 +99,7 @@ CASES = {
     "constrained_load": warehouse.CONSTRAINED_LOAD_SQL,
     "star_schema_load": warehouse.STAR_SCHEMA_LOAD_SQL,
     "customer_identities": identities.CUSTOMER_IDENTITIES_SQL,
+    "shared_trips": trips.SHARED_TRIPS_SQL,
     "app_sessions_stream": sessions.APP_SESSIONS_STREAM_SQL,
     "order_feed_ingest": feeds.ORDER_FEED_INGEST_SQL,
     "hourly_orders_stream": feeds.HOURLY_ORDERS_STREAM_SQL,
