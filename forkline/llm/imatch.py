@@ -87,11 +87,15 @@ def fingerprint(rows: DataFrame, terms: DataFrame, keys: list[str], texts: list[
     bodies = [F.struct(F.lit(n).alias("_text"), F.col(text).alias("_body"), F.when(F.lit(False), rest).alias("_rest"))
               for n, text in enumerate(texts)]
     bodies.append(F.struct(F.lit(-1).alias("_text"), F.lit("").alias("_body"), rest.alias("_rest")))
+    hashes = F.sort_array(F.transform(distinct_terms(F.col("_body")), lambda word: F.xxhash64(word)))
     words = rows.select(*keys, F.inline(F.array(*bodies))).select(
-        *keys, "_text", "_rest", F.explode(distinct_terms(F.col("_body"))).alias("word")
-    ).where("word <> '' or _text < 0")
-    found = words.withColumn("term", F.xxhash64("word")).join(F.broadcast(terms), "term", "left")
-    # Terms that are not listed are held by fewer texts than any listed one.
+        *keys, "_text", "_rest", F.posexplode(hashes).alias("_nth", "term")
+    ).where((F.col("term") != F.xxhash64(F.lit(""))) | (F.col("_text") < 0))
+    found = words.join(F.broadcast(terms), "term", "left")
+    # Terms that are not listed are held by fewer texts than any listed one.  They fill a
+    # text up by ascending hash, so only those among its first hashes can be needed (the
+    # empty word may be one of these).
+    found = found.where(F.col("place").isNotNull() | (F.col("_nth") <= LEAST_TERMS))
     spare = F.struct(F.coalesce("place", F.lit(2**62)).alias("place"), "term")
     held = found.groupBy(*keys, "_text").agg(
         F.collect_list(F.when(F.col("place") == 0, F.col("term"))).alias("_terms"),
