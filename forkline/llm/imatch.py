@@ -163,6 +163,8 @@ class Ranges:
         placed = rows.join(F.broadcast(self.heads), F.col(self.key) == F.col("_head"), "left")
         placed = placed.select(*rows.columns, F.explode(places).alias("_at"))
         placed = placed.select("*", "_at.*").drop("_at")
+        # Texts are cut into words where they then lie: keep these partitions small.
+        placed = placed.repartition(len(self.bounds) + 1, "_range")
         order = Window.partitionBy("_range").orderBy("_copy", self.key, tie)
         following = placed.withColumns({"_next": F.lead(column).over(order), "_place": F.row_number().over(order)})
         return following.where("not _copy").drop("_copy")
