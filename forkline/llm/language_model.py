@@ -43,6 +43,10 @@ HEAD = 1 << 21
 PIECE = 1 << 16
 #: Units predicted at once.
 BLOCK = 1 << 14
+#: Units that a task takes from its partition at once.
+GATHERED = 1 << 16
+#: Newton steps in which the mixer's weights are learned.
+STEPS = 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x5851F42D4C957F2D
 END = b"\xff"  # never part of UTF-8
@@ -175,6 +179,12 @@ def _bits(value: np.ndarray, contexts: list[np.ndarray], bits: int) -> Iterator[
         node = (node << np.uint64(1)) | bit
 
 
+def mix(weights: np.ndarray, inputs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How many predictors know their context, and what these weights make of all of them."""
+    gate = sum((x != 0).astype(np.int64) for x in inputs)
+    return gate, np.clip(sum(weight[gate] * x for weight, x in zip(weights.T, inputs)), -12, 12)
+
+
 @dataclass
 class ContextMixer:
     """Counts by (predictor, slot, bit), and what was tuned on them."""
@@ -188,43 +198,29 @@ class ContextMixer:
         self.refined = np.tile(np.linspace(-12, 12, 49), (gates, 1))
         self.inputs = np.log((self.counts[..., 1] + 0.3) / (self.counts[..., 0] + 0.3)).astype(np.float32)
 
-    def _mixed(self, inputs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        gate = sum((x != 0).astype(np.int64) for x in inputs)
-        return gate, np.clip(sum(weight[gate] * x for weight, x in zip(self.weights.T, inputs)), -12, 12)
+    def tune(self, units: DataFrame) -> None:
+        """Learn weights, then corrections, from all training units (unit, n)."""
+        shared = units.sparkSession.sparkContext.broadcast(self.counts)
+        bits = self.bits
+
+        def summed(measure: Callable) -> np.ndarray:
+            weights = self.weights.astype(np.float32)
 
-    def tune(self, texts: list[str | None], block: int = BLOCK) -> None:
-        """Learn weights, then corrections, online over the units of some training texts.
+            def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                sums = [measure(*known) for part in _gathered(batches) for known in set_aside(shared.value, bits, weights, *part)]
+                yield pd.DataFrame({"sums": [np.ravel(sum(sums))] if sums else []})
+
+            rows = units.mapInPandas(add, "sums array<double>").collect()
+            return np.sum([row.sums for row in rows], axis=0) if rows else np.zeros(1)
 
-        The texts are in the counts themselves, so each bit is taken out of its
-        counts before it is predicted.
-        """
-        found, documents = number_parts(texts, unit_spans)
-        often = np.bincount(np.concatenate([*documents, np.array([], np.int64)]).astype(np.int64), minlength=len(found))
         gates = len(self.weights)
-        curvature = np.tile(np.eye(len(ORDERS)) * 10.0, (gates, 1, 1))
-        hits = np.zeros((2, gates, 49))
-        for refining in (False, True):
-            for first in range(0, len(found), block):
-                slope = np.zeros_like(self.weights)
-                for byte, weight, _, _ in walk(found[first : first + block], often[first : first + block], self.bits):
-                    for bit, slots in byte:
-                        own = np.stack([row[slot] for row, slot in zip(self.counts, slots)]).astype(np.float64)
-                        own[:, np.arange(len(bit)), bit] = np.maximum(own[:, np.arange(len(bit)), bit] - 1, 0)
-                        inputs = np.log((own[..., 1] + 0.3) / (own[..., 0] + 0.3))
-                        gate, mixed = self._mixed(inputs)
-                        chance = 1 / (1 + np.exp(-mixed))
-                        if refining:
-                            np.add.at(hits, (bit, gate, np.rint(2 * mixed).astype(int) + 24), weight)
-                            continue
-                        for g in np.unique(gate):
-                            x, w = inputs[:, gate == g], weight[gate == g]
-                            p = chance[gate == g]
-                            slope[g] += x @ (w * (bit[gate == g] - p))
-                            curvature[g] += (x * (w * np.maximum(p * (1 - p), 1e-4))) @ x.T
-                if not refining:
-                    self.weights += np.linalg.solve(curvature, slope[..., None])[..., 0]
+        for _ in range(STEPS):
+            sums = np.broadcast_to(summed(slopes), gates * len(ORDERS) * (len(ORDERS) + 1)).reshape(gates, len(ORDERS), -1)
+            self.weights += np.linalg.solve(sums[..., 1:] + np.eye(len(ORDERS)) * 10.0, sums[..., :1])[..., 0]
+        hits = np.broadcast_to(summed(outcomes), 2 * gates * 49).reshape(2, gates, 49)
         prior = 1 / (1 + np.exp(-self.refined))
         self.refined = np.log((hits[1] + 20 * prior) / (hits[0] + 20 * (1 - prior)))
+        shared.destroy()
 
     def log10(self, found: list[bytes]) -> np.ndarray:
         """log10 probability of every unit, given its first byte."""
@@ -233,29 +229,92 @@ class ContextMixer:
         for byte, _, unit, place in walk(found, total, self.bits):
             cost = 0.0
             for bit, slots in byte:
-                gate, mixed = self._mixed([row[slot] for row, slot in zip(self.inputs, slots)])
+                gate, mixed = mix(self.weights, [row[slot] for row, slot in zip(self.inputs, slots)])
                 final = (mixed + self.refined[gate, np.rint(2 * mixed).astype(int) + 24]) * np.float32(0.5)
                 cost += np.log1p(np.exp((1 - 2 * bit).astype(np.float32) * final))
             total[unit] -= cost[place]
         return total / np.log(10)
 
 
-def count_contexts(training: DataFrame, bits: int) -> np.ndarray:
-    """Bit counts by (predictor, slot) over all training texts.
+def set_aside(
+    counts: np.ndarray, bits: int, weights: np.ndarray, found: list[bytes], often: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Predict every bit of some training units, each taken out of its own counts before.
+
+    Yields bits, how often they occur, and their inputs, gates and mixed predictions.
+    """
+    for byte, weight, _, _ in walk(found, often, bits):
+        for bit, slots in byte:
+            own = np.stack([row[slot] for row, slot in zip(counts, slots)])
+            at = np.arange(len(bit))
+            own[:, at, bit] = np.maximum(own[:, at, bit] - 1, 0)
+            inputs = np.log((own[..., 1] + np.float32(0.3)) / (own[..., 0] + np.float32(0.3)))
+            yield bit, weight, inputs, *mix(weights, inputs)
+
+
+def slopes(bit: np.ndarray, weight: np.ndarray, inputs: np.ndarray, gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """By gate: how the likelihood rises with every weight, and beside it how that bends."""
+    chance = 1 / (1 + np.exp(-mixed.astype(np.float64)))
+    rise, bend = weight * (bit - chance), weight * np.maximum(chance * (1 - chance), 1e-4)
+    sums = np.zeros((len(ORDERS) + 1, len(ORDERS), len(ORDERS) + 1))
+    for g in np.flatnonzero(np.bincount(gate)):
+        own = gate == g
+        x = inputs[:, own].astype(np.float64)
+        sums[g] = x @ np.vstack([rise[own], x * bend[own]]).T
+    return sums
+
+
+def outcomes(bit: np.ndarray, weight: np.ndarray, inputs: np.ndarray, gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """How often either bit came, by gate and mixed prediction."""
+    gates = len(ORDERS) + 1
+    return np.bincount((bit * gates + gate) * 49 + np.rint(2 * mixed).astype(int) + 24, weight, 2 * gates * 49)
+
+
+def corpus_units(training: DataFrame) -> DataFrame:
+    """(unit, n): every distinct unit of the texts and how often it occurs, sorted within partitions."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                found, documents = number_parts(batch["text"], unit_spans)
+                yield pd.DataFrame({"unit": found, "n": np.bincount(np.concatenate(documents), minlength=len(found))})
+
+    # As many partitions as set: small ones joined together would leave cores idle.
+    parts = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    units = training.select("text").mapInPandas(cut, "unit binary, n long").repartition(parts, "unit")
+    return units.groupBy("unit").agg(F.sum("n").alias("n")).sortWithinPartitions("unit")
+
+
+def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Units and how often they occur, at least ``GATHERED`` at once but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= GATHERED:
+            yield _joined(held)
+            held, size = [], 0
+    if size:
+        yield _joined(held)
+
+
+def _joined(held: list[pd.DataFrame]) -> tuple[list[bytes], np.ndarray]:
+    whole = pd.concat(held)
+    return whole["unit"].tolist(), whole["n"].to_numpy(np.float64)
+
+
+def count_contexts(units: DataFrame, bits: int) -> np.ndarray:
+    """Bit counts by (predictor, slot) over all training units (unit, n).
 
     Tasks send compressed pieces of their tables, which are summed in a stream.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((len(ORDERS), 2 << bits), dtype=np.float32)
-        for batch in batches:
-            if len(batch):
-                found, documents = number_parts(batch["text"], unit_spans)
-                often = np.bincount(np.concatenate(documents), minlength=len(found))
-                for byte, weight, _, _ in walk(found, often, bits):
-                    for bit, slots in byte:
-                        for row, own in zip(counts, slots):
-                            np.add.at(row, 2 * own + bit, weight.astype(np.float32))
+        for found, often in _gathered(batches):
+            for byte, weight, _, _ in walk(found, often, bits):
+                for bit, slots in byte:
+                    for row, own in zip(counts, slots):
+                        np.add.at(row, 2 * own + bit, weight.astype(np.float32))
         pieces = counts.reshape(-1, min(PIECE, 2 << bits))
         used = [n for n, piece in enumerate(pieces) if piece.any()]
         yield pd.DataFrame({"piece": used, "counts": [zlib.compress(pieces[n].tobytes(), 1) for n in used]})
@@ -270,7 +329,7 @@ def count_contexts(training: DataFrame, bits: int) -> np.ndarray:
 
     schema = "piece int, counts binary"
     table = np.zeros((len(ORDERS), 2 << bits), dtype=np.float32).reshape(-1, min(PIECE, 2 << bits))
-    for row in training.select("text").mapInPandas(count, schema).repartition("piece").mapInPandas(add, schema).collect():
+    for row in units.mapInPandas(count, schema).repartition("piece").mapInPandas(add, schema).collect():
         table[row.piece] = np.frombuffer(row.counts, dtype=np.float32)
     return table.reshape(len(ORDERS), -1, 2)
 
@@ -281,15 +340,13 @@ def score_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     bits: int = 20,
-    tuning_docs: int = 200,
 ) -> DataFrame:
     """log10 probability of every text, learned from those not ``held_out``.
 
     Returns the id, held_out, n_tokens (words and one end), n_known (tokens seen
     in training), train_tokens, base_score (word model) and score (context
-    mixing, whole text and its end).  All training texts are counted; the mixer's
-    weights are fitted on at most ``tuning_docs`` of them.  ``bits`` is the size
-    of a predictor's table.  Null texts count as empty; a null ``held_out`` as
+    mixing, whole text and its end).  Counts, the mixer's weights and its corrections
+    are learned from all training texts.  ``bits`` is the size of a predictor's table.  Null texts count as empty; a null ``held_out`` as
     false; repeated rows each count and each get a row.
     """
     shared_dir(docs.sparkSession)
@@ -309,9 +366,9 @@ def score_documents(
     head = counts.where(F.col("n") >= frequent).orderBy("word").toPandas()  # at most HEAD rows
     head_words, head_counts = head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64)
 
-    mixer = ContextMixer(count_contexts(training, bits), bits)
-    sample = training.select("text").orderBy(F.xxhash64("text")).limit(tuning_docs).collect()
-    mixer.tune([row.text for row in sample])
+    units = corpus_units(training).checkpoint()
+    mixer = ContextMixer(count_contexts(units, bits), bits)
+    mixer.tune(units)
     del mixer.counts
     shared = docs.sparkSession.sparkContext.broadcast((mixer, head_words, head_counts))
 

@@ -191,6 +191,21 @@ def test_language_model_base_is_exact_and_probabilities_sum_to_one(docs, no_docs
     assert language_model.score_documents(no_docs, F.lit(True), bits=12).count() == 0
 
 
+def test_language_model_is_tuned_on_every_training_text(spark, monkeypatch):
+    # Predictors that know nothing leave one correction, learned from the bits of all texts.
+    blank = lambda units, bits: np.zeros((len(language_model.ORDERS), 1 << bits, 2), np.float32)
+    monkeypatch.setattr(language_model, "count_contexts", blank)
+    texts = {i: prose(i, 5) + "~" * (i % 50) for i in range(300)}
+    rows = language_model.score_documents(spark.createDataFrame([*texts.items()], "doc_id long, text string"), F.lit(False), bits=12)
+    bits = {i: "".join(f"{b:08b}" for b in text.encode() + b"\xff") for i, text in texts.items()}
+    ones, zeros = (sum(b.count(bit) for b in bits.values()) for bit in "10")
+    odds = math.log((ones + 10) / (zeros + 10)) / 2
+    for r in rows.collect():
+        own = bits[r.doc_id]
+        cost = own.count("1") * math.log1p(math.exp(-odds)) + own.count("0") * math.log1p(math.exp(odds))
+        assert r.score == pytest.approx(-cost / math.log(10), rel=1e-5)
+
+
 def test_toxicity_reads_clauses_and_learns_stems(spark):
     grammar = toxicity.Grammar()
     score = lambda text: float(grammar.scores(np.array([grammar.channels(text)]))[0])
