@@ -26,6 +26,8 @@ SIZES, SUBSETS = 4, 16
 LEAST_TERMS = 16
 #: A subset's hash has this many bits of its own, below the subset's number.
 HASH_BITS = 56
+#: Hashes of repeated texts are sent to every task up to this number, and joined beyond it.
+MOST_SENT = 1 << 20
 
 
 def distinct_terms(text: Column) -> Column:
@@ -39,8 +41,16 @@ def lexicon(docs: DataFrame, text_col: str = "text") -> DataFrame:
     that hold them.
     """
     text = F.col(text_col)
-    total = docs.select(F.xxhash64(text)).distinct().count()
-    terms = docs.select(text).distinct().select(F.explode(distinct_terms(text)).alias("term")).where("term <> ''")
+    rows = docs.select(text.alias("text"), F.xxhash64(text).alias("same"))
+    copies = rows.groupBy("same").count()
+    total, several = copies.agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
+    repeated = copies.where("count > 1").select("same")
+    if several <= MOST_SENT:
+        repeated = F.broadcast(repeated)
+    # Only texts that occur several times have to travel to be counted once.
+    once = rows.join(repeated, "same", "left_anti").select("text")
+    texts = once.unionByName(rows.join(repeated, "same", "left_semi").select("text").distinct())
+    terms = texts.select(F.explode(distinct_terms(F.col("text"))).alias("term")).where("term <> ''")
     seen = terms.groupBy(F.xxhash64("term").alias("term")).count().where(F.col("count") >= max(2, LEAST_SHARE * total))
     common = F.col("count") > max(2, MOST_SHARE * total)
     return seen.select("term", F.when(common, F.col("count")).otherwise(0).alias("place"))

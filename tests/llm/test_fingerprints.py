@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from forkline.llm import imatch
 
@@ -72,3 +73,14 @@ def test_near_copies_stay_alike_however_many_there_are(compared):
     assert np.mean([rows[n].near_next for n in range(299)]) < 0.1
     assert rows[602].fingerprint == rows[603].fingerprint and rows[602].near_next == 1
     assert rows[0].fingerprint == rows[604].fingerprint
+
+
+def test_lexicon_counts_copies_once_without_moving_other_texts(spark, monkeypatch):
+    texts = ["shared one"] * 5 + ["shared two", "shared three", "alone"]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    hashed = spark.range(1).select(F.xxhash64(F.lit("shared"))).first()[0]
+    found = imatch.lexicon(docs)
+    assert re.search("BroadcastHashJoin.*LeftAnti", found._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(r) for r in found.collect()] == [(hashed, 3)]
+    monkeypatch.setattr(imatch, "MOST_SENT", 0)
+    assert [tuple(r) for r in imatch.lexicon(docs).collect()] == [(hashed, 3)]
