@@ -1,13 +1,10 @@
-"""Encode and decode the words of a corpus with a piece vocabulary, relationally.
+"""Encode and decode the documents of a corpus with a piece vocabulary.
 
-Every distinct word becomes a lattice: all its substrings up to the longest
-piece are exploded and joined to the piece table, and the matches are grouped
-by word again.  The best-scoring path is found by folding over the word's
-positions.  The vocabulary, whose size is fixed, is sent to every task.
-
-Documents are put together from their encoded words.  Frequent words are sent to
-every task: a word is frequent if it makes up one of ``HEAD`` parts of the corpus, so
-there are at most that many.  All others are joined, once for each document.
+A text is encoded word by word: of all ways to spell a word with pieces, the one with the
+best sum of scores is taken.  Frequent words are encoded once and sent to every task: a
+word is frequent if it makes up one of ``HEAD`` parts of all repeated words, so there are
+at most that many.  All others are encoded where they stand, which costs less than
+moving them, so no text leaves the task that reads it.
 
 Segmentation follows the piece scores (Viterbi).  For a vocabulary trained by
 pair merges that is a valid encoding which decodes to the same text, though a tokenizer
@@ -17,18 +14,30 @@ that replays the merges may cut some words differently.
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkline.llm.worker_memory import releases_memory
 from forkline.session import shared_dir
 
 SPACE = "▁"
 #: Where a text is cut into words.
 CUT = rf"(?<=[^{SPACE}])(?={SPACE})|(?<=\n)|(?=\n)"
-HEAD = 1 << 21
+#: The same words, found instead of cut.
+WORD = re.compile(rf"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
+HEAD = 1 << 17
+#: Longer words are never sent to every task.
+LONG_WORD = 64
+#: Words spelled, and documents put together, at once.
+WORDS, DOCUMENTS = 1 << 16, 1024
+END = b"\xff"  # never part of UTF-8
 
 
 @dataclass(frozen=True)
@@ -52,9 +61,100 @@ class Pieces:
             next((i for i in ids if model.is_byte(i)), -1),
         )
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        rows = [(t, i, s) for i, (t, s, n) in enumerate(zip(self.texts, self.scores, self.normal)) if n]
-        return spark.createDataFrame(rows, "piece string, id int, score double")
+    def spelled(self) -> list[bytes]:
+        """What every id stands for in a text."""
+        found = [text.replace(SPACE, " ").encode() for text in self.texts]
+        if self.first_byte >= 0:
+            found[self.first_byte : self.first_byte + 256] = [bytes([b]) for b in range(256)]
+        return found
+
+
+class Speller:
+    """Finds the best way to spell words with pieces, for many words at once.
+
+    The pieces form a tree of bytes: ``steps`` holds its edges, as node and byte.
+    """
+
+    def __init__(self, pieces: Pieces):
+        self.first_byte, self.unknown = pieces.first_byte, min(pieces.scores) - 10.0
+        edges: dict[int, int] = {}
+        ends = {}
+        for i, (text, normal) in enumerate(zip(pieces.texts, pieces.normal)):
+            if normal:
+                node = 0
+                for byte in text.encode():
+                    node = edges.setdefault(node << 8 | byte, len(edges) + 1)
+                ends[node] = i
+        self.steps = pd.Index(list(edges), dtype=np.int64)  # the edge at place n leads to node n + 1
+        self.ids = np.full(len(edges) + 1, -1, dtype=np.int32)
+        self.ids[list(ends)] = list(ends.values())
+        self.scores = np.array(pieces.scores)
+
+    def spell(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of all words in a row, and how many each word has."""
+        found = [self._spell(words[first : first + WORDS]) for first in range(0, len(words), WORDS)]
+        ids, sizes = zip(*found) if found else ([np.empty(0, np.int32)], [np.empty(0, np.int64)])
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _spell(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        data = np.frombuffer(b"".join([word.encode() + END for word in words]), dtype=np.uint8)
+        ends = np.flatnonzero(data == END[0])
+        begins = np.append(0, ends[:-1] + 1)
+        start, length, ids, scores = self._edges(data)
+        # A place is reached once all places before it in its word are, by the longest piece first.
+        end = start + length
+        place = end - np.repeat(begins, ends - begins + 1)[start]
+        widest = int(length.max(initial=0)) + 1
+        turn = place * widest - length
+        order = np.argsort(turn.astype(np.min_scalar_type(turn.max(initial=0))), kind="stable")  # small numbers sort faster
+        start, end, ids, scores, turn = start[order], end[order], ids[order], scores[order], turn[order]
+        best = np.full(len(data), -np.inf)
+        best[begins] = 0.0
+        last = np.zeros(len(data), dtype=np.int64)
+        borders = np.flatnonzero(np.diff(turn, prepend=-1, append=-1)).tolist()
+        for a, b in zip(borders, borders[1:]):
+            score, to = best[start[a:b]] + scores[a:b], end[a:b]
+            better = np.flatnonzero(score >= best[to])
+            best[to[better]] = score[better]
+            last[to[better]] = better + a
+        on_path = np.zeros(len(data), dtype=bool)
+        at, first = ends[ends > begins], begins[ends > begins]
+        while len(at):
+            on_path[at] = True
+            at = start[last[at]]
+            at, first = at[at > first], first[at > first]
+        return ids[last[on_path]], np.add.reduceat(on_path, begins, dtype=np.int64)
+
+    def _edges(self, data: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, length, id and score of every piece found in the words.
+
+        A character that no piece covers is spelled by its bytes.
+        """
+        letters = np.flatnonzero((data & 0xC0) != 0x80)
+        width = np.diff(letters, append=len(data))
+        at = np.flatnonzero(data[letters] != END[0])
+        missing = data != END[0]
+        node, length, found = np.zeros(len(at), dtype=np.int64), 0, []
+        while len(at):
+            node = self.steps.get_indexer(node << 8 | data[letters[at] + length]) + 1
+            at, node, length = at[node > 0], node[node > 0], length + 1
+            ids = self.ids[node]
+            whole = ids >= 0
+            start = letters[at[whole]]
+            found.append((start, np.full(len(start), length), ids[whole], self.scores[ids[whole]]))
+            covered = start[width[at[whole]] == length]
+            for byte in range(length if len(covered) else 0):
+                missing[covered + byte] = False
+        spelled = np.flatnonzero(missing)
+        score = np.where((data[spelled] & 0xC0) != 0x80, self.unknown, 0.0)
+        found.append((spelled, np.ones(len(spelled), np.int64), data[spelled].astype(np.int32) + self.first_byte, score))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _parts(chosen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where the elements of the chosen parts lie, if parts of these sizes stand in a row."""
+    size = sizes[chosen]
+    return np.repeat((np.cumsum(sizes) - sizes)[chosen] - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
 def corpus_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -69,52 +169,15 @@ def corpus_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``words`` (word, n) with ids, the pieces of the best path through each word.
+    """``words`` (word, n) with ids, the pieces of the best path through each word."""
+    shared = words.sparkSession.sparkContext.broadcast(Speller(pieces))
 
-    A character that no piece covers is written as its UTF-8 bytes.
-    """
-    longest = max(len(t) for t, n in zip(pieces.texts, pieces.normal) if n)
-    size = F.char_length("word")
-    starts = words.select("word", "n", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
-    ahead = starts.withColumn("ahead", F.substring("word", F.col("start") + 1, F.lit(longest)))
-    edges = ahead.select("*", F.explode(F.sequence(F.lit(1), F.char_length("ahead"))).alias("length")).select(
-        "word", "n", "start", (F.col("start") + F.col("length")).alias("end"),
-        F.substring("ahead", F.lit(1), F.col("length")).alias("piece"),
-    )
-    # Unmatched single characters stay, so that every word keeps its row.
-    matched = edges.join(F.broadcast(pieces.table(words.sparkSession)), "piece", "left").where("id is not null or end = start + 1")
-    lattice = matched.groupBy("word", "n").agg(F.collect_list(F.struct("end", "start", "id", "score")).alias("edges"))
-    unknown = min(pieces.scores) - 10.0
-
-    def step(path: Column, end: Column) -> Column:
-        arriving = F.transform(
-            F.filter("edges", lambda e: e["end"] == end),
-            lambda e: F.struct(
-                (F.get(path, e["start"])["score"] + F.coalesce(e["score"], F.lit(unknown))).alias("score"),
-                e["start"].alias("start"), F.coalesce(e["id"], F.lit(-1)).alias("id"),
-            ),
-        )
-        return F.concat(path, F.array(F.array_max(arriving)))
-
-    origin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.lit(-1).alias("id")))
-    best = lattice.select("word", "n", F.aggregate(F.sequence(F.lit(1), size), origin, step).alias("path"))
-    empty = F.struct(size.alias("at"), F.array().cast("array<array<int>>").alias("ids"))
-
-    def back(state: Column, end: Column) -> Column:
-        edge = F.get("path", end)
-        spelled = F.encode(F.substring(F.col("word"), end, F.lit(1)), "utf-8")
-        spelled = F.transform(
-            F.sequence(F.lit(1), F.octet_length(spelled)),
-            lambda i: (F.conv(F.hex(F.substring(spelled, i, F.lit(1))), 16, 10).cast("int") + pieces.first_byte),
-        )
-        ids = F.when(edge["id"] >= 0, F.array(edge["id"])).otherwise(spelled)
-        return F.when(
-            state["at"] == end,
-            F.struct(edge["start"].alias("at"), F.concat(F.array(ids), state["ids"]).alias("ids")),
-        ).otherwise(state)
+    @F.pandas_udf("array<int>")
+    def ids(batch: pd.Series) -> pd.Series:
+        found, sizes = shared.value.spell(batch.tolist())
+        return pd.Series(np.split(found, np.cumsum(sizes)[:-1]) if len(batch) else [], dtype=object)
 
-    found = F.aggregate(F.reverse(F.sequence(F.lit(1), size)), empty, back)
-    return best.select("word", "n", F.flatten(found["ids"]).alias("ids"))
+    return words.select("word", "n", ids("word").alias("ids"))
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:
@@ -151,48 +214,41 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     """
     shared_dir(docs.sparkSession)
     pieces = Pieces.load(model_file)
-    encoded = encode_words(corpus_words(docs, text_col), pieces).checkpoint()
-    frequent = max(1, (encoded.agg(F.sum("n")).first()[0] or 0) / HEAD)
-    head = {row.word: row.ids for row in encoded.where(F.col("n") >= frequent).select("word", "ids").collect()}
-    shared = docs.sparkSession.sparkContext.broadcast((head, pieces))
-
-    def words_of(text: str) -> list[str]:
-        return [word for word in re.split(CUT, f" {text}".replace(" ", SPACE)) if word] if text else []
-
-    @F.pandas_udf("array<string>")
-    def rare_words(texts: pd.Series) -> pd.Series:
-        known = shared.value[0]
-        return texts.map(lambda text: [word for word in set(words_of(text)) if word not in known])
-
-    @F.pandas_udf("ids array<int>, decoded string")
-    def put_together(texts: pd.Series, rare: pd.Series) -> pd.DataFrame:
-        known, vocabulary = shared.value
-        written = [piece.replace(SPACE, " ").encode() for piece in vocabulary.texts]
-        if vocabulary.first_byte >= 0:
-            written[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
-        found = []
-        for text, words in zip(texts, rare):
-            own = {word["word"]: word["ids"] for word in words}
-            ids = [i for word in words_of(text) for i in (known[word] if word in known else own[word])]
-            found.append((ids, b"".join([written[i] for i in ids]).decode()[1:]))
-        return pd.DataFrame(found, columns=["ids", "decoded"])
-
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").alias("id"),
-        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"),
-    )
-    # The text travels once, under a word that no text has, and not with every word.
-    whole = F.struct("id", "text")
-    text_row = F.struct(whole.alias("doc"), F.concat(F.lit("\n"), F.col("row").cast("string")).alias("word"))
-    word_rows = F.transform(
-        rare_words("text"), lambda word: F.struct(F.when(F.lit(False), whole).alias("doc"), word.alias("word"))
-    )
-    parts = rows.select("row", F.inline(F.concat(F.array(text_row), word_rows)))
-    others = encoded.where(F.col("n") < frequent).select("word", "ids")
-    grouped = parts.join(others, "word", "left").groupBy("row").agg(
-        F.first("doc", ignorenulls=True).alias("doc"),
-        F.collect_list(F.when(F.col("doc").isNull(), F.struct("word", "ids"))).alias("rare"),
-    )
-    return grouped.select("doc.id", put_together("doc.text", "rare").alias("found")).select(
-        F.col("id").alias(id_col), "found.ids", "found.decoded"
+    repeated = corpus_words(docs, text_col).where((F.col("n") > 1) & (F.char_length("word") <= LONG_WORD)).checkpoint()
+    frequent = (repeated.agg(F.sum("n")).first()[0] or 0) / HEAD
+    head = encode_words(repeated.where(F.col("n") >= frequent), pieces).toPandas()  # at most HEAD rows
+    head_ids = np.concatenate([np.empty(0, np.int32), *head["ids"]]).astype(np.int32)
+    known = {word: number for number, word in enumerate(head["word"])}
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (known, head_ids, head["ids"].map(len).to_numpy(np.int64), Speller(pieces), pieces.spelled())
     )
+
+    @releases_memory
+    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, head_ids, head_sizes, speller, written = shared.value
+        letters = np.frombuffer(b"".join(written), dtype=np.uint8)
+        widths = np.array([len(piece) for piece in written])
+        for batch in batches:
+            numbers, used, n_words = dict(known), array("i"), [0]
+            for text in batch["text"]:
+                words = WORD.findall(f" {text}".replace(" ", SPACE)) if (text := text.as_py()) else []
+                used.extend([numbers.setdefault(word, len(numbers)) for word in words])
+                n_words.append(len(used))
+            ids, sizes = speller.spell(list(numbers)[len(known) :])
+            ids, sizes = np.concatenate([head_ids, ids]), np.concatenate([head_sizes, sizes])
+            for start in range(0, len(batch), DOCUMENTS):
+                borders = np.array(n_words[start : start + DOCUMENTS + 1])
+                words = np.array(used[borders[0] : borders[-1]], dtype=np.int64)
+                own = ids[_parts(words, sizes)]
+                ends = np.append(0, np.cumsum(sizes[words]))[borders - borders[0]]
+                text = letters[_parts(own, widths)].tobytes()
+                cuts = np.append(0, np.cumsum(widths[own]))[ends].tolist()
+                yield pa.record_batch([
+                    batch["id"].slice(start, DOCUMENTS), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own)),
+                    # Every text was given a space before its first word.
+                    pa.array([text[a + 1 : b].decode() for a, b in zip(cuts, cuts[1:])], pa.string()),
+                ], [id_col, "ids", "decoded"])
+
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return rows.mapInArrow(put_together, f"`{id_col}` {id_type}, ids array<int>, decoded string")

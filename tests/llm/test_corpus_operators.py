@@ -245,3 +245,13 @@ def test_documents_decode_to_their_texts(spark, docs, no_docs, head, monkeypatch
     words = {r.word: r.ids for r in sentence_pieces.encode_corpus(rows, model).collect()}
     assert next(r.ids for r in found if r.decoded == "stone river") == words[" stone"] + words[" river"]
     assert sentence_pieces.encode_documents(no_docs, model).count() == 0
+
+
+def test_texts_are_encoded_where_they_are_read(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    # Made up for the test: a word of 20,000 letters, and characters that no piece covers.
+    texts = ["stoneriver" * 2000, "a \U0001f9ec\u10d0 b", "\n", "", None, "stone \n\n  river "]
+    rows = spark.createDataFrame(list(enumerate(texts)), "key int, body string")
+    found = sentence_pieces.encode_documents(rows, model, "key", "body")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.key: r.decoded for r in found.collect()} == {i: text or "" for i, text in enumerate(texts)}
