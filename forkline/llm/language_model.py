@@ -181,8 +181,26 @@ def _bits(value: np.ndarray, contexts: list[np.ndarray], bits: int) -> Iterator[
 
 def mix(weights: np.ndarray, inputs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """How many predictors know their context, and what these weights make of all of them."""
-    gate = sum((x != 0).astype(np.int64) for x in inputs)
-    return gate, np.clip(sum(weight[gate] * x for weight, x in zip(weights.T, inputs)), -12, 12)
+    gate = np.zeros(len(inputs[0]), dtype=np.int64)
+    for x in inputs:
+        gate += x != 0
+    mixed = sum(weight.take(gate) * x for weight, x in zip(np.ascontiguousarray(weights.T), inputs))
+    return gate, np.minimum(np.maximum(mixed, -12), 12)
+
+
+def log_odds(counts: np.ndarray) -> np.ndarray:
+    """What a slot says about its next bit, by counts of both values in the last dimension."""
+    return np.log((counts[..., 1] + np.float32(0.3)) / (counts[..., 0] + np.float32(0.3)))
+
+
+def set_aside(counts: np.ndarray) -> np.ndarray:
+    """By predictor, slot and bit: what the slot says about a bit that is taken out of its counts."""
+    found = np.empty_like(counts)
+    for bit in (0, 1):
+        others = counts.copy()
+        others[..., bit] = np.maximum(others[..., bit] - 1, 0)
+        found[..., bit] = log_odds(others)
+    return found.reshape(len(counts), -1)
 
 
 @dataclass
@@ -196,18 +214,18 @@ class ContextMixer:
         gates = len(ORDERS) + 1
         self.weights = np.full((gates, len(ORDERS)), 0.3)
         self.refined = np.tile(np.linspace(-12, 12, 49), (gates, 1))
-        self.inputs = np.log((self.counts[..., 1] + 0.3) / (self.counts[..., 0] + 0.3)).astype(np.float32)
+        self.inputs = log_odds(self.counts)
 
     def tune(self, units: DataFrame) -> None:
         """Learn weights, then corrections, from all training units (unit, n)."""
-        shared = units.sparkSession.sparkContext.broadcast(self.counts)
+        shared = units.sparkSession.sparkContext.broadcast(set_aside(self.counts))
         bits = self.bits
 
         def summed(measure: Callable) -> np.ndarray:
             weights = self.weights.astype(np.float32)
 
             def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-                sums = [measure(*known) for part in _gathered(batches) for known in set_aside(shared.value, bits, weights, *part)]
+                sums = [measure(*known) for part in _gathered(batches) for known in predict_again(shared.value, bits, weights, *part)]
                 yield pd.DataFrame({"sums": [np.ravel(sum(sums))] if sums else []})
 
             rows = units.mapInPandas(add, "sums array<double>").collect()
@@ -229,15 +247,15 @@ class ContextMixer:
         for byte, _, unit, place in walk(found, total, self.bits):
             cost = 0.0
             for bit, slots in byte:
-                gate, mixed = mix(self.weights, [row[slot] for row, slot in zip(self.inputs, slots)])
-                final = (mixed + self.refined[gate, np.rint(2 * mixed).astype(int) + 24]) * np.float32(0.5)
+                gate, mixed = mix(self.weights, [row.take(slot) for row, slot in zip(self.inputs, slots)])
+                final = (mixed + self.refined.take(gate * 49 + np.rint(2 * mixed).astype(np.int64) + 24)) * np.float32(0.5)
                 cost += np.log1p(np.exp((1 - 2 * bit).astype(np.float32) * final))
             total[unit] -= cost[place]
         return total / np.log(10)
 
 
-def set_aside(
-    counts: np.ndarray, bits: int, weights: np.ndarray, found: list[bytes], often: np.ndarray
+def predict_again(
+    aside: np.ndarray, bits: int, weights: np.ndarray, found: list[bytes], often: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Predict every bit of some training units, each taken out of its own counts before.
 
@@ -245,26 +263,23 @@ def set_aside(
     """
     for byte, weight, _, _ in walk(found, often, bits):
         for bit, slots in byte:
-            own = np.stack([row[slot] for row, slot in zip(counts, slots)])
-            at = np.arange(len(bit))
-            own[:, at, bit] = np.maximum(own[:, at, bit] - 1, 0)
-            inputs = np.log((own[..., 1] + np.float32(0.3)) / (own[..., 0] + np.float32(0.3)))
+            inputs = [row.take(2 * slot + bit) for row, slot in zip(aside, slots)]
             yield bit, weight, inputs, *mix(weights, inputs)
 
 
-def slopes(bit: np.ndarray, weight: np.ndarray, inputs: np.ndarray, gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+def slopes(bit: np.ndarray, weight: np.ndarray, inputs: list[np.ndarray], gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     """By gate: how the likelihood rises with every weight, and beside it how that bends."""
     chance = 1 / (1 + np.exp(-mixed.astype(np.float64)))
     rise, bend = weight * (bit - chance), weight * np.maximum(chance * (1 - chance), 1e-4)
     sums = np.zeros((len(ORDERS) + 1, len(ORDERS), len(ORDERS) + 1))
     for g in np.flatnonzero(np.bincount(gate)):
-        own = gate == g
-        x = inputs[:, own].astype(np.float64)
-        sums[g] = x @ np.vstack([rise[own], x * bend[own]]).T
+        own = np.flatnonzero(gate == g)
+        x = np.array([row.take(own) for row in inputs], dtype=np.float64)
+        sums[g] = x @ np.vstack([rise.take(own), x * bend.take(own)]).T
     return sums
 
 
-def outcomes(bit: np.ndarray, weight: np.ndarray, inputs: np.ndarray, gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+def outcomes(bit: np.ndarray, weight: np.ndarray, inputs: list[np.ndarray], gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     """How often either bit came, by gate and mixed prediction."""
     gates = len(ORDERS) + 1
     return np.bincount((bit * gates + gate) * 49 + np.rint(2 * mixed).astype(int) + 24, weight, 2 * gates * 49)
@@ -355,7 +370,10 @@ def score_documents(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
     training = rows.where("not held_out")
-    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    # Only A to Z are lowered; in plain ASCII there is nothing else, and lower() is faster.
+    lowered = F.when(F.octet_length("text") == F.char_length("text"), F.lower("text")).otherwise(
+        F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    )
     words = training.select(F.explode(F.split(lowered, r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
     counts = words.groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("n")).checkpoint()
     ends = training.count()

@@ -255,3 +255,11 @@ def test_texts_are_encoded_where_they_are_read(spark):
     found = sentence_pieces.encode_documents(rows, model, "key", "body")
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert {r.key: r.decoded for r in found.collect()} == {i: text or "" for i, text in enumerate(texts)}
+
+
+def test_a_training_bit_is_predicted_without_itself():
+    counts = np.array([[[0, 0], [3, 1]]], np.float32)
+    aside = language_model.set_aside(counts)
+    # Two places for every slot: its next bit is 0, or 1.
+    expected = [0, 0, math.log(1.3 / 2.3), math.log(0.3 / 3.3)]
+    assert aside[0].tolist() == pytest.approx(expected, abs=1e-6) and counts.tolist() == [[[0, 0], [3, 1]]]
